@@ -255,3 +255,199 @@ TOP_REPEAT_CUSTOMERS = _with(
     FROM mart_user_purchase_summary WHERE is_repeat_customer
     ORDER BY lifetime_value DESC, user_id LIMIT 10""",
 )
+
+CHECK_UNIQUE = _with(
+    STATE_CTE,
+    "SELECT email AS value, count(*) AS n FROM stg_users WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1",
+)
+CHECK_NOT_NULL = _with(STATE_CTE, "SELECT order_id FROM stg_orders WHERE user_id IS NULL")
+CHECK_ACCEPTED_VALUES = _with(
+    STATE_CTE,
+    """SELECT status AS value, count(*) AS n FROM stg_orders
+    WHERE status IS NOT NULL AND status NOT IN ('CREATED', 'PAID', 'SHIPPED', 'DELIVERED', 'CANCELLED')
+    GROUP BY status""",
+)
+_RELATIONSHIPS_CTE = """,
+relationship_violations AS (
+    SELECT 'orders.user_id->users' AS relationship, order_id AS child_key, user_id AS missing_value
+    FROM stg_orders WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM stg_users WHERE user_id IS NOT NULL)
+    UNION ALL
+    SELECT 'order_items.order_id->orders', order_item_id, order_id
+    FROM stg_order_items
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM stg_orders WHERE order_id IS NOT NULL)
+    UNION ALL
+    SELECT 'order_items.product_id->products', order_item_id, product_id
+    FROM stg_order_items
+    WHERE product_id IS NOT NULL
+      AND product_id NOT IN (SELECT product_id FROM stg_products WHERE product_id IS NOT NULL)
+),
+order_total_violations AS (
+    SELECT o.order_id, o.total_amount AS order_total, CAST(i.items AS DOUBLE) AS items_total
+    FROM stg_orders o
+    JOIN (SELECT order_id, sum(quantity * CAST(unit_price AS DECIMAL(18,2))) AS items
+          FROM stg_order_items GROUP BY order_id) i ON i.order_id = o.order_id
+    WHERE abs(CAST(o.total_amount AS DECIMAL(18,2)) - i.items) > 0.01
+)"""
+CHECK_RELATIONSHIPS = _with(STATE_CTE + _RELATIONSHIPS_CTE, "SELECT * FROM relationship_violations")
+CHECK_ORDER_TOTALS = _with(STATE_CTE + _RELATIONSHIPS_CTE, "SELECT * FROM order_total_violations")
+
+_KEYED_MODELS = (
+    ("stg_users", "user_id"),
+    ("stg_products", "product_id"),
+    ("stg_inventory", "product_id"),
+    ("stg_orders", "order_id"),
+    ("stg_order_items", "order_item_id"),
+    ("fct_daily_sales", "order_date"),
+    ("fct_product_sales", "product_id"),
+    ("mart_user_purchase_summary", "user_id"),
+)
+
+
+def _count_test(name: str, violations_sql: str) -> str:
+    return f"SELECT '{name}' AS test_name, CAST(count(*) AS BIGINT) AS failures FROM ({violations_sql})"
+
+
+_TEST_COUNTS = []
+for _model, _col in _KEYED_MODELS:
+    _TEST_COUNTS.append(_count_test(
+        f"unique_{_model}_{_col}",
+        f"SELECT {_col} FROM {_model} WHERE {_col} IS NOT NULL GROUP BY {_col} HAVING count(*) > 1",
+    ))
+    _TEST_COUNTS.append(_count_test(f"not_null_{_model}_{_col}", f"SELECT 1 FROM {_model} WHERE {_col} IS NULL"))
+_TEST_COUNTS += [
+    _count_test(
+        "accepted_values_stg_orders_status",
+        """SELECT status FROM stg_orders WHERE status IS NOT NULL
+           AND status NOT IN ('CREATED', 'PAID', 'SHIPPED', 'DELIVERED', 'CANCELLED') GROUP BY status""",
+    ),
+    _count_test(
+        "relationships_stg_orders_user_id",
+        "SELECT 1 FROM relationship_violations WHERE relationship = 'orders.user_id->users'",
+    ),
+    _count_test(
+        "relationships_stg_order_items_order_id",
+        "SELECT 1 FROM relationship_violations WHERE relationship = 'order_items.order_id->orders'",
+    ),
+    _count_test(
+        "relationships_stg_order_items_product_id",
+        "SELECT 1 FROM relationship_violations WHERE relationship = 'order_items.product_id->products'",
+    ),
+    _count_test("assert_order_total_matches_items", "SELECT 1 FROM order_total_violations"),
+]
+DATA_TEST_RESULTS_CTE = MARTS_CTE + _RELATIONSHIPS_CTE + """,
+data_test_results AS (
+    SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (
+""" + "\n    UNION ALL\n".join(_TEST_COUNTS) + """
+    )
+)"""
+DATA_TEST_RESULTS = _with(DATA_TEST_RESULTS_CTE, "SELECT * FROM data_test_results")
+CHECK_SUITE_SUMMARY = _with(
+    DATA_TEST_RESULTS_CTE,
+    """SELECT count(*) > 0 AND count(*) FILTER (WHERE status IN ('fail', 'error')) = 0 AS ok,
+              coalesce(list_sort(list(test_name) FILTER (WHERE status IN ('fail', 'error'))), []) AS failed_tests
+    FROM data_test_results""",
+)
+
+_NOT_NULL_COLUMNS = {t: [c.strip() for c in _COLS[t].split(",")] for t in _ALL}
+_CONSTRAINTS = []
+for _t in _ALL:
+    for _c in _NOT_NULL_COLUMNS[_t]:
+        _CONSTRAINTS.append(
+            f"SELECT '{_t}_{_c}_not_null' AS constraint_name, CAST(count(*) AS BIGINT) AS violations "
+            f"FROM live_{_t} WHERE {_c} IS NULL"
+        )
+for _t, _c in (("users", "email"), ("products", "sku")):
+    _CONSTRAINTS.append(
+        f"SELECT '{_t}_{_c}_unique', CAST(count(*) AS BIGINT) FROM "
+        f"(SELECT {_c} FROM live_{_t} WHERE {_c} IS NOT NULL GROUP BY {_c} HAVING count(*) > 1)"
+    )
+for _child, _ref, _parent, _pk in (
+    ("inventory", "product_id", "products", "product_id"),
+    ("orders", "user_id", "users", "user_id"),
+    ("order_items", "order_id", "orders", "order_id"),
+    ("order_items", "product_id", "products", "product_id"),
+):
+    _CONSTRAINTS.append(
+        f"SELECT '{_child}_{_ref}_fk', CAST(count(*) AS BIGINT) FROM live_{_child} c "
+        f"WHERE c.{_ref} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM live_{_parent} p WHERE p.{_pk} = c.{_ref})"
+    )
+CHECK_SOURCE_CONSTRAINTS = _with(
+    STATE_CTE,
+    "SELECT constraint_name, violations, CASE WHEN violations = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM ("
+    + "\nUNION ALL\n".join(_CONSTRAINTS)
+    + ")",
+)
+
+_RUN_TS = "TIMESTAMP '2026-04-16 00:05:00'"
+LATENCY_CTE = DECODED_CTE + f""",
+event_latency AS (
+    SELECT table_name, object_name, line_no, ts_ms,
+           CAST((epoch_us({_RUN_TS}) - ts_ms * 1000) AS DOUBLE) / 1000000.0 AS latency_seconds
+    FROM decoded
+    WHERE origin = 'lake' AND ts_ms IS NOT NULL
+      AND object_name NOT IN (SELECT object_name FROM ingest_ledger)
+)"""
+EVENT_LATENCY = _with(LATENCY_CTE, "SELECT * FROM event_latency")
+LATENCY_STATS = _with(
+    LATENCY_CTE,
+    f"""SELECT {_RUN_TS} AS run_ts, table_name, CAST(count(*) AS BIGINT) AS event_count,
+           avg(latency_seconds) AS avg_latency_seconds, max(latency_seconds) AS max_latency_seconds,
+           list_sort(list(latency_seconds))[least(count(*) - 1, CAST(floor(count(*) * 0.95) AS BIGINT)) + 1]
+               AS p95_latency_seconds
+    FROM event_latency GROUP BY table_name""",
+)
+LATENCY_SLA = """
+WITH newest AS (SELECT max(run_ts) AS run_ts FROM latency_log),
+run AS (SELECT l.* FROM latency_log l JOIN newest n ON l.run_ts = n.run_ts)
+SELECT (SELECT run_ts FROM newest) AS run_ts,
+       CASE WHEN count(*) FILTER (WHERE max_latency_seconds > 600.0) > 0 THEN 'FAIL' ELSE 'PASS' END AS status,
+       coalesce(list_sort(list(table_name) FILTER (WHERE max_latency_seconds > 600.0)), []) AS breached_tables,
+       max(max_latency_seconds) AS worst_latency_seconds
+FROM run
+"""
+
+CDC_CAPTURE_CHANGES_CTE = STATE_CTE + """,
+old_orders AS (
+    SELECT order_id, user_id, status, total_amount, created_at, updated_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY __ts_ms DESC NULLS LAST, __seq DESC) AS _rn
+        FROM raw_orders WHERE __ts_ms < epoch_ms(TIMESTAMP '2026-04-27 00:00:00'))
+    WHERE _rn = 1 AND NOT __deleted
+),
+order_changes AS (
+    SELECT coalesce(n.order_id, o.order_id) AS order_id,
+           CASE WHEN o.order_id IS NULL THEN 'c' WHEN n.order_id IS NULL THEN 'd' ELSE 'u' END AS op,
+           CASE WHEN o.order_id IS NOT NULL THEN {'order_id': o.order_id, 'user_id': o.user_id, 'status': o.status,
+                'total_amount': o.total_amount, 'created_at': o.created_at, 'updated_at': o.updated_at} END AS before,
+           CASE WHEN n.order_id IS NOT NULL THEN {'order_id': n.order_id, 'user_id': n.user_id, 'status': n.status,
+                'total_amount': n.total_amount, 'created_at': n.created_at, 'updated_at': n.updated_at} END AS after
+    FROM old_orders o FULL JOIN live_orders n ON o.order_id = n.order_id
+    WHERE o.order_id IS NULL OR n.order_id IS NULL
+       OR o.user_id IS DISTINCT FROM n.user_id OR o.status IS DISTINCT FROM n.status
+       OR o.total_amount IS DISTINCT FROM n.total_amount OR o.created_at IS DISTINCT FROM n.created_at
+       OR o.updated_at IS DISTINCT FROM n.updated_at
+)"""
+CDC_CAPTURE_CHANGES = _with(CDC_CAPTURE_CHANGES_CTE, "SELECT * FROM order_changes")
+APPLY_CHANGE_DIFF = _with(STATE_CTE, "SELECT * FROM live_orders")
+ORDER_TOTALS = _with(
+    STATE_CTE,
+    """SELECT i.order_id, CAST(count(*) AS BIGINT) AS line_count,
+              CAST(round(sum(i.quantity * CAST(p.price AS DECIMAL(18,2))), 2) AS DOUBLE) AS total
+    FROM stg_order_items i JOIN stg_products p ON p.product_id = i.product_id GROUP BY i.order_id""",
+)
+INVENTORY_DRAWDOWN = _with(
+    STATE_CTE,
+    """SELECT s.product_id, s.quantity AS stock_before, CAST(coalesce(d.sold, 0) AS BIGINT) AS units_sold,
+              CAST(greatest(s.quantity - coalesce(d.sold, 0), 0) AS BIGINT) AS stock_after
+    FROM stg_inventory s
+    LEFT JOIN (SELECT product_id, sum(quantity) AS sold FROM stg_order_items
+               WHERE CAST(created_at AS DATE) = DATE '2026-05-03' GROUP BY product_id) d
+      ON d.product_id = s.product_id""",
+)
+ADVANCE_ORDER_STATUS = _with(
+    STATE_CTE,
+    """SELECT order_id, status AS status_before,
+              CASE status WHEN 'CREATED' THEN 'PAID' WHEN 'PAID' THEN 'SHIPPED' WHEN 'SHIPPED' THEN 'DELIVERED'
+                          ELSE status END AS status_after,
+              status IN ('CREATED', 'PAID', 'SHIPPED') AND status IS NOT NULL AS advanced
+    FROM stg_orders""",
+)

@@ -15,16 +15,26 @@ from changelake.operators.rawlog import raw_log, sequenced_records
 from changelake.operators.state import live, staged
 from changelake.sources.tables import read_table
 from changelake.specs import SHOP_TABLES, spec_for
+from changelake.workspace import checkpoint_dir
 
 
 class ShopData:
     """Lazy views of the change data stored under `base_dir`."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, use_lake: bool = True, use_broker: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        use_lake: bool = True,
+        use_broker: bool = True,
+        materialize: bool = False,
+    ):
+        """`materialize` checkpoints the decoded records once, for jobs that read them many times."""
         self.spark = spark
         self.base_dir = base_dir
         self.use_lake = use_lake
         self.use_broker = use_broker
+        self.materialize = materialize
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -40,7 +50,11 @@ class ShopData:
     @cached_property
     def records(self) -> DataFrame:
         """Decoded records of all five tables with their shared `__seq`."""
-        return sequenced_records(self.objects, self.messages)
+        records = sequenced_records(self.objects, self.messages)
+        if self.materialize:
+            checkpoint_dir(self.spark)
+            records = records.checkpoint(eager=True)
+        return records
 
     def raw(self, name: str) -> DataFrame:
         return raw_log(self.records, spec_for(name))
