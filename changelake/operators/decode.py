@@ -62,8 +62,8 @@ def lake_candidates(objects: DataFrame) -> DataFrame:
     )
 
 
-def broker_candidates(messages: DataFrame) -> DataFrame:
-    kept = shop_messages(messages).withColumn("text", strip_ws("value")).where(F.length("text") > 0)
+def broker_candidates(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    kept = shop_messages(messages, dedupe=dedupe).withColumn("text", strip_ws("value")).where(F.length("text") > 0)
     return kept.select(
         "table_name",
         F.lit(BROKER).alias("origin"),

@@ -451,3 +451,51 @@ ADVANCE_ORDER_STATUS = _with(
               status IN ('CREATED', 'PAID', 'SHIPPED') AND status IS NOT NULL AS advanced
     FROM stg_orders""",
 )
+
+STREAM_LANDING = """
+SELECT DISTINCT topic, "partition", "offset", regexp_extract(topic, '[^.]*$', 0) AS table_name, decode(value) AS line
+FROM cdc_messages
+WHERE regexp_matches(topic, '^shop\\..*') AND value IS NOT NULL
+"""
+STREAM_LANDING = f"SELECT table_name, line FROM ({STREAM_LANDING})"
+
+STREAM_RAW_APPEND = _with(
+    DECODED_CTE,
+    """SELECT t.table_name, CAST(count(d.table_name) AS BIGINT) AS events_loaded
+    FROM (VALUES ('users'), ('products'), ('inventory'), ('orders'), ('order_items')) t(table_name)
+    LEFT JOIN decoded d ON d.table_name = t.table_name AND d.origin = 'lake'
+    GROUP BY t.table_name""",
+)
+LAKE_REPLAY = _with(
+    DECODED_CTE,
+    f"""SELECT t.table_name,
+           (SELECT CAST(count(*) AS BIGINT) FROM lake_objects o
+            WHERE regexp_extract(o.object_name, '^raw/([^/]+)/', 1) = t.table_name) AS files_loaded,
+           (SELECT CAST(count(*) AS BIGINT) FROM decoded d
+            WHERE d.table_name = t.table_name AND d.origin = 'lake') AS events_loaded
+    FROM (VALUES ('users'), ('products'), ('inventory'), ('orders'), ('order_items')) t(table_name)""",
+)
+INCREMENTAL_INGEST = "WITH " + DECODED_CTE + """,
+pending AS (
+    SELECT object_name, regexp_extract(object_name, '^raw/([^/]+)/', 1) AS table_name FROM lake_objects
+    WHERE regexp_extract(object_name, '^raw/([^/]+)/', 1) IN """ + _TABLES + """
+      AND object_name NOT IN (SELECT object_name FROM ingest_ledger)
+),
+per_file AS (
+    SELECT object_name, count(*) FILTER (WHERE image IS NOT NULL) AS events,
+           count(*) FILTER (WHERE image IS NULL) AS rejected
+    FROM classified WHERE origin = 'lake' GROUP BY object_name
+)
+SELECT p.table_name, CAST(count(*) AS BIGINT) AS files_loaded,
+       CAST(coalesce(sum(f.events), 0) AS BIGINT) AS events_loaded,
+       CAST(coalesce(sum(f.rejected), 0) AS BIGINT) AS lines_rejected
+FROM pending p LEFT JOIN per_file f ON f.object_name = p.object_name
+GROUP BY p.table_name
+"""
+STREAM_LATEST_STATE = _with(
+    STATE_CTE,
+    """SELECT order_id, user_id, status, total_amount, created_at, updated_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY __ts_ms DESC NULLS LAST, "offset" DESC) AS _rn
+        FROM (SELECT r.*, d."offset" FROM raw_orders r JOIN decoded d ON d.seq = r.__seq WHERE d.origin = 'broker'))
+    WHERE _rn = 1 AND NOT __deleted""",
+)
