@@ -12,19 +12,22 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def micros_to_ts(col: Column | str) -> Column:
     """Epoch microseconds -> UTC TIMESTAMP_NTZ; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_add("MICROSECOND", c, _EPOCH)
+    return F.timestamp_add("MICROSECOND", c, _epoch())
 
 
 def ts_to_micros(col: Column | str) -> Column:
     """UTC TIMESTAMP_NTZ -> epoch microseconds."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", _EPOCH, c)
+    return F.timestamp_diff("MICROSECOND", _epoch(), c)
 
 
 def ts_literal(value: dt.datetime) -> Column:
