@@ -48,7 +48,10 @@ def inventory_drawdown(stock: DataFrame, lines: DataFrame, sold_on) -> DataFrame
         "product_id",
         F.col("stock_before").cast("bigint").alias("stock_before"),
         units.alias("units_sold"),
-        F.greatest(F.col("stock_before") - units, F.lit(0)).cast("bigint").alias("stock_after"),
+        # greatest() skips nulls, so an unknown stock is kept null explicitly.
+        F.when(F.col("stock_before").isNotNull(), F.greatest(F.col("stock_before") - units, F.lit(0)))
+        .cast("bigint")
+        .alias("stock_after"),
     )
 
 

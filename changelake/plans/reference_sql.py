@@ -437,7 +437,8 @@ ORDER_TOTALS = _with(
 INVENTORY_DRAWDOWN = _with(
     STATE_CTE,
     """SELECT s.product_id, s.quantity AS stock_before, CAST(coalesce(d.sold, 0) AS BIGINT) AS units_sold,
-              CAST(greatest(s.quantity - coalesce(d.sold, 0), 0) AS BIGINT) AS stock_after
+              CAST(CASE WHEN s.quantity IS NOT NULL THEN greatest(s.quantity - coalesce(d.sold, 0), 0) END AS BIGINT)
+                  AS stock_after
     FROM stg_inventory s
     LEFT JOIN (SELECT product_id, sum(quantity) AS sold FROM stg_order_items
                WHERE CAST(created_at AS DATE) = DATE '2026-05-03' GROUP BY product_id) d
