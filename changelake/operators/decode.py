@@ -22,7 +22,7 @@ from changelake.functions.text import strip_ws
 from changelake.sources.broker import shop_messages
 from changelake.sources.lake import object_lines
 from changelake.sources.tables import spread
-from changelake.specs import SHOP_TABLES, TableSpec
+from changelake.specs import SHOP_TABLES, TABLE_NAMES, TableSpec, spec_for
 
 LAKE, BROKER = "lake", "broker"
 _CORRUPT = "_corrupt_record"
@@ -49,8 +49,11 @@ def image_column(spec: TableSpec) -> str:
     return f"image_{spec.name}"
 
 
-def lake_candidates(objects: DataFrame) -> DataFrame:
-    lines = object_lines(spread(objects, "object_name")).withColumn("text", strip_ws("raw_line")).where(F.length("text") > 0)
+def lake_candidates(objects: DataFrame, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
+    """Non-blank trimmed lines of the objects of `tables` (the prefix filter reaches the Parquet scan)."""
+    wanted = reduce(lambda a, b: a | b, [F.col("object_name").startswith(f"raw/{t}/") for t in tables])
+    lines = object_lines(spread(objects.where(wanted), "object_name"))
+    lines = lines.withColumn("text", strip_ws("raw_line")).where(F.length("text") > 0)
     return lines.select(
         "table_name",
         F.lit(LAKE).alias("origin"),
@@ -62,8 +65,10 @@ def lake_candidates(objects: DataFrame) -> DataFrame:
     )
 
 
-def broker_candidates(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    kept = shop_messages(messages, dedupe=dedupe).withColumn("text", strip_ws("value")).where(F.length("text") > 0)
+def broker_candidates(messages: DataFrame, dedupe: bool = True, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
+    """Trimmed non-blank values of the tables' own topics; `dedupe` keeps one row per message id."""
+    kept = shop_messages(messages, dedupe=dedupe, tables=tables).withColumn("text", strip_ws("value"))
+    kept = kept.where(F.length("text") > 0)
     return kept.select(
         "table_name",
         F.lit(BROKER).alias("origin"),
@@ -75,30 +80,43 @@ def broker_candidates(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def change_candidates(objects: DataFrame | None, messages: DataFrame | None) -> DataFrame:
-    """Candidates from lake objects and/or broker messages, in the common layout."""
+def change_candidates(objects: DataFrame | None, messages: DataFrame | None,
+                      tables: tuple[str, ...] = TABLE_NAMES, dedupe: bool = True) -> DataFrame:
+    """Candidates of `tables` from lake objects and/or broker messages, in the common layout."""
     parts = []
     if objects is not None:
-        parts.append(lake_candidates(objects))
+        parts.append(lake_candidates(objects, tables))
     if messages is not None:
-        parts.append(broker_candidates(messages))
+        parts.append(broker_candidates(messages, dedupe=dedupe, tables=tables))
     if not parts:
         raise ValueError("need lake objects or broker messages")
     return reduce(DataFrame.unionByName, parts)
 
 
-def _per_table(expr_for: callable) -> list[Column]:
-    return [expr_for(spec) for spec in SHOP_TABLES]
+def arrival_key() -> Column:
+    """Arrival order inside one table as one sortable value: lake before broker, then
+    object name and line, or partition and offset."""
+    return F.struct(
+        F.when(F.col("origin") == LAKE, 0).otherwise(1).alias("origin_rank"),
+        F.col("object_name"),
+        F.col("line_no"),
+        F.col("partition"),
+        F.col("offset"),
+    )
 
 
-def parse_candidates(candidates: DataFrame) -> DataFrame:
+def parse_candidates(candidates: DataFrame, specs: tuple[TableSpec, ...] = SHOP_TABLES) -> DataFrame:
     """Parse every candidate; adds op, ts_ms, is_record, reason, row_key and one image column per table."""
+
+    def _per_table(expr_for) -> list[Column]:
+        return [expr_for(spec) for spec in specs]
+
     envs = {
         spec.name: F.when(
             F.col("table_name") == spec.name,
             F.from_json("text", envelope_schema(spec), {"columnNameOfCorruptRecord": _CORRUPT}),
         )
-        for spec in SHOP_TABLES
+        for spec in specs
     }
     # The parsed envelopes go through a one-row generator: filters on the result
     # then stay above it instead of being pushed down with a copy of each parse.
@@ -111,7 +129,7 @@ def parse_candidates(candidates: DataFrame) -> DataFrame:
 
     images = {
         spec.name: F.coalesce(env(spec, "after"), env(spec, "before")).alias(image_column(spec))
-        for spec in SHOP_TABLES
+        for spec in specs
     }
     corrupt = F.coalesce(*_per_table(lambda s: env(s, _CORRUPT)))
     is_object = F.when(corrupt.isNull(), F.lit(True)).otherwise(F.json_object_keys("text").isNotNull())
@@ -131,9 +149,11 @@ def parse_candidates(candidates: DataFrame) -> DataFrame:
     )
 
 
-def decoded_records(objects: DataFrame | None, messages: DataFrame | None) -> DataFrame:
-    """Records (parsed candidates that carry a row image) with their images."""
-    return parse_candidates(change_candidates(objects, messages)).where("is_record")
+def decoded_records(objects: DataFrame | None, messages: DataFrame | None,
+                    tables: tuple[str, ...] = TABLE_NAMES, dedupe: bool = True) -> DataFrame:
+    """Records (parsed candidates that carry a row image) of `tables` with their images."""
+    candidates = change_candidates(objects, messages, tables, dedupe)
+    return parse_candidates(candidates, tuple(spec_for(t) for t in tables)).where("is_record")
 
 
 def cdc_decode(objects: DataFrame | None, messages: DataFrame | None) -> DataFrame:

@@ -21,25 +21,30 @@ from changelake.specs import TableSpec
 
 
 def newest_per_key(changes: DataFrame, key: str, ts: str = "__ts_ms", seq: str = "__seq") -> DataFrame:
-    """The newest row per `key` (ts desc nulls last, then seq desc)."""
+    """The newest row per `key` (ts desc nulls last, then `seq` desc; `seq` may be any orderable column)."""
     w = Window.partitionBy(key).orderBy(F.col(ts).desc_nulls_last(), F.col(seq).desc())
     return changes.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_state(raw: DataFrame, spec: TableSpec, deletes: str = "apply") -> DataFrame:
-    """State of `spec` from its raw change log; `deletes` is 'apply' or 'ignore'."""
+def latest_state(raw: DataFrame, spec: TableSpec, deletes: str = "apply", seq: str = "__seq") -> DataFrame:
+    """State of `spec` from its change log; `deletes` is 'apply' or 'ignore'.
+
+    `seq` names the arrival-order column that breaks ties between changes of
+    the same millisecond: the log's ``__seq``, or any column that orders the
+    table's changes by arrival.
+    """
     if deletes == "ignore":
-        return newest_per_key(raw.where(~F.col("__deleted")), spec.key).select(*spec.columns)
+        return newest_per_key(raw.where(~F.col("__deleted")), spec.key, seq=seq).select(*spec.columns)
     if deletes == "apply":
-        return newest_per_key(raw, spec.key).where(~F.col("__deleted")).select(*spec.columns)
+        return newest_per_key(raw, spec.key, seq=seq).where(~F.col("__deleted")).select(*spec.columns)
     raise ValueError(f"deletes must be 'apply' or 'ignore', not {deletes!r}")
 
 
-def staged(raw: DataFrame, spec: TableSpec) -> DataFrame:
+def staged(raw: DataFrame, spec: TableSpec, seq: str = "__seq") -> DataFrame:
     """Staging model: newest non-delete version per key."""
-    return latest_state(raw, spec, deletes="ignore")
+    return latest_state(raw, spec, deletes="ignore", seq=seq)
 
 
-def live(raw: DataFrame, spec: TableSpec) -> DataFrame:
+def live(raw: DataFrame, spec: TableSpec, seq: str = "__seq") -> DataFrame:
     """Live table: newest change per key with deletes honored."""
-    return latest_state(raw, spec, deletes="apply")
+    return latest_state(raw, spec, deletes="apply", seq=seq)

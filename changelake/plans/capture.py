@@ -27,15 +27,15 @@ def cdc_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_snapshots(data: ShopData) -> tuple[DataFrame, DataFrame]:
     """(old, new) live orders: the log's changes before the cut-off, and all of them."""
-    raw = data.raw("orders")
+    changes = data.changes("orders")
     cutoff = epoch_millis(OLD_SNAPSHOT_BEFORE)
-    old = live(raw.where(F.col("__ts_ms") < F.lit(cutoff)), ORDERS)
-    return old, live(raw, ORDERS)
+    old = live(changes.where(F.col("__ts_ms") < F.lit(cutoff)), ORDERS, seq="_arrival")
+    return old, data.live("orders")
 
 
 def cdc_capture_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert/update/delete events between two order snapshots a week apart."""
-    old, new = order_snapshots(ShopData(spark, base_dir, materialize=True))
+    old, new = order_snapshots(ShopData(spark, base_dir))
     return capture.capture_changes(old, new, ORDERS)
 
 

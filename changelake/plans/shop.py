@@ -1,8 +1,14 @@
 """The shop's change data as DataFrames: candidates, raw logs and table state.
 
-``ShopData`` reads the lake objects and broker messages once and derives the
-five raw change logs (sharing one arrival sequence), the staged tables and the
-live tables as lazy plans.
+``ShopData`` derives, as lazy plans over the lake objects and broker messages:
+
+* the five raw change logs sharing one arrival sequence (``raw``), which needs a
+  range sort of all records;
+* per-table change frames (``changes``) that carry the arrival position as a
+  sortable struct instead. Ranking changes of one key needs only the order
+  inside its table, so staged and live tables read just their own table's
+  objects and topic (the filters reach the Parquet scan), skip the global sort
+  and skip dropping redelivered copies (a copy ranks like its original).
 """
 
 from __future__ import annotations
@@ -11,7 +17,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changelake.operators.rawlog import raw_log, sequenced_records
+from pyspark.sql import functions as F
+
+from changelake.operators.decode import arrival_key, decoded_records
+from changelake.operators.rawlog import raw_log, sequenced_records, typed_row
 from changelake.operators.state import live, staged
 from changelake.sources.tables import read_table
 from changelake.specs import SHOP_TABLES, spec_for
@@ -35,6 +44,7 @@ class ShopData:
         self.use_lake = use_lake
         self.use_broker = use_broker
         self.materialize = materialize
+        self._states: dict[tuple[str, str], DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -59,11 +69,37 @@ class ShopData:
     def raw(self, name: str) -> DataFrame:
         return raw_log(self.records, spec_for(name))
 
+    def changes(self, name: str) -> DataFrame:
+        """Typed changes of one table with __op, __ts_ms, __deleted and `_arrival` (arrival order)."""
+        spec = spec_for(name)
+        records = decoded_records(self.objects, self.messages, (name,), dedupe=False)
+        return records.select(
+            *typed_row(spec),
+            F.col("op").alias("__op"),
+            F.col("ts_ms").alias("__ts_ms"),
+            F.col("is_deleted").alias("__deleted"),
+            arrival_key().alias("_arrival"),
+        )
+
+    def _state(self, kind: str, name: str) -> DataFrame:
+        key = (kind, name)
+        if key not in self._states:
+            spec = spec_for(name)
+            rule = staged if kind == "staged" else live
+            df = rule(self.changes(name), spec, seq="_arrival")
+            if self.materialize:
+                checkpoint_dir(self.spark)
+                df = df.checkpoint(eager=True)
+            self._states[key] = df
+        return self._states[key]
+
     def staged(self, name: str) -> DataFrame:
-        return staged(self.raw(name), spec_for(name))
+        """Newest non-delete version per key."""
+        return self._state("staged", name)
 
     def live(self, name: str) -> DataFrame:
-        return live(self.raw(name), spec_for(name))
+        """Newest change per key, deletes honored."""
+        return self._state("live", name)
 
     def all_staged(self) -> dict[str, DataFrame]:
         return {s.name: self.staged(s.name) for s in SHOP_TABLES}

@@ -40,13 +40,15 @@ def route_topics(messages: DataFrame, pattern: str = SHOP_TOPIC_PATTERN, dedupe:
     )
 
 
-def shop_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Messages of the five shop tables' own topics (`shop.public.<table>`) with a value.
+def shop_messages(messages: DataFrame, dedupe: bool = True, tables: tuple[str, ...] | None = None) -> DataFrame:
+    """Messages of the shop tables' own topics (`shop.public.<table>`) with a value.
 
-    Columns: table_name, partition, offset, value (text), timestamp.
+    Columns: table_name, partition, offset, value (text), timestamp. `tables`
+    limits the topics (all five by default); the topic filter reaches the scan.
     """
-    topic_to_table = F.create_map(*[x for s in SHOP_TABLES for x in (F.lit(s.topic), F.lit(s.name))])
-    kept = messages.where(F.col("topic").isin(*[s.topic for s in SHOP_TABLES]) & F.col("value").isNotNull())
+    specs = [s for s in SHOP_TABLES if tables is None or s.name in tables]
+    topic_to_table = F.create_map(*[x for s in specs for x in (F.lit(s.topic), F.lit(s.name))])
+    kept = messages.where(F.col("topic").isin(*[s.topic for s in specs]) & F.col("value").isNotNull())
     if dedupe:
         kept = distinct_messages(kept)
     return kept.select(
