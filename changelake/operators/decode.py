@@ -67,7 +67,8 @@ def lake_candidates(objects: DataFrame, tables: tuple[str, ...] = TABLE_NAMES) -
 
 def broker_candidates(messages: DataFrame, dedupe: bool = True, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Trimmed non-blank values of the tables' own topics; `dedupe` keeps one row per message id."""
-    kept = shop_messages(messages, dedupe=dedupe, tables=tables).withColumn("text", strip_ws("value"))
+    source = messages if dedupe else spread(messages, "partition", "offset")
+    kept = shop_messages(source, dedupe=dedupe, tables=tables).withColumn("text", strip_ws("value"))
     kept = kept.where(F.length("text") > 0)
     return kept.select(
         "table_name",

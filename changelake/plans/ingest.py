@@ -19,6 +19,7 @@ from changelake.operators import latency
 from changelake.operators.decode import POSITION_COLUMNS, change_candidates, parse_candidates
 from changelake.operators.rawlog import raw_log
 from changelake.operators.sequence import with_rising_seq
+from changelake.plans.concurrent import run_all
 from changelake.plans.warehouse import Warehouse, new_load_id
 from changelake.sources.lake import pending_objects, shop_objects
 from changelake.sources.tables import read_table
@@ -45,11 +46,17 @@ def load_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, load_id:
     candidates = with_rising_seq(parse_candidates(change_candidates(objects, None)), "__seq", int(base))
     candidates = candidates.checkpoint(eager=True)
     records = candidates.where("is_record")
-    for spec in SHOP_TABLES:
-        wh.append_raw(spec.name, raw_log(records, spec), load_id)
     bad = candidates.where(~F.col("is_record"))
-    wh.append_quarantine(bad.select(*POSITION_COLUMNS, "reason", F.col("text").alias("raw_text")), load_id)
-    wh.append_latency(latency.latency_stats(latency.event_latency(records, run_ts), run_ts), load_id)
+    writes = {spec.name: (lambda spec=spec: wh.append_raw(spec.name, raw_log(records, spec), load_id))
+              for spec in SHOP_TABLES}
+    writes["quarantine"] = lambda: wh.append_quarantine(
+        bad.select(*POSITION_COLUMNS, "reason", F.col("text").alias("raw_text")), load_id
+    )
+    writes["latency"] = lambda: wh.append_latency(
+        latency.latency_stats(latency.event_latency(records, run_ts), run_ts), load_id
+    )
+    run_all(writes)
+    # The commit comes only after every write above has finished.
     wh.commit(files.select("object_name"), run_ts, load_id)
 
     per_file = files.groupBy("table_name").agg(F.count(F.lit(1)).alias("files_loaded"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators import suite
+from changelake.plans.concurrent import run_all
 from changelake.plans.marts import build_marts
 from changelake.plans.quality import write_failures
 from changelake.plans.shop import ShopData
@@ -40,13 +41,13 @@ def build_models(data: ShopData, folder: str, strict: bool = False) -> ModelBuil
     `DataTestsFailed` after everything is written.
     """
     spark = data.spark
+    data.prepare("staged")
     staged = {f"stg_{s.name}": data.staged(s.name) for s in SHOP_TABLES}
     for name, df in staged.items():
         df.createOrReplaceTempView(name)
-    marts = {}
-    for name, df in build_marts(data).items():
-        df.write.parquet(f"{folder}/marts/{name}")
-        marts[name] = spark.read.parquet(f"{folder}/marts/{name}")
+    built = build_marts(data)
+    run_all({name: (lambda name=name: built[name].write.parquet(f"{folder}/marts/{name}")) for name in built})
+    marts = {name: spark.read.parquet(f"{folder}/marts/{name}") for name in built}
     models = {**staged, **marts}
     tests = suite.data_tests(models)
     stored = write_failures(tests, f"{folder}/failures")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators import checks, constraints, suite
+from changelake.plans.concurrent import run_all
 from changelake.plans.marts import build_marts
 from changelake.plans.shop import ShopData
 from changelake.specs import ORDER_STATUSES, SHOP_TABLES
@@ -48,6 +49,7 @@ def check_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def data_test_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 21 data tests' failure counts and statuses."""
     data = ShopData(spark, base_dir, materialize=True)
+    data.prepare("staged")
     return suite.test_results(suite.data_tests(models(data)))
 
 
@@ -59,23 +61,30 @@ def check_suite_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def check_source_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Not-null, unique and foreign-key constraints on the live tables."""
     data = ShopData(spark, base_dir, materialize=True)
+    data.prepare("live")
     return constraints.source_constraints({s.name: data.live(s.name) for s in SHOP_TABLES})
 
 
 def write_failures(tests: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write each test's violations to `<folder>/<test_name>` (overwritten); returns what was stored."""
+    """Write each test's violations to `<folder>/<test_name>`; returns test_name, failing_rows, location.
+
+    Row counts are observed while writing, so nothing is read back.
+    """
     spark = next(iter(tests.values())).sparkSession
-    for name, violations in tests.items():
-        violations.write.mode("overwrite").parquet(f"{folder}/{name}")
-    stored = [
-        spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).cast("bigint").alias("failing_rows"))
-        .select(F.lit(name).alias("test_name"), "failing_rows", F.lit(f"{folder}/{name}").alias("location"))
-        for name in tests
-    ]
-    out = stored[0]
-    for part in stored[1:]:
-        out = out.unionByName(part)
-    return out
+
+    def store(name: str, violations: DataFrame):
+        def run() -> int:
+            seen = Observation(f"failures_{name}")
+            violations.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/{name}")
+            return int(seen.get["n"])
+
+        return run
+
+    counts = run_all({name: store(name, df) for name, df in tests.items()})
+    return spark.createDataFrame(
+        [(name, counts[name], f"{folder}/{name}") for name in tests],
+        "test_name string, failing_rows bigint, location string",
+    )
 
 
 def store_failures(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,5 +101,12 @@ class ShopData:
         """Newest change per key, deletes honored."""
         return self._state("live", name)
 
+    def prepare(self, kind: str = "staged", names=None) -> None:
+        """Compute several table states at once (side by side when materialized)."""
+        from changelake.plans.concurrent import run_all
+
+        names = names or [s.name for s in SHOP_TABLES]
+        run_all({n: (lambda n=n: self._state(kind, n)) for n in names})
+
     def all_staged(self) -> dict[str, DataFrame]:
         return {s.name: self.staged(s.name) for s in SHOP_TABLES}

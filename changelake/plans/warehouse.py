@@ -76,12 +76,14 @@ class Warehouse:
     def _read(self, rel: str, schema: T.StructType) -> DataFrame:
         """A partitioned table, or an empty one with the same columns when nothing was written yet."""
         full = T.StructType(list(schema.fields) + [T.StructField("load_id", T.StringType())])
-        try:
-            return self.spark.read.schema(full).parquet(self.path(rel))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        if not self._exists(rel):
             return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.path(rel))
+
+    def _exists(self, rel: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(rel))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def _append(self, df: DataFrame, rel: str, load_id: str) -> None:
         df.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(self.path(rel))

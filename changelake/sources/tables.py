@@ -19,6 +19,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     unsplittable file (one Parquet row group) would otherwise put all of its
     rows in one task; hashing on a key keeps the placement deterministic.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
