@@ -64,7 +64,8 @@ def advance_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restock_and_reprice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pending restock and price-change requests applied to staged stock and prices."""
-    data = ShopData(spark, base_dir)
+    data = ShopData(spark, base_dir, materialize=True)
+    data.prepare("staged", ["products", "inventory"])
     return adjustments.restock_and_reprice(
         data.table("stock_adjustments"), data.staged("products"), data.staged("inventory")
     )

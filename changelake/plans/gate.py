@@ -9,6 +9,7 @@ export and the gate, with one run time passed to every stage.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,13 @@ from changelake.operators import latency, suite
 from changelake.plans.export import export_marts
 from changelake.plans.ingest import ingest_new_files
 from changelake.plans.models import build_models
-from changelake.plans.shop import ShopData
+from changelake.plans.shop import ShopData, StateSource
 from changelake.plans.warehouse import Warehouse
 from changelake.sources.tables import read_table
 from changelake.workspace import new_work_dir
 
+log = logging.getLogger(__name__)
+
 CHECK_LOG_SCHEMA = "run_ts timestamp_ntz, check_name string, status string, detail string"
 GATE_TS = dt.datetime(2026, 4, 16, 0, 10, 0)
 RUN_TS = dt.datetime(2026, 4, 16, 0, 5, 0)
@@ -87,12 +90,14 @@ def quality_gate(spark: SparkSession, base_dir: str, gate_ts: dt.datetime = GATE
         return failure.rows
 
 
-def batch_run(data: ShopData, wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, folder: str,
+def batch_run(data: StateSource, wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, folder: str,
               latency_log: DataFrame | None = None) -> DataFrame:
     """One scheduled run: ingest, build and test, export (only after a clean build), gate.
 
-    Returns stage, status in stage order. The gate always runs; its failure is
-    reported as the gate stage's status (the caller decides whether to raise).
+    `data` supplies the staged tables the models are built from (usually the
+    warehouse's own logs, `WarehouseData(wh)`). Returns stage, status in stage
+    order. A failing stage is logged and does not stop the gate, which always
+    runs; its failure is reported as the gate stage's status.
     """
     spark = data.spark
     stages = []
@@ -100,24 +105,27 @@ def batch_run(data: ShopData, wh: Warehouse, objects: DataFrame, run_ts: dt.date
         ingest_new_files(wh, objects, run_ts)
         stages.append(("ingest", "success"))
     except Exception:
+        log.exception("ingest stage failed")
         stages.append(("ingest", "failed"))
     build = None
     try:
         build = build_models(data, f"{folder}/models")
         stages.append(("build_and_test", "success" if build.ok else "failed"))
     except Exception:
+        log.exception("build stage failed")
         stages.append(("build_and_test", "failed"))
     if build is not None and build.ok:
         try:
             export_marts(build.marts, f"{folder}/export")
             stages.append(("export", "success"))
         except Exception:
+            log.exception("export stage failed")
             stages.append(("export", "failed"))
     else:
         stages.append(("export", "skipped"))
-    log = wh.latency_log() if latency_log is None else latency_log.unionByName(wh.latency_log())
+    latencies = wh.latency_log() if latency_log is None else latency_log.unionByName(wh.latency_log())
     try:
-        run_quality_gate(log, build.test_results if build else None, f"{folder}/check_log", run_ts)
+        run_quality_gate(latencies, build.test_results if build else None, f"{folder}/check_log", run_ts)
         stages.append(("quality_gate", "success"))
     except QualityGateFailed:
         stages.append(("quality_gate", "failed"))

@@ -21,7 +21,7 @@ from changelake.operators.rawlog import raw_log
 from changelake.operators.sequence import with_rising_seq
 from changelake.plans.concurrent import run_all
 from changelake.plans.warehouse import Warehouse, new_load_id
-from changelake.sources.lake import pending_objects, shop_objects
+from changelake.sources.lake import shop_objects
 from changelake.sources.tables import read_table
 from changelake.specs import SHOP_TABLES, TABLE_NAMES
 from changelake.workspace import checkpoint_dir, new_work_dir
@@ -77,8 +77,9 @@ def ingest_new_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime) ->
     With no new files nothing is written (no raw rows, no latency row) and the
     result is empty.
     """
-    pending = pending_objects(objects, wh.ledger()).select("object_name")
-    new_objects = objects.join(pending, "object_name", "left_semi")
+    new_objects = shop_objects(objects).drop("table_name").join(
+        wh.ledger().select("object_name"), "object_name", "left_anti"
+    )
     if new_objects.isEmpty():
         return wh.spark.createDataFrame([], "table_name string, files_loaded bigint, events_loaded bigint, "
                                             "lines_rejected bigint")

@@ -10,6 +10,7 @@ from changelake.operators import latency
 from changelake.operators.decode import decoded_records
 from changelake.plans.shop import ShopData
 from changelake.sources.lake import pending_objects
+from changelake.workspace import checkpoint_dir
 
 # The load run the monitoring jobs measure by default (UTC).
 DEFAULT_RUN_TS = dt.datetime(2026, 4, 16, 0, 5, 0)
@@ -35,7 +36,10 @@ def event_latency(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFA
 
 def latency_stats(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Per-table count, mean, max and exact p95 of a load run's latencies."""
-    return latency.latency_stats(run_latencies(ShopData(spark, base_dir), run_ts), run_ts)
+    # The exact p95 reads the latencies three times: decode them once.
+    checkpoint_dir(spark)
+    latencies = run_latencies(ShopData(spark, base_dir), run_ts).select("table_name", "latency_seconds")
+    return latency.latency_stats(latencies.checkpoint(eager=True), run_ts)
 
 
 def approx_latency_p95(spark: SparkSession, base_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

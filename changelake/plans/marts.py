@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelake.operators import marts, reports
 from changelake.plans.shop import ShopData
+from changelake.workspace import checkpoint_dir
 
 
 def build_marts(data: ShopData) -> dict[str, DataFrame]:
@@ -53,7 +54,9 @@ def revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 products by revenue plus an 'others' bar."""
-    return reports.top_products(fct_product_sales(spark, base_dir), n=10)
+    # The report reads the mart three times; the mart is one row per product, so cut it once.
+    checkpoint_dir(spark)
+    return reports.top_products(fct_product_sales(spark, base_dir).checkpoint(eager=True), n=10)
 
 
 def top_repeat_customers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,9 +27,56 @@ from changelake.specs import SHOP_TABLES, spec_for
 from changelake.workspace import checkpoint_dir
 
 
-class ShopData:
+class StateSource:
+    """Staged and live tables over some per-table change frames (`changes`).
+
+    Subclasses say where changes come from and which column orders a table's
+    changes by arrival (`arrival_column`).
+    """
+
+    spark: SparkSession
+    materialize: bool
+    arrival_column: str
+
+    def changes(self, name: str) -> DataFrame:
+        raise NotImplementedError
+
+    def _state(self, kind: str, name: str) -> DataFrame:
+        key = (kind, name)
+        if key not in self._states:
+            spec = spec_for(name)
+            rule = staged if kind == "staged" else live
+            df = rule(self.changes(name), spec, seq=self.arrival_column)
+            if self.materialize:
+                checkpoint_dir(self.spark)
+                df = df.checkpoint(eager=True)
+            self._states[key] = df
+        return self._states[key]
+
+    def staged(self, name: str) -> DataFrame:
+        """Newest non-delete version per key."""
+        return self._state("staged", name)
+
+    def live(self, name: str) -> DataFrame:
+        """Newest change per key, deletes honored."""
+        return self._state("live", name)
+
+    def prepare(self, kind: str = "staged", names=None) -> None:
+        """Compute several table states at once (side by side when materialized)."""
+        from changelake.plans.concurrent import run_all
+
+        names = names or [s.name for s in SHOP_TABLES]
+        run_all({n: (lambda n=n: self._state(kind, n)) for n in names})
+
+    def all_staged(self) -> dict[str, DataFrame]:
+        return {s.name: self.staged(s.name) for s in SHOP_TABLES}
+
+
+class ShopData(StateSource):
     """Lazy views of the change data stored under `base_dir`."""
 
+    arrival_column = "_arrival"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -38,7 +85,8 @@ class ShopData:
         use_broker: bool = True,
         materialize: bool = False,
     ):
-        """`materialize` checkpoints the decoded records once, for jobs that read them many times."""
+        """`materialize` checkpoints the decoded records and table states once, for jobs that read them
+        many times."""
         self.spark = spark
         self.base_dir = base_dir
         self.use_lake = use_lake
@@ -81,32 +129,20 @@ class ShopData:
             arrival_key().alias("_arrival"),
         )
 
-    def _state(self, kind: str, name: str) -> DataFrame:
-        key = (kind, name)
-        if key not in self._states:
-            spec = spec_for(name)
-            rule = staged if kind == "staged" else live
-            df = rule(self.changes(name), spec, seq="_arrival")
-            if self.materialize:
-                checkpoint_dir(self.spark)
-                df = df.checkpoint(eager=True)
-            self._states[key] = df
-        return self._states[key]
 
-    def staged(self, name: str) -> DataFrame:
-        """Newest non-delete version per key."""
-        return self._state("staged", name)
+class WarehouseData(StateSource):
+    """Staged and live tables over a warehouse's committed raw logs (ordered by `__seq`)."""
 
-    def live(self, name: str) -> DataFrame:
-        """Newest change per key, deletes honored."""
-        return self._state("live", name)
+    arrival_column = "__seq"
 
-    def prepare(self, kind: str = "staged", names=None) -> None:
-        """Compute several table states at once (side by side when materialized)."""
-        from changelake.plans.concurrent import run_all
+    def __init__(self, warehouse, materialize: bool = True):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.materialize = materialize
+        self._states: dict[tuple[str, str], DataFrame] = {}
 
-        names = names or [s.name for s in SHOP_TABLES]
-        run_all({n: (lambda n=n: self._state(kind, n)) for n in names})
+    def changes(self, name: str) -> DataFrame:
+        return self.warehouse.raw(name)
 
-    def all_staged(self) -> dict[str, DataFrame]:
-        return {s.name: self.staged(s.name) for s in SHOP_TABLES}
+    def raw(self, name: str) -> DataFrame:
+        return self.warehouse.raw(name)

@@ -35,8 +35,9 @@ def lake_file_stream(spark: SparkSession, lake_dir: str, max_files_per_trigger:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(lake_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    root = fs.makeQualified(path).toUri().toString().rstrip("/") + "/"
+    root = fs.makeQualified(path).toUri().getPath().rstrip("/") + "/"
     files = reader.load(lake_dir).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
-    # Object name: the file's path below the lake folder.
-    name = F.when(F.col("path").startswith(root), F.expr(f"substring(path, {len(root) + 1})"))
+    # Object name: the file's path below the lake folder (scheme and authority removed first).
+    local = F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    name = F.when(local.startswith(root), local.substr(F.lit(len(root) + 1), F.length(local)))
     return files.select(name.alias("object_name"), "content")

@@ -148,3 +148,21 @@ def test_raw_append_stream_loads_each_file_once(spark, scratch):
     assert counts == {"users": 1, "products": 0, "inventory": 0, "orders": 2, "order_items": 0}
     seqs = [r["__seq"] for r in wh.raw("orders").collect()]
     assert len(seqs) == len(set(seqs))
+
+
+def test_schedule_runs_the_batch_over_new_lake_files(spark, scratch):
+    from changelake.streaming.schedule import start_schedule
+
+    lake_dir = f"{scratch}/lake"
+    for name, content in [(r.object_name, r.content) for r in _lake(spark).collect()]:
+        os.makedirs(os.path.dirname(f"{lake_dir}/{name}"), exist_ok=True)
+        with open(f"{lake_dir}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(content)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    runs = []
+    q = start_schedule(wh, lake_dir, f"{scratch}/runs", f"{scratch}/ckpt", trigger={"availableNow": True},
+                       clock=lambda: RUN, on_run=lambda bid, stages: runs.append(dict((r.stage, r.status) for r in stages)))
+    q.awaitTermination()
+    assert len(runs) == 1
+    assert runs[0]["ingest"] == "success" and runs[0]["export"] in ("success", "skipped")
+    assert sorted(r.order_id for r in wh.raw("orders").collect()) == [1, 2]
