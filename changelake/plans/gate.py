@@ -13,7 +13,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changelake.functions.time import ts_literal
 from changelake.operators import latency, suite

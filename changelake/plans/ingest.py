@@ -56,6 +56,7 @@ def load_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, load_id:
         latency.latency_stats(latency.event_latency(records, run_ts), run_ts), load_id
     )
     run_all(writes)
+    wh.record_load(run_ts, records.agg(F.max("__seq").alias("max_seq")), load_id)
     # The commit comes only after every write above has finished.
     wh.commit(files.select("object_name"), run_ts, load_id)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changelake.specs import ORDERS
 from changelake.streaming import landing, latest_state, orphans, raw_append

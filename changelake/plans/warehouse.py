@@ -5,11 +5,13 @@ Layout under the warehouse root::
     raw/<table>/load_id=<id>/     typed change logs (one per shop table)
     quarantine/load_id=<id>/      candidates that could not be loaded
     latency_log/load_id=<id>/     one latency row per table and load run
+    loads/load_id=<id>/           one row per load: run time, highest __seq
     ledger/load_id=<id>/          lake files taken in by a load
 
 The ledger is written last and is the commit point of a load: readers only see
-raw rows, quarantined lines and latency rows whose ``load_id`` appears in the
-ledger. A load that dies half-way leaves rows under an uncommitted id that no
+rows whose ``load_id`` has a ledger folder. The committed ids come from listing
+the ledger's folders (one per load), so reads prune uncommitted folders while
+planning and never scan the ledger for them. A load that dies half-way leaves rows under an uncommitted id that no
 reader sees, and its files stay pending, so the next load takes them in again
 exactly once. Nothing is ever deleted or overwritten; every load writes new
 folders.
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.functions.time import ts_literal
-from changelake.specs import SHOP_TABLES, raw_log_schema, spec_for
+from changelake.specs import raw_log_schema, spec_for
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -44,6 +46,9 @@ LATENCY_SCHEMA = T.StructType(
         T.StructField("p95_latency_seconds", T.DoubleType()),
     ]
 )
+LOADS_SCHEMA = T.StructType(
+    [T.StructField("run_ts", T.TimestampNTZType()), T.StructField("max_seq", T.LongType())]
+)
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -94,11 +99,19 @@ class Warehouse:
         """Committed ledger entries: object_name, loaded_at, load_id."""
         return self._read("ledger", T.StructType(LEDGER_SCHEMA.fields[:2]))
 
+    def committed_ids(self) -> list[str]:
+        """Ids of committed loads: the ledger's partition folders (one per load, so few)."""
+        if not self._exists("ledger"):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path("ledger"))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+        return sorted(n.split("=", 1)[1] for n in names if n.startswith("load_id="))
+
     def committed(self, df: DataFrame) -> DataFrame:
-        """Rows of `df` written by committed loads (the ledger lists one row per file, so the
-        committed ids are few: one per load run)."""
-        ids = self.ledger().select("load_id").distinct()
-        return df.join(F.broadcast(ids), "load_id", "left_semi")
+        """Rows of `df` written by committed loads (a partition filter, pruned while planning)."""
+        return df.where(F.col("load_id").isin(self.committed_ids()))
 
     def seed_ledger(self, entries: DataFrame, load_id: str = "0-seed") -> None:
         """Record files loaded before this warehouse existed (object_name, loaded_at)."""
@@ -122,12 +135,14 @@ class Warehouse:
         return self.committed(self._read("quarantine", QUARANTINE_SCHEMA)).select(*QUARANTINE_SCHEMA.fieldNames())
 
     def max_seq(self) -> DataFrame:
-        """One row, one column `max_seq`: the largest committed __seq of the five logs (null if none)."""
-        parts = [self.raw(s.name).agg(F.max("__seq").alias("m")) for s in SHOP_TABLES]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return union.agg(F.max("m").alias("max_seq"))
+        """One row, one column `max_seq`: the largest committed __seq (null if none), from the loads table."""
+        loads = self.committed(self._read("loads", LOADS_SCHEMA))
+        return loads.agg(F.max("max_seq").alias("max_seq"))
+
+    def record_load(self, run_ts: dt.datetime, max_seq: DataFrame, load_id: str) -> None:
+        """Write the load's summary row (`max_seq`: one row with column max_seq) before its commit."""
+        self._append(max_seq.select(ts_literal(run_ts).alias("run_ts"), F.col("max_seq").cast("bigint")),
+                     "loads", load_id)
 
     def append_raw(self, table: str, rows: DataFrame, load_id: str) -> None:
         self._append(rows.select(*raw_log_schema(spec_for(table)).fieldNames()), f"raw/{table}", load_id)
