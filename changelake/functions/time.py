@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def _epoch() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def micros_to_ts(col: Column | str) -> Column:
@@ -31,8 +31,10 @@ def ts_to_micros(col: Column | str) -> Column:
 
 
 def ts_literal(value: dt.datetime) -> Column:
-    """A zone-less timestamp literal (UTC wall time)."""
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    """A zone-less timestamp literal (UTC wall time); built from text so no time zone applies."""
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def epoch_millis(value: dt.datetime) -> int:
