@@ -53,16 +53,20 @@ def top_products(product_sales: DataFrame, n: int = 10, category: str | None = N
         "rank", "product_id", "product_name", "category", "revenue"
     )
     amount = F.col("revenue").cast(SUM_MONEY)
-    everything = products.agg(F.count(F.lit(1)).alias("_n_all"), exact_sum(amount).alias("_rev_all"))
-    shown = top.agg(F.count(F.lit(1)).alias("_n_top"), exact_sum(amount).alias("_rev_top"))
+    everything = products.agg(
+        F.count(F.lit(1)).alias("_n_all"), F.count("revenue").alias("_v_all"), exact_sum(amount).alias("_rev_all")
+    )
+    shown = top.agg(
+        F.count(F.lit(1)).alias("_n_top"), F.count("revenue").alias("_v_top"), exact_sum(amount).alias("_rev_top")
+    )
+    rest = (F.coalesce(F.col("_rev_all"), F.lit(0)) - F.coalesce(F.col("_rev_top"), F.lit(0))).cast(SUM_MONEY)
     others = everything.crossJoin(shown).where(F.col("_n_all") > F.col("_n_top")).select(
         F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("bigint").alias("product_id"),
         F.lit("others").alias("product_name"),
         F.lit(None).cast("string").alias("category"),
-        as_double(
-            (F.coalesce(F.col("_rev_all"), F.lit(0)) - F.coalesce(F.col("_rev_top"), F.lit(0))).cast(SUM_MONEY)
-        ).alias("revenue"),
+        # Null, like a SQL sum, when every remaining revenue is null.
+        as_double(F.when(F.col("_v_all") > F.col("_v_top"), rest)).alias("revenue"),
     )
     return ranked.unionByName(others)
 

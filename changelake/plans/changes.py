@@ -10,6 +10,7 @@ from changelake.operators.rules import open_orders as open_orders_op
 from changelake.operators.sequence import with_dense_seq
 from changelake.plans.shop import ShopData
 from changelake.sources import broker, lake
+from changelake.workspace import new_work_dir
 
 
 def lake_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,9 +36,11 @@ def cdc_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bad_change_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Change candidates that cannot be loaded, with the reason."""
+    """Change candidates that cannot be loaded, with the reason, written to their own table."""
     data = ShopData(spark, base_dir)
-    return decode.bad_change_lines(data.objects, data.messages)
+    folder = f"{new_work_dir(spark, 'quarantine')}/bad_change_lines"
+    decode.bad_change_lines(data.objects, data.messages).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def arrival_sequence(spark: SparkSession, base_dir: str) -> DataFrame:

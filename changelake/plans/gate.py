@@ -31,6 +31,15 @@ GATE_TS = dt.datetime(2026, 4, 16, 0, 10, 0)
 RUN_TS = dt.datetime(2026, 4, 16, 0, 5, 0)
 
 
+class BatchRunFailed(RuntimeError):
+    """A scheduled run had a failed stage; `stages` are its (stage, status) pairs."""
+
+    def __init__(self, stages: list[tuple[str, str]]):
+        failed = ", ".join(name for name, status in stages if status == "failed")
+        super().__init__(f"run failed in: {failed}")
+        self.stages = stages
+
+
 class QualityGateFailed(RuntimeError):
     """The gate logged at least one FAIL; `rows` are the logged check rows."""
 
@@ -90,13 +99,15 @@ def quality_gate(spark: SparkSession, base_dir: str, gate_ts: dt.datetime = GATE
 
 
 def batch_run(data: StateSource, wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, folder: str,
-              latency_log: DataFrame | None = None) -> DataFrame:
+              latency_log: DataFrame | None = None, raise_on_failure: bool = False) -> DataFrame:
     """One scheduled run: ingest, build and test, export (only after a clean build), gate.
 
     `data` supplies the staged tables the models are built from (usually the
     warehouse's own logs, `WarehouseData(wh)`). Returns stage, status in stage
     order. A failing stage is logged and does not stop the gate, which always
-    runs; its failure is reported as the gate stage's status.
+    runs; its failure is reported as the gate stage's status. With
+    `raise_on_failure`, a run with any failed stage raises `BatchRunFailed`
+    after all stages ran.
     """
     spark = data.spark
     stages = []
@@ -128,6 +139,8 @@ def batch_run(data: StateSource, wh: Warehouse, objects: DataFrame, run_ts: dt.d
         stages.append(("quality_gate", "success"))
     except QualityGateFailed:
         stages.append(("quality_gate", "failed"))
+    if raise_on_failure and any(status == "failed" for _, status in stages):
+        raise BatchRunFailed(stages)
     return spark.createDataFrame(stages, "stage string, status string")
 
 

@@ -99,6 +99,12 @@ def start_landing(messages: DataFrame, lake_dir: str, checkpoint: str, trigger:
     return writer.start()
 
 
+def stop_landing(query) -> None:
+    """Shut the landing stream down after flushing everything that has arrived."""
+    query.processAllAvailable()
+    query.stop()
+
+
 def landed_lines(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every landed line: table_name, dt, line."""
     return (

@@ -146,3 +146,11 @@ def test_csv_round_trip_with_korean_commas_quotes_and_booleans(spark, scratch):
     assert '"김, ""철수"""' in text and ",True\n" in text and "2026-04-20 10:00:00.000120" in text
     back = read_mart_csv(spark, f"{scratch}/export/mart_user_purchase_summary.csv", "mart_user_purchase_summary")
     assert sorted(back.collect()) == sorted(mart.collect())
+
+
+def test_others_bar_is_null_when_the_rest_has_no_revenue(spark):
+    sales = spark.createDataFrame([(1, "a", "c", 5.0), (2, "b", "c", None), (3, "c", "c", None)],
+                                  "product_id bigint, product_name string, category string, revenue double")
+    rows = reports.top_products(sales, n=1).collect()
+    assert [(r.rank, r.product_id) for r in rows[:1]] == [(1, 1)]
+    assert (rows[1].product_name, rows[1].revenue) == ("others", None)

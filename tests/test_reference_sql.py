@@ -127,3 +127,15 @@ def test_reprice_matches_a_sequential_fold(spark, data_root):
         new_stock = None if stock.get(pid) is None else stock[pid] + w["added"]
         assert (row.new_price, row.new_stock, row.restocks, row.reprices) == (
             float(w["price"]), new_stock, w["restocks"], w["reprices"])
+
+
+def test_snapshot_events_decode_to_the_staged_products(spark, small_dir):
+    from changelake.operators.rawlog import raw_log, sequenced_records
+    from changelake.specs import PRODUCTS
+    from tests.helpers import messages
+
+    events = capture.cdc_snapshot(spark, small_dir).collect()
+    msgs = messages(spark, [(e.topic, 0, i, e.value) for i, e in enumerate(events)])
+    back = raw_log(sequenced_records(None, msgs), PRODUCTS).select(*PRODUCTS.columns)
+    staged = ShopData(spark, small_dir).staged("products")
+    assert sorted(back.collect()) == sorted(staged.collect())
