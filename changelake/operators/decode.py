@@ -65,8 +65,12 @@ def lake_candidates(objects: DataFrame, tables: tuple[str, ...] = TABLE_NAMES) -
     )
 
 
-def broker_candidates(messages: DataFrame, dedupe: bool = True, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
-    """Trimmed non-blank values of the tables' own topics; `dedupe` keeps one row per message id."""
+def broker_candidates(messages: DataFrame, dedupe: bool = True, tables: tuple[str, ...] = TABLE_NAMES,
+                      keep_arrival: bool = False) -> DataFrame:
+    """Trimmed non-blank values of the tables' own topics; `dedupe` keeps one row per message id.
+
+    `keep_arrival` adds the broker's arrival `timestamp` (it then passes through parsing).
+    """
     source = messages if dedupe else spread(messages, "partition", "offset")
     kept = shop_messages(source, dedupe=dedupe, tables=tables).withColumn("text", strip_ws("value"))
     kept = kept.where(F.length("text") > 0)
@@ -78,6 +82,7 @@ def broker_candidates(messages: DataFrame, dedupe: bool = True, tables: tuple[st
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
         "text",
+        *(["timestamp"] if keep_arrival else []),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.operators import decode
+from changelake.operators import arrivals, decode
 from changelake.operators.rules import open_orders as open_orders_op
 from changelake.operators.sequence import with_dense_seq
 from changelake.plans.shop import ShopData
@@ -96,3 +96,13 @@ def open_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded records per table and origin (a quick load summary)."""
     return cdc_decode(spark, base_dir).groupBy("table_name", "origin").agg(F.count(F.lit(1)).alias("records"))
+
+
+def redelivery_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Broker messages delivered more than once, per topic and partition."""
+    return arrivals.redelivery_stats(ShopData(spark, base_dir).messages)
+
+
+def late_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Broker changes per table and arrival day that arrived more than 600 s after their change time."""
+    return arrivals.late_changes(ShopData(spark, base_dir).messages, 600.0)

@@ -500,3 +500,29 @@ STREAM_LATEST_STATE = _with(
         FROM (SELECT r.*, d."offset" FROM raw_orders r JOIN decoded d ON d.seq = r.__seq WHERE d.origin = 'broker'))
     WHERE _rn = 1 AND NOT __deleted""",
 )
+
+REDELIVERY_STATS = """
+WITH per_id AS (
+    SELECT topic, "partition", "offset", count(*) AS copies,
+           epoch_us(max("timestamp")) - epoch_us(min("timestamp")) AS gap_us
+    FROM cdc_messages GROUP BY topic, "partition", "offset"
+)
+SELECT topic, "partition", CAST(sum(copies) AS BIGINT) AS messages, CAST(count(*) AS BIGINT) AS distinct_messages,
+       CAST(sum(copies) - count(*) AS BIGINT) AS redelivered, max(gap_us) / 1000000.0 AS max_copy_gap_seconds
+FROM per_id GROUP BY topic, "partition"
+"""
+LATE_CHANGE_REPORT = _with(
+    DECODED_CTE,
+    """, arrivals AS (
+        SELECT DISTINCT regexp_extract(topic, '[^.]*$', 0) AS table_name, "partition", "offset",
+               epoch_us("timestamp") AS arrived_us
+        FROM cdc_messages)
+    SELECT d.table_name, CAST(make_timestamp(a.arrived_us) AS DATE) AS arrival_date,
+           CAST(count(*) AS BIGINT) AS changes,
+           CAST(count(*) FILTER (WHERE (a.arrived_us - d.ts_ms * 1000) / 1000000.0 > 600.0) AS BIGINT) AS late_changes,
+           max((a.arrived_us - d.ts_ms * 1000) / 1000000.0) AS max_delay_seconds
+    FROM decoded d JOIN arrivals a
+      ON a.table_name = d.table_name AND a."partition" = d."partition" AND a."offset" = d."offset"
+    WHERE d.origin = 'broker' AND d.ts_ms IS NOT NULL
+    GROUP BY 1, 2""",
+)

@@ -26,15 +26,11 @@ BATCH_SECONDS = 300
 
 def arrival_batches(messages: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """Decoded broker records with batch_id = arrival time // batch_seconds."""
-    records = parse_candidates(broker_candidates(messages)).where("is_record")
-    stamped = messages.select("partition", "offset", "topic", "timestamp").dropDuplicates(["topic", "partition", "offset"])
-    stamped = stamped.select(
-        F.substring_index("topic", ".", -1).alias("table_name"),
-        F.col("partition").cast("int").alias("partition"),
-        "offset",
-        F.floor(F.unix_micros("timestamp") / F.lit(batch_seconds * 1_000_000)).cast("bigint").alias("batch_id"),
+    records = parse_candidates(broker_candidates(messages, keep_arrival=True)).where("is_record")
+    return records.withColumn(
+        "batch_id",
+        F.floor(F.unix_micros("timestamp") / F.lit(batch_seconds * 1_000_000)).cast("bigint"),
     )
-    return records.join(stamped, ["table_name", "partition", "offset"])
 
 
 def orphan_lines(messages: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:

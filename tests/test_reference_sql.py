@@ -52,6 +52,8 @@ CASES = {
     "stream_landing": (streams.stream_landing, sql.STREAM_LANDING),
     "stream_raw_append": (streams.stream_raw_append, sql.STREAM_RAW_APPEND),
     "stream_latest_state": (streams.stream_latest_state, sql.STREAM_LATEST_STATE),
+    "redelivery_stats": (changes.redelivery_stats, sql.REDELIVERY_STATS),
+    "late_change_report": (changes.late_change_report, sql.LATE_CHANGE_REPORT),
 }
 
 
@@ -139,3 +141,46 @@ def test_snapshot_events_decode_to_the_staged_products(spark, small_dir):
     back = raw_log(sequenced_records(None, msgs), PRODUCTS).select(*PRODUCTS.columns)
     staged = ShopData(spark, small_dir).staged("products")
     assert sorted(back.collect()) == sorted(staged.collect())
+
+
+def test_orphan_report_matches_a_batch_by_batch_replay(spark, data_root):
+    """Replay the broker in five-minute batches in plain Python and track orphaned order lines."""
+    from collections import defaultdict
+
+    from changelake.streaming import orphans
+
+    base = f"{data_root}/sf0.01"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    rows = con.sql(
+        "WITH " + sql.DECODED_CTE + """,
+        arrived AS (SELECT DISTINCT regexp_extract(topic, '[^.]*$', 0) AS table_name, "partition", "offset",
+                           epoch_us("timestamp") // 300000000 AS batch_id FROM cdc_messages)
+        SELECT d.table_name, d.row_key, CAST(d.image ->> 'order_id' AS BIGINT), a.batch_id
+        FROM decoded d JOIN arrived a USING (table_name, "partition", "offset")
+        WHERE d.origin = 'broker' AND d.table_name IN ('orders', 'order_items')"""
+    ).fetchall()
+    by_batch = defaultdict(list)
+    for table, key, order_id, batch in rows:
+        by_batch[batch].append((table, key, order_id))
+    seen_orders, open_lines, report = set(), {}, {}
+    for batch in sorted(by_batch):
+        new = cleared = 0
+        for table, key, order_id in by_batch[batch]:
+            if table == "orders":
+                seen_orders.add(key)
+        for table, key, order_id in by_batch[batch]:
+            if table == "order_items" and order_id is not None and order_id not in seen_orders:
+                if (key, order_id) not in open_lines:
+                    open_lines[(key, order_id)] = batch
+                    new += 1
+        for line, since in list(open_lines.items()):
+            if line[1] in seen_orders:
+                del open_lines[line]
+                cleared += 1
+        if new or cleared:
+            report[batch] = (new, cleared, len(open_lines))
+    got = {r.batch_id: (r.new_orphans, r.cleared, r.open_after)
+           for r in orphans.orphan_report(spark.read.parquet(f"{base}/cdc_messages.parquet")).collect()}
+    assert got == report
