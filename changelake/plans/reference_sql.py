@@ -194,7 +194,7 @@ BAD_CHANGE_LINES = _with(
 LAKE_SCAN = _with(
     DECODED_CTE,
     """SELECT table_name, object_name,
-       CAST(regexp_extract(object_name, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS dt, line_no, text AS line
+       TRY_CAST(regexp_extract(object_name, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS dt, line_no, text AS line
     FROM lake_lines WHERE text <> ''""",
 )
 PENDING_LAKE_OBJECTS = f"""

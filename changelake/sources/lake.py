@@ -53,7 +53,8 @@ def lake_scan(objects: DataFrame) -> DataFrame:
     return lines.select(
         "table_name",
         "object_name",
-        F.to_date(F.regexp_extract("object_name", r"/dt=(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd").alias("dt"),
+        # Null, not an error, for a name without a valid dt= date.
+        F.try_to_date(F.regexp_extract("object_name", r"/dt=(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd").alias("dt"),
         "line_no",
         "line",
     )

@@ -89,3 +89,12 @@ def test_dense_sequence_follows_arrival_order(spark):
         ("users", "broker", None, None, 1, 5),
         ("orders", "lake", "raw/orders/dt=2026-04-12/a.jsonl", 1, None, None),
     ]
+
+
+def test_lake_scan_date_is_null_for_a_name_without_one(spark):
+    lake = objects(spark, {"raw/users/odd-name.jsonl": [envelope({"user_id": 1}, ts_ms=1)],
+                           "raw/users/dt=2026-04-31/x.jsonl": [envelope({"user_id": 2}, ts_ms=1)],
+                           "raw/users/dt=2026-04-12/y.jsonl": [envelope({"user_id": 3}, ts_ms=1)]})
+    dates = {r.object_name: r.dt for r in lake_scan(lake).collect()}
+    assert dates["raw/users/odd-name.jsonl"] is None and dates["raw/users/dt=2026-04-31/x.jsonl"] is None
+    assert str(dates["raw/users/dt=2026-04-12/y.jsonl"]) == "2026-04-12"
