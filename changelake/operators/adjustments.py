@@ -1,7 +1,8 @@
 """Pending restock and price-change requests applied to stock and prices.
 
 Restocks add up, so they are summed with an ordinary (map-side combined)
-aggregation. Price changes do not commute: each step rounds to cents, so
+aggregation. A request without its amount (no quantity, no factor) is counted
+but changes nothing: the source columns it would update are NOT NULL. Price changes do not commute: each step rounds to cents, so
 they are applied in request order. The requests are hash-partitioned by
 product and sorted inside each partition, and one pass over the sorted stream
 (Arrow batches, constant memory per task) folds the steps; a product with

@@ -122,7 +122,8 @@ def test_reprice_matches_a_sequential_fold(spark, data_root):
             w["added"] += added or 0
         else:
             w["reprices"] += 1
-            w["price"] = (w["price"] * Decimal(repr(factor))).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            if factor is not None:  # a request without a factor changes nothing
+                w["price"] = (w["price"] * Decimal(repr(factor))).quantize(Decimal("0.01"), ROUND_HALF_UP)
     assert set(got) == set(want)
     for pid, w in want.items():
         row = got[pid]
