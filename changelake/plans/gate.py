@@ -19,6 +19,7 @@ from changelake.operators import latency, suite
 from changelake.plans.export import export_marts
 from changelake.plans.ingest import ingest_new_files
 from changelake.plans.models import build_models
+from changelake.plans.quality import models as models_by_name
 from changelake.plans.shop import ShopData, StateSource
 from changelake.plans.warehouse import Warehouse
 from changelake.sources.tables import read_table
@@ -90,10 +91,10 @@ def run_quality_gate(latency_log: DataFrame, test_results: DataFrame | None, che
 def quality_gate(spark: SparkSession, base_dir: str, gate_ts: dt.datetime = GATE_TS) -> DataFrame:
     """Gate over the stored latency log and this build's data tests; returns the logged rows."""
     data = ShopData(spark, base_dir, materialize=True)
-    build = build_models(data, new_work_dir(spark, "models"))
+    data.prepare("staged")
+    results = suite.test_results(suite.data_tests(models_by_name(data)))
     try:
-        return run_quality_gate(data.table("latency_log"), build.test_results,
-                                new_work_dir(spark, "check-log"), gate_ts)
+        return run_quality_gate(data.table("latency_log"), results, new_work_dir(spark, "check-log"), gate_ts)
     except QualityGateFailed as failure:
         return failure.rows
 
