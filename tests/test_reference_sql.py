@@ -185,3 +185,23 @@ def test_orphan_report_matches_a_batch_by_batch_replay(spark, data_root):
     got = {r.batch_id: (r.new_orphans, r.cleared, r.open_after)
            for r in orphans.orphan_report(spark.read.parquet(f"{base}/cdc_messages.parquet")).collect()}
     assert got == report
+
+
+def test_approx_p95_within_one_percent_of_rank(spark, duck, small_dir):
+    exact = {r[0]: sorted(x for x in r[1]) for r in duck.sql(
+        "WITH " + sql.LATENCY_CTE.removeprefix("\n") + " SELECT table_name, list(latency_seconds) FROM event_latency "
+        "GROUP BY table_name").fetchall()}
+    got = {r.table_name: r for r in latency.approx_latency_p95(spark, small_dir).collect()}
+    assert set(got) == set(exact)
+    for table, values in exact.items():
+        n = len(values)
+        row = got[table]
+        assert (row.event_count, row.max_latency_seconds) == (n, values[-1])
+        ranks = [i for i, v in enumerate(values) if v == row.p95_latency_seconds]
+        assert any(max(0, int(0.94 * n)) <= r <= min(n - 1, int(0.96 * n)) for r in ranks)
+
+
+def test_suite_summary_lists_the_failed_tests(spark, duck, small_dir):
+    row = quality.check_suite_summary(spark, small_dir).first()
+    want = duck.sql(sql.CHECK_SUITE_SUMMARY).fetchall()[0]
+    assert (row.ok, row.failed_tests) == (want[0], list(want[1]))
