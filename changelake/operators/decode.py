@@ -27,7 +27,6 @@ from changelake.specs import SHOP_TABLES, TABLE_NAMES, TableSpec, spec_for
 LAKE, BROKER = "lake", "broker"
 _CORRUPT = "_corrupt_record"
 
-CANDIDATE_COLUMNS = ["table_name", "origin", "object_name", "line_no", "partition", "offset", "text"]
 POSITION_COLUMNS = ["table_name", "origin", "object_name", "line_no", "partition", "offset"]
 
 

@@ -93,11 +93,6 @@ def open_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return open_orders_op(ShopData(spark, base_dir).staged("orders"))
 
 
-def record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decoded records per table and origin (a quick load summary)."""
-    return cdc_decode(spark, base_dir).groupBy("table_name", "origin").agg(F.count(F.lit(1)).alias("records"))
-
-
 def redelivery_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Broker messages delivered more than once, per topic and partition."""
     return arrivals.redelivery_stats(ShopData(spark, base_dir).messages)

@@ -26,8 +26,6 @@ from changelake.sources.tables import read_table
 from changelake.specs import SHOP_TABLES, TABLE_NAMES
 from changelake.workspace import checkpoint_dir, new_work_dir
 
-SUMMARY_COLUMNS = ["table_name", "files_loaded", "events_loaded", "lines_rejected"]
-
 
 def load_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, load_id: str | None = None) -> DataFrame:
     """Load the lake objects in `objects` (already known to be new) as one committed load.

@@ -15,8 +15,6 @@ from changelake.plans.shop import ShopData
 from changelake.specs import SHOP_TABLES
 from changelake.workspace import new_work_dir
 
-MART_NAMES = ("fct_daily_sales", "fct_product_sales", "mart_user_purchase_summary")
-
 
 class DataTestsFailed(RuntimeError):
     """Raised by a strict model build when some data test failed."""
