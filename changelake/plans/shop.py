@@ -23,7 +23,12 @@ from changelake.operators.decode import arrival_key, decoded_records
 from changelake.operators.rawlog import raw_log, sequenced_records, typed_row
 from changelake.operators.state import live, staged
 from changelake.sources.tables import read_table
-from changelake.specs import SHOP_TABLES, spec_for
+from changelake.operators.sequence import with_rising_seq
+from changelake.specs import SHOP_TABLES, TABLE_NAMES, spec_for
+
+# A table's records get __seq values in [rank << 56, (rank + 1) << 56); the ids inside a
+# table use 33 bits for the row and leave 23 bits for up to 8 million range partitions.
+TABLE_SEQ_BITS = 56
 from changelake.workspace import checkpoint_dir
 
 
@@ -114,8 +119,16 @@ class ShopData(StateSource):
             records = records.checkpoint(eager=True)
         return records
 
+    def table_records(self, name: str) -> DataFrame:
+        """Decoded records of one table with a `__seq` that is unique across the five tables and rises
+        in arrival order: the table's place in load order sits in the high bits, so each table is
+        sequenced alone and reads only its own objects and topic."""
+        rank = TABLE_NAMES.index(name) + 1
+        records = decoded_records(self.objects, self.messages, (name,))
+        return with_rising_seq(records, "__seq", rank << TABLE_SEQ_BITS)
+
     def raw(self, name: str) -> DataFrame:
-        return raw_log(self.records, spec_for(name))
+        return raw_log(self.table_records(name), spec_for(name))
 
     def changes(self, name: str) -> DataFrame:
         """Typed changes of one table with __op, __ts_ms, __deleted and `_arrival` (arrival order)."""

@@ -95,7 +95,11 @@ def test_raw_logs_follow_the_arrival_sequence(spark, duck, small_dir):
     data = ShopData(spark, small_dir)
     seq = {(r.table_name, r.origin, r.object_name, r.line_no, r.partition, r.offset): r.seq
            for r in changes.arrival_sequence(spark, small_dir).collect()}
-    rows = data.records.select("table_name", "origin", "object_name", "line_no", "partition", "offset", "__seq").collect()
+    cols = ["table_name", "origin", "object_name", "line_no", "partition", "offset", "__seq"]
+    rows = data.records.select(*cols).collect()
+    per_table = [r for t in ("users", "products", "inventory", "orders", "order_items")
+                 for r in data.table_records(t).select(*cols).collect()]
+    assert sorted(per_table, key=lambda r: r["__seq"]) == sorted(per_table, key=lambda r: seq[tuple(r[:6])])
     ranked = sorted(rows, key=lambda r: r["__seq"])
     assert [seq[tuple(r[:6])] for r in ranked] == list(range(1, len(rows) + 1))
 
@@ -205,3 +209,12 @@ def test_suite_summary_lists_the_failed_tests(spark, duck, small_dir):
     row = quality.check_suite_summary(spark, small_dir).first()
     want = duck.sql(sql.CHECK_SUITE_SUMMARY).fetchall()[0]
     assert (row.ok, row.failed_tests) == (want[0], list(want[1]))
+
+
+@pytest.mark.parametrize("table", ["users", "products", "inventory", "orders", "order_items"])
+def test_raw_log_rows_match_reference_sql_apart_from_seq(spark, duck, small_dir, table):
+    job = getattr(changes, f"raw_{table}")(spark, small_dir).drop("__seq")
+    got = sorted((tuple(_norm(x) for x in r) for r in job.collect()), key=repr)
+    query = "WITH " + sql.STATE_CTE + f" SELECT * EXCLUDE (__seq) FROM raw_{table}"
+    want = sorted((tuple(_norm(x) for x in r) for r in duck.sql(query).fetchall()), key=repr)
+    assert got == want
