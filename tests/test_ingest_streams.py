@@ -166,3 +166,15 @@ def test_schedule_runs_the_batch_over_new_lake_files(spark, scratch):
     assert len(runs) == 1
     assert runs[0]["ingest"] == "success" and runs[0]["export"] in ("success", "skipped")
     assert sorted(r.order_id for r in wh.raw("orders").collect()) == [1, 2]
+
+
+def test_landing_replay_after_a_crash_keeps_each_line_once(spark, scratch):
+    # The stream drops redelivered copies before a batch reaches land_batch.
+    msgs = _order_stream_messages(spark).dropDuplicates(["topic", "partition", "offset"])
+    lake = f"{scratch}/lake"
+    landing.land_batch(msgs, 7, lake)
+    # Simulate a crash after the files were moved but before the batch was marked landed.
+    os.remove(f"{lake}/_landed/batch-{7:012d}")
+    landing.land_batch(msgs, 7, lake)
+    lines = [(r.table_name, r.line) for r in landing.landed_lines(spark, lake).collect()]
+    assert len(lines) == len(set(lines)) == msgs.where("topic LIKE 'shop.%' AND value IS NOT NULL").count()
