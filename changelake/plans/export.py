@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.functions.time import ts_to_micros
-from changelake.plans.marts import build_marts
+from changelake.plans.marts import build_marts, user_summary
 from changelake.plans.shop import ShopData
 from changelake.workspace import new_work_dir
 
@@ -113,7 +113,7 @@ def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mart_csv_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exported customer mart read back with its fixed schema."""
-    marts = build_marts(ShopData(spark, base_dir, materialize=True))
+    mart = user_summary(ShopData(spark, base_dir))
     folder = new_work_dir(spark, "export")
-    export_marts({"mart_user_purchase_summary": marts["mart_user_purchase_summary"]}, folder)
+    export_marts({"mart_user_purchase_summary": mart}, folder)
     return read_mart_csv(spark, f"{folder}/mart_user_purchase_summary.csv", "mart_user_purchase_summary")

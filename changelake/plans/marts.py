@@ -5,41 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.operators import marts, reports
-from changelake.plans.shop import ShopData
+from changelake.plans.shop import ShopData, StateSource
 from changelake.workspace import checkpoint_dir
 
 
-def build_marts(data: ShopData) -> dict[str, DataFrame]:
+def daily_sales(data: StateSource) -> DataFrame:
+    return marts.fct_daily_sales(data.staged("orders"))
+
+
+def product_sales(data: StateSource) -> DataFrame:
+    return marts.fct_product_sales(data.staged("order_items"), data.staged("products"), data.staged("inventory"))
+
+
+def user_summary(data: StateSource) -> DataFrame:
+    return marts.mart_user_purchase_summary(data.staged("users"), data.staged("orders"))
+
+
+def build_marts(data: StateSource) -> dict[str, DataFrame]:
     """The three marts as lazy plans over `data`'s staged tables."""
     return {
-        "fct_daily_sales": marts.fct_daily_sales(data.staged("orders")),
-        "fct_product_sales": marts.fct_product_sales(
-            data.staged("order_items"), data.staged("products"), data.staged("inventory")
-        ),
-        "mart_user_purchase_summary": marts.mart_user_purchase_summary(data.staged("users"), data.staged("orders")),
+        "fct_daily_sales": daily_sales(data),
+        "fct_product_sales": product_sales(data),
+        "mart_user_purchase_summary": user_summary(data),
     }
 
 
 def fct_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, revenue and average order value per UTC day of order creation."""
-    return marts.fct_daily_sales(ShopData(spark, base_dir).staged("orders"))
+    return daily_sales(ShopData(spark, base_dir))
 
 
 def fct_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, units and revenue per sold product, with current stock."""
-    return build_marts(ShopData(spark, base_dir))["fct_product_sales"]
+    return product_sales(ShopData(spark, base_dir))
 
 
 def mart_user_purchase_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order count, lifetime value and first/last order per staged user."""
-    data = ShopData(spark, base_dir)
-    return marts.mart_user_purchase_summary(data.staged("users"), data.staged("orders"))
+    return user_summary(ShopData(spark, base_dir))
 
 
 def sales_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total revenue, total orders and repeat-purchase rate in one row."""
-    m = build_marts(ShopData(spark, base_dir))
-    return reports.sales_scorecard(m["fct_daily_sales"], m["mart_user_purchase_summary"])
+    data = ShopData(spark, base_dir)
+    return reports.sales_scorecard(daily_sales(data), user_summary(data))
 
 
 def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
