@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.functions.time import ts_to_micros
+from changelake.plans.concurrent import run_all
 from changelake.plans.marts import build_marts, user_summary
 from changelake.plans.shop import ShopData
 from changelake.workspace import new_work_dir
@@ -86,18 +87,23 @@ def read_mart_csv(spark: SparkSession, path: str, mart: str) -> DataFrame:
 
 
 def export_marts(marts: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write each mart to `<folder>/<mart>.csv`; returns file_name, row_count, header."""
+    """Write each mart to `<folder>/<mart>.csv` (side by side); returns file_name, row_count, header."""
     spark = next(iter(marts.values())).sparkSession
-    rows = []
-    for name, df in marts.items():
-        target = f"{folder}/{name}.csv"
-        write_single_csv(df.select(*[f.name for f in spark.createDataFrame([], MART_SCHEMAS[name]).schema]),
-                         target, f"{folder}/_scratch-{name}")
-        rows.append((f"{name}.csv", target, ",".join(df.columns)))
+
+    def export(name: str):
+        def run() -> tuple[str, str, str]:
+            columns = spark.createDataFrame([], MART_SCHEMAS[name]).columns
+            target = f"{folder}/{name}.csv"
+            write_single_csv(marts[name].select(*columns), target, f"{folder}/_scratch-{name}")
+            return f"{name}.csv", target, ",".join(columns)
+
+        return run
+
+    written = run_all({name: export(name) for name in marts})
     parts = [
-        read_mart_csv(spark, target, name.removesuffix(".csv")).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        .select(F.lit(name).alias("file_name"), "row_count", F.lit(header).alias("header"))
-        for name, target, header in rows
+        read_mart_csv(spark, target, name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(file_name).alias("file_name"), "row_count", F.lit(header).alias("header"))
+        for name, (file_name, target, header) in written.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -107,8 +113,9 @@ def export_marts(marts: dict[str, DataFrame], folder: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the three marts as CSV files into a new export folder."""
-    marts = build_marts(ShopData(spark, base_dir, materialize=True))
-    return export_marts(marts, new_work_dir(spark, "export"))
+    data = ShopData(spark, base_dir, materialize=True)
+    data.prepare("staged")
+    return export_marts(build_marts(data), new_work_dir(spark, "export"))
 
 
 def mart_csv_reload(spark: SparkSession, base_dir: str) -> DataFrame:
