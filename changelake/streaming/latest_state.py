@@ -10,7 +10,8 @@ how the stream is split into batches.
 
 Each batch's changed keys are written to a new folder ``<out>/batch=<id>``
 (update mode), never overwriting anything readers may be reading; a replayed
-batch whose folder is complete is skipped.
+batch whose folder is complete is skipped. ``compact`` folds the batches into
+a snapshot folder so reads stay short as batches pile up.
 """
 
 from __future__ import annotations
@@ -69,9 +70,61 @@ def start_latest_state(messages: DataFrame, spec: TableSpec, out_dir: str, check
     )
 
 
+def _batches(spark: SparkSession, out_dir: str, prefix: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+
+
+def winners(spark: SparkSession, out_dir: str, spec: TableSpec) -> DataFrame:
+    """Per key the newest winner (delete markers included): from the latest compacted snapshot
+    plus the batches written after it."""
+    snapshots = _batches(spark, out_dir, "snapshot")
+    newest_snapshot = snapshots[-1] if snapshots else -1
+    later = [b for b in _batches(spark, out_dir, "batch") if b > newest_snapshot]
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{out_dir}/snapshot={newest_snapshot:012d}")
+                     .select(spec.key, "winner", F.lit(newest_snapshot).cast("long").alias("batch")))
+    for b in later:
+        parts.append(spark.read.parquet(f"{out_dir}/batch={b:012d}")
+                     .select(spec.key, "winner", F.lit(b).cast("long").alias("batch")))
+    if not parts:
+        raise FileNotFoundError(f"no state under {out_dir}")
+    changed = parts[0]
+    for p in parts[1:]:
+        changed = changed.unionByName(p)
+    w = Window.partitionBy(spec.key).orderBy(F.col("batch").desc())
+    return changed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(spec.key, "winner", "batch")
+
+
 def current_state(spark: SparkSession, out_dir: str, spec: TableSpec) -> DataFrame:
     """The live table: per key the winner from the newest batch that changed it, deletes removed."""
-    changed = spark.read.option("basePath", out_dir).parquet(f"{out_dir}/batch=*")
-    w = Window.partitionBy(spec.key).orderBy(F.col("batch").desc())
-    newest = changed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return newest.where(~F.col("winner.deleted")).select("winner.row.*")
+    return winners(spark, out_dir, spec).where(~F.col("winner.deleted")).select("winner.row.*")
+
+
+def compact(spark: SparkSession, out_dir: str, spec: TableSpec) -> int | None:
+    """Fold every written batch into one new snapshot folder (`snapshot=<last batch>`).
+
+    Readers then read the snapshot plus later batches only. Nothing is deleted:
+    the folded batch folders stay until an operator removes them. Returns the
+    snapshot's batch id, or None when there is nothing to fold.
+    """
+    batches = _batches(spark, out_dir, "batch")
+    snapshots = _batches(spark, out_dir, "snapshot")
+    if not batches or (snapshots and snapshots[-1] >= batches[-1]):
+        return None
+    upto = batches[-1]
+    state = winners(spark, out_dir, spec).where(F.col("batch") <= upto).select(spec.key, "winner")
+    attempt = f"{out_dir}/_attempts/snapshot-{upto:012d}-{uuid.uuid4().hex[:8]}"
+    state.write.parquet(attempt)
+    jvm = spark.sparkContext._jvm
+    final = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/snapshot={upto:012d}")
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(final):
+        fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), final)
+    return upto

@@ -112,6 +112,11 @@ def test_latest_state_same_for_any_batching_and_restart(spark, scratch):
     q.awaitTermination()
     assert _rows(latest_state.current_state(spark, f"{scratch}/4/state", ORDERS)) == [(1, "PAID"), (2, "CREATED"),
                                                                                    (3, "CREATED")]
+    # Compaction folds the batches into a snapshot without changing the state.
+    assert latest_state.compact(spark, f"{scratch}/4/state", ORDERS) is not None
+    assert _rows(latest_state.current_state(spark, f"{scratch}/4/state", ORDERS)) == [(1, "PAID"), (2, "CREATED"),
+                                                                                   (3, "CREATED")]
+    assert latest_state.compact(spark, f"{scratch}/4/state", ORDERS) is None
 
 
 def test_landing_lines_survive_batching_and_restart(spark, scratch):
