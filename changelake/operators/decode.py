@@ -51,7 +51,7 @@ def image_column(spec: TableSpec) -> str:
 def lake_candidates(objects: DataFrame, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Non-blank trimmed lines of the objects of `tables` (the prefix filter reaches the Parquet scan)."""
     wanted = reduce(lambda a, b: a | b, [F.col("object_name").startswith(f"raw/{t}/") for t in tables])
-    lines = object_lines(spread(objects.where(wanted), "object_name"))
+    lines = object_lines(spread(objects, "object_name").where(wanted))
     lines = lines.withColumn("text", strip_ws("raw_line")).where(F.length("text") > 0)
     return lines.select(
         "table_name",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+_SPREAD: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition `df` on `keys` when its scan yields fewer partitions than the cluster has cores.
 
@@ -21,8 +25,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
+    known = _SPREAD.get(df)
+    if known is not None:
+        return known
+    target = df.sparkSession.sparkContext.defaultParallelism
+    result = df if df.rdd.getNumPartitions() >= target else df.repartition(target, *keys)
+    _SPREAD[df] = result  # one planning pass per source, however many tables read it
+    return result
