@@ -2,8 +2,10 @@
 
 ``ShopData`` derives, as lazy plans over the lake objects and broker messages:
 
-* the five raw change logs sharing one arrival sequence (``raw``), which needs a
-  range sort of all records;
+* the five raw change logs (``raw``), each range-sorted on its own arrival
+  order; the table's load-order rank in the high bits keeps ``__seq`` unique
+  and rising across the five logs (``records`` sequences all tables in one
+  sort, as a load does);
 * per-table change frames (``changes``) that carry the arrival position as a
   sortable struct instead. Ranking changes of one key needs only the order
   inside its table, so staged and live tables read just their own table's
