@@ -10,6 +10,10 @@ batch it first arrives in until the batch its order first arrives in. The
 report per batch counts lines newly orphaned, orphans cleared and orphans
 still open, with one aggregation per side and a join on order_id; no batch
 loop runs on the driver.
+
+``start_orphan_watch`` produces the same report live, one row per micro-batch
+of a broker stream, keeping the seen order ids and the open lines as
+versioned state folders.
 """
 
 from __future__ import annotations
@@ -73,3 +77,66 @@ def orphan_report(messages: DataFrame, batch_seconds: int = BATCH_SECONDS) -> Da
         "cleared",
         (F.sum("new_orphans").over(running) - F.sum("cleared").over(running)).alias("open_after"),
     )
+
+
+def watch_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Update the orphan state with one micro-batch of broker messages and append its report row.
+
+    State lives in versioned folders: ``orders/v=<id>`` (order ids seen so far)
+    and ``open/v=<id>`` (lines still waiting for their order); each batch reads
+    the previous versions and writes new ones, never touching what it reads. A
+    replayed batch whose report exists is skipped.
+    """
+    spark = batch.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def path(rel):
+        p = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{rel}")
+        return p, p.getFileSystem(conf)
+
+    report_path, fs = path(f"report/v={batch_id:012d}")
+    if fs.exists(report_path):
+        return
+    records = parse_candidates(broker_candidates(batch, tables=("orders", "order_items"))).where("is_record")
+    orders_now = records.where(F.col("table_name") == "orders").select(F.col("row_key").alias("order_id"))
+    lines_now = records.where(F.col("table_name") == "order_items").select(
+        F.col("row_key").alias("order_item_id"), F.col("image_order_items.order_id").alias("order_id")
+    ).where(F.col("order_id").isNotNull())
+
+    def previous(kind, schema):
+        versions = [st.getPath().getName() for st in fs.listStatus(path(kind)[0])] if fs.exists(path(kind)[0]) else []
+        done = sorted(v for v in versions if v.startswith("v=") and int(v[2:]) < batch_id)
+        if not done:
+            return spark.createDataFrame([], schema)
+        return spark.read.parquet(f"{out_dir}/{kind}/{done[-1]}")
+
+    seen = previous("orders", "order_id bigint").unionByName(orders_now).distinct()
+    open_before = previous("open", "order_item_id bigint, order_id bigint")
+    new_lines = lines_now.distinct().join(open_before.select("order_item_id"), "order_item_id", "left_anti")
+    new_orphans = new_lines.join(seen, "order_id", "left_anti")
+    cleared = open_before.join(seen, "order_id", "left_semi")
+    still_open = open_before.join(seen, "order_id", "left_anti").unionByName(new_orphans)
+    seen.write.parquet(f"{out_dir}/orders/v={batch_id:012d}")
+    still_open.write.parquet(f"{out_dir}/open/v={batch_id:012d}")
+    opened = spark.read.parquet(f"{out_dir}/open/v={batch_id:012d}")
+    report = new_orphans.agg(F.count(F.lit(1)).alias("new_orphans")).crossJoin(
+        cleared.agg(F.count(F.lit(1)).alias("cleared"))
+    ).crossJoin(opened.agg(F.count(F.lit(1)).alias("open_after")))
+    report.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "new_orphans", "cleared", "open_after") \
+        .write.parquet(f"{out_dir}/report/v={batch_id:012d}")
+
+
+def start_orphan_watch(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Start reporting, per micro-batch of a broker stream, order lines waiting for their order."""
+    return (
+        messages.writeStream.foreachBatch(lambda df, bid: watch_batch(df, bid, out_dir))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "5 minutes"}))
+        .start()
+    )
+
+
+def watch_report(spark, out_dir: str) -> DataFrame:
+    """batch_id, new_orphans, cleared, open_after for every finished micro-batch."""
+    return spark.read.parquet(f"{out_dir}/report").drop("v")

@@ -183,3 +183,26 @@ def test_landing_replay_after_a_crash_keeps_each_line_once(spark, scratch):
     landing.land_batch(msgs, 7, lake)
     lines = [(r.table_name, r.line) for r in landing.landed_lines(spark, lake).collect()]
     assert len(lines) == len(set(lines)) == msgs.where("topic LIKE 'shop.%' AND value IS NOT NULL").count()
+
+
+def test_orphan_watch_reports_lines_waiting_for_their_order(spark, scratch):
+    from changelake.streaming import orphans
+
+    t_items, t_orders = "shop.public.order_items", "shop.public.orders"
+    item = lambda i, o: envelope({"order_item_id": i, "order_id": o, "product_id": 1, "quantity": 1,
+                                   "unit_price": 1.0, "created_at": 1}, ts_ms=1)
+    batches = [
+        [(t_items, 0, 1, item(1, 10)), (t_items, 0, 2, item(2, 10)), (t_orders, 0, 3, envelope(order(11), ts_ms=1)),
+         (t_items, 0, 4, item(3, 11))],
+        [(t_orders, 0, 5, envelope(order(10), ts_ms=1)), (t_items, 0, 6, item(4, 12))],
+        [(t_items, 0, 7, item(4, 12))],
+    ]
+    folder = f"{scratch}/broker"
+    for n, items in enumerate(batches):
+        messages(spark, items).coalesce(1).write.parquet(f"{folder}/part={n:03d}")
+    q = orphans.start_orphan_watch(stream_table(spark, folder, max_files_per_trigger=1), f"{scratch}/watch",
+                                   f"{scratch}/ckpt", trigger={"availableNow": True})
+    q.awaitTermination()
+    report = [(r.batch_id, r.new_orphans, r.cleared, r.open_after)
+              for r in orphans.watch_report(spark, f"{scratch}/watch").orderBy("batch_id").collect()]
+    assert report == [(0, 2, 0, 2), (1, 1, 2, 1), (2, 0, 0, 1)]
