@@ -94,3 +94,26 @@ def test_gate_logs_both_rows_then_raises(spark, scratch):
     ok_log = spark.createDataFrame([(dt.datetime(2026, 4, 11), "orders", 1, 1.0, 600.0, 1.0)], LOG)
     rows = run_quality_gate(ok_log, results, f"{scratch}/checks2", dt.datetime(2026, 4, 16, 0, 10))
     assert rows.where(F.col("status") == "PASS").count() == 2
+
+
+def test_source_constraints_catch_planted_faults(spark):
+    from changelake.operators.constraints import source_constraints
+    from changelake.specs import SHOP_TABLES
+
+    ts = dt.datetime(2026, 4, 20)
+    rows = {
+        "users": [(1, "a@x", "A", ts, ts), (2, "a@x", None, ts, ts), (3, None, "C", ts, ts)],
+        "products": [(1, "s1", "n", "c", 1.0, ts, ts), (2, "s1", "n", "c", 1.0, ts, ts)],
+        "inventory": [(1, 5, ts), (9, 5, ts)],
+        "orders": [(1, 1, "PAID", 1.0, ts, ts), (2, 7, "PAID", 1.0, ts, ts), (3, None, "PAID", 1.0, ts, ts)],
+        "order_items": [(1, 1, 1, 1, 1.0, ts), (2, 5, 8, 1, 1.0, ts)],
+    }
+    state = {s.name: spark.createDataFrame(rows[s.name], s.schema) for s in SHOP_TABLES}
+    got = {r.constraint_name: (r.violations, r.status) for r in source_constraints(state).collect()}
+    assert len(got) == 33
+    assert got["users_email_not_null"] == (1, "FAIL") and got["users_full_name_not_null"] == (1, "FAIL")
+    assert got["users_email_unique"] == (1, "FAIL") and got["products_sku_unique"] == (1, "FAIL")
+    assert got["inventory_product_id_fk"] == (1, "FAIL") and got["orders_user_id_fk"] == (1, "FAIL")
+    assert got["orders_user_id_not_null"] == (1, "FAIL")
+    assert got["order_items_order_id_fk"] == (1, "FAIL") and got["order_items_product_id_fk"] == (1, "FAIL")
+    assert got["products_price_not_null"] == (0, "PASS")
