@@ -117,3 +117,17 @@ def test_source_constraints_catch_planted_faults(spark):
     assert got["orders_user_id_not_null"] == (1, "FAIL")
     assert got["order_items_order_id_fk"] == (1, "FAIL") and got["order_items_product_id_fk"] == (1, "FAIL")
     assert got["products_price_not_null"] == (0, "PASS")
+
+
+def test_exact_p95_when_the_sketch_is_approximate(spark):
+    # More values than the sketch's accuracy, so only the band makes the answer exact.
+    n = 300_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 2 == 0, F.lit("a")).otherwise(F.lit("b")).alias("g"),
+        ((F.col("id") * 7919) % 50021).cast("double").alias("v"),
+    )
+    got = {r.g: (r.n, r.p95) for r in latency.exact_p95(df, "g", "v").collect()}
+    for g, parity in (("a", 0), ("b", 1)):
+        vals = sorted(float((i * 7919) % 50021) for i in range(parity, n, 2))
+        m = len(vals)
+        assert got[g] == (m, vals[min(m - 1, int(m * 0.95))])
