@@ -98,3 +98,27 @@ def test_lake_scan_date_is_null_for_a_name_without_one(spark):
     dates = {r.object_name: r.dt for r in lake_scan(lake).collect()}
     assert dates["raw/users/odd-name.jsonl"] is None and dates["raw/users/dt=2026-04-31/x.jsonl"] is None
     assert str(dates["raw/users/dt=2026-04-12/y.jsonl"]) == "2026-04-12"
+
+
+def test_dense_sequence_over_many_partitions(spark):
+    # Positions in scrambled order: lake lines of many objects, then broker offsets, five tables.
+    n = 60_000
+    ids = spark.range(n).select(((F.col("id") * 104729) % n).alias("k"))
+    tables = F.array(*[F.lit(t) for t in ("users", "products", "inventory", "orders", "order_items")])
+    lake = (F.col("k") % 3) != 0
+    records = ids.select(
+        F.element_at(tables, (F.col("k") % 5 + 1).cast("int")).alias("table_name"),
+        F.when(lake, F.lit("lake")).otherwise(F.lit("broker")).alias("origin"),
+        F.when(lake, F.format_string("raw/x/dt=2026-04-12/%06d.jsonl", (F.col("k") / 7).cast("int"))).alias("object_name"),
+        F.when(lake, (F.col("k") % 7 + 1)).cast("bigint").alias("line_no"),
+        F.when(~lake, (F.col("k") % 4)).cast("int").alias("partition"),
+        F.when(~lake, F.col("k")).cast("bigint").alias("offset"),
+    ).repartition(13)
+    got = with_dense_seq(records, "seq").collect()
+    order = ["users", "products", "inventory", "orders", "order_items"]
+
+    def key(r):
+        return (order.index(r.table_name), r.origin != "lake", r.object_name or "", r.line_no or 0,
+                r.partition if r.partition is not None else -1, r.offset if r.offset is not None else -1)
+
+    assert [r.seq for r in sorted(got, key=key)] == list(range(1, n + 1))
