@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.exact_duplicates import duplicate_report
+from changelake.llm.languages import label_languages, learn_languages
 from changelake.llm.mixing import mix_sources
 from changelake.llm.near_duplicates import near_duplicates
 from changelake.llm.nearest import nearest_neighbours
+from changelake.llm.passages import repeated_passages
+from changelake.llm.pieces import Pieces, encode_documents
 from changelake.llm.sharding import balanced_shards
+from changelake.llm.token_counts import count_tokens, rank_scores
 from changelake.sources.tables import read_table
 
 
@@ -42,3 +49,33 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, against all others."""
     return nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = learn_languages(docs.where(~held_out))
+    return label_languages(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans"
+    )
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The merge-type SentencePiece model in `folder` (by default the one TOKENIZER_DIR names)."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
+
+
+def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that also stands in an earlier document."""
+    return repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as pieces, a tenth of the merges skipped, and whether they decode to the text."""
+    return encode_documents(read_table(spark, base_dir, "documents"), piece_model())
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tokens every document has in its most probable segmentation."""
+    return count_tokens(read_table(spark, base_dir, "documents"), rank_scores(Pieces(piece_model())))

@@ -6,7 +6,7 @@ All of these are single bytes in UTF-8, so words can be cut on bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,36 +88,48 @@ def _text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)), offsets
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Hash every word of every row of `texts`, in slices of whole rows of about SLICE_BYTES.
+def words_of(
+    texts: pa.Array, lower: bool = False, cut: Callable | None = None, slice_bytes: int = SLICE_BYTES
+) -> Iterator[Words]:
+    """Hash every word of every row of `texts`, in slices of whole rows of about `slice_bytes`.
 
     `lower` treats A-Z as a-z. Null texts have no words. Equal words have equal
-    hashes in every slice and process.
+    hashes in every slice and process. `cut` finds starts and ends of other units than words.
     """
     data, offsets = _text_buffers(texts)
     row, rows = 0, len(offsets) - 1
     while row < rows:
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + slice_bytes, side="right")) - 1)
         part = data[offsets[row] : offsets[end]]
-        yield _hash_slice(part, offsets[row : end + 1] - offsets[row], row, lower)
+        yield _hash_slice(part, offsets[row : end + 1] - offsets[row], row, lower, cut or word_spans)
         row = end
 
 
-def _hash_slice(part: np.ndarray, offsets: np.ndarray, first_row: int, lower: bool) -> Words:
+def word_spans(part: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of rows start and end; a word also ends with its row."""
     space = _IS_SPACE[part]
     inside = ~space
-    # A word starts after a separator or at the start of a row, and ends likewise.
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= space[:-1]
     finishes[:-1] &= space[1:]
-    inner = offsets[:-1][(offsets[:-1] < len(part)) & (np.diff(offsets) > 0)]
-    begins[inner] = inside[inner]
-    last = offsets[1:][np.diff(offsets) > 0] - 1
+    filled = np.diff(offsets) > 0
+    first, last = offsets[:-1][filled], offsets[1:][filled] - 1
+    begins[first] = inside[first]
     finishes[last] = inside[last]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+    return np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+
+
+def _hash_slice(part: np.ndarray, offsets: np.ndarray, first_row: int, lower: bool, cut: Callable) -> Words:
+    starts, ends = cut(part, offsets)
     up = _Powers.upto(len(part))
     sums = np.zeros(len(part) + 1, dtype=np.uint64)
     np.cumsum(_CODES[lower][part] * up[: len(part)], out=sums[1:])
     words = Words(first_row, np.searchsorted(starts, offsets), starts[:0], starts, ends, part, sums)
     words.hashes = words.span(starts, ends)
     return words
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers starts[i] to starts[i] + lengths[i] - 1 for every i, in one array."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
