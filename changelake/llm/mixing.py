@@ -79,7 +79,9 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, knapsack_wo
     taken = np.array([int(n) * (budget - held) // size for n in counts], dtype=np.int64)
     rest = budget - int(taken @ lengths)
     for i in range(len(lengths) - 1, -1, -1):  # what rounding down left over, longest first
-        more = min(int(counts[i] - taken[i]), max(0, rest - held) // int(lengths[i]))
+        if rest - held < lengths[-1]:
+            break  # near enough; spare short documents help the knapsack
+        more = min(int(counts[i] - taken[i]), (rest - held) // int(lengths[i]))
         taken[i] += more
         rest -= more * int(lengths[i])
     return taken + _knapsack(lengths, counts - taken, rest)

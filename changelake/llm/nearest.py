@@ -79,7 +79,9 @@ def _within(query: np.ndarray, index: list, codes: np.ndarray, radius: int) -> n
 
 
 def _vectors(table: pa.Table) -> np.ndarray:
-    flat = table["vector"].combine_chunks().flatten() if table.num_rows else pa.array([], pa.float64())
+    if not table.num_rows:
+        return np.zeros((0, 0))
+    flat = table["vector"].combine_chunks().flatten()
     return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(table.num_rows, -1)
 
 

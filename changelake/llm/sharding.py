@@ -5,8 +5,8 @@ starts in a shard of its own choosing; in every round it asks to move to the
 shard where most of its neighbours are, and each shard lets in only as many as
 its quota leaves room for. Small groups are let in as a whole, groups that are
 large against a shard piece by piece. At the end, what a shard holds above its
-quota moves to shards below theirs, unlinked documents first, which evens out the
-counts without cutting links.
+quota moves to shards below theirs, unlinked documents first and small groups as a
+whole, which evens out the counts and cuts few links.
 """
 
 from __future__ import annotations
@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 from changelake.llm.tables import place_in_group, stored, unit_hash
 
 
+# Linked documents up to this many move together.
+WHOLE = 1000
+
+
+def _draw(seed: int, quota: int) -> Column:
+    """A random number for each row, the same for all rows of a group that is small enough to move as a whole."""
+    whole = F.col("members") <= max(1, min(WHOLE, quota // 20))
+    return F.when(whole, unit_hash(F.lit(seed), "link")).otherwise(unit_hash(F.lit(seed), "link", "id", "salt"))
+
+
 def _pick(values: list, index: Column) -> Column:
     """values[index], for lists with one entry per shard."""
     return F.get(F.array(*[F.lit(v) for v in values]), index.cast("int"))
@@ -38,12 +48,11 @@ def propagate(linked: DataFrame, shards: int, quota: int, rounds: int) -> DataFr
             F.max_by("shard", F.struct("rows", F.xxhash64("link", "shard").alias("tie"))).alias("home")
         )
         wishes = stored(linked.join(homes, "link"), "shard-wishes")
-        held = _per_shard(wishes, "shard", shards)
+        # Those who ask to leave make room; if they are refused, the next round has less.
+        staying = _per_shard(wishes.where("home = shard"), "shard", shards)
         asking = _per_shard(wishes.where("home != shard"), "home", shards)
-        room = [max(0, quota - h) / a if a else 0.0 for h, a in zip(held, asking)]
-        together = F.col("members") <= max(1, quota // 20)
-        draw = F.when(together, unit_hash(F.lit(n), "link")).otherwise(unit_hash(F.lit(n), "link", "id", "salt"))
-        moves = (F.col("home") != F.col("shard")) & (draw < _pick(room, F.col("home")))
+        room = [max(0, quota - h) / a if a else 0.0 for h, a in zip(staying, asking)]
+        moves = (F.col("home") != F.col("shard")) & (_draw(n, quota) < _pick(room, F.col("home")))
         linked = wishes.withColumn("shard", F.when(moves, F.col("home")).otherwise(F.col("shard"))).drop("home")
     return linked
 
@@ -80,11 +89,11 @@ def balanced_shards(
     dealt = stored(
         known.where("members = 1").withColumn("linked", F.lit(False))
         .unionByName(linked.withColumn("linked", F.lit(True)))
-        .withColumn("order", unit_hash("id", "salt")),
+        .withColumn("order", _draw(-1, total // shards)),
         "dealt-rows",
     )
     firm, held = _per_shard(dealt.where("linked"), "shard", shards), _per_shard(dealt, "shard", shards)
-    placed = place_in_group(dealt, ["shard", "linked"], "order", ["id", "salt"])
+    placed = place_in_group(dealt, ["shard", "linked"], "order", ["link", "id", "salt"])
     place = F.col("place") + F.when(F.col("linked"), 0).otherwise(_pick(firm, F.col("shard")))
     # Rows above a shard's quota queue up, shard by shard, for the free places of the others.
     over = [0, *accumulate(max(0, h - q) for h, q in zip(held, quotas))]
