@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from changelake.functions.text import strip_ws
 from changelake.sources.broker import shop_messages
 from changelake.sources.lake import object_lines
-from changelake.sources.tables import spread
 from changelake.specs import SHOP_TABLES, TABLE_NAMES, TableSpec, spec_for
 
 LAKE, BROKER = "lake", "broker"
@@ -51,7 +50,7 @@ def image_column(spec: TableSpec) -> str:
 def lake_candidates(objects: DataFrame, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Non-blank trimmed lines of the objects of `tables` (the prefix filter reaches the Parquet scan)."""
     wanted = reduce(lambda a, b: a | b, [F.col("object_name").startswith(f"raw/{t}/") for t in tables])
-    lines = object_lines(spread(objects, "object_name").where(wanted))
+    lines = object_lines(objects.where(wanted))
     lines = lines.withColumn("text", strip_ws("raw_line")).where(F.length("text") > 0)
     return lines.select(
         "table_name",
@@ -70,8 +69,7 @@ def broker_candidates(messages: DataFrame, dedupe: bool = True, tables: tuple[st
 
     `keep_arrival` adds the broker's arrival `timestamp` (it then passes through parsing).
     """
-    source = messages if dedupe else spread(messages, "partition", "offset")
-    kept = shop_messages(source, dedupe=dedupe, tables=tables).withColumn("text", strip_ws("value"))
+    kept = shop_messages(messages, dedupe=dedupe, tables=tables).withColumn("text", strip_ws("value"))
     kept = kept.where(F.length("text") > 0)
     return kept.select(
         "table_name",
@@ -119,7 +117,7 @@ def parse_candidates(candidates: DataFrame, specs: tuple[TableSpec, ...] = SHOP_
     envs = {
         spec.name: F.when(
             F.col("table_name") == spec.name,
-            F.from_json("text", envelope_schema(spec), {"columnNameOfCorruptRecord": _CORRUPT}),
+            F.from_json("text", envelope_schema(spec), {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}),
         )
         for spec in specs
     }
@@ -137,7 +135,12 @@ def parse_candidates(candidates: DataFrame, specs: tuple[TableSpec, ...] = SHOP_
         for spec in specs
     }
     corrupt = F.coalesce(*_per_table(lambda s: env(s, _CORRUPT)))
-    is_object = F.when(corrupt.isNull(), F.lit(True)).otherwise(F.json_object_keys("text").isNotNull())
+    # As the only element of an array, text after the object or a second object shows. What the
+    # typed parser rejects may still be an object with a field of another type, but strict JSON.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), "text", F.lit("]"))) == 1, F.lit(False))
+    is_object = alone & F.when(corrupt.isNull(), F.lit(True)).otherwise(
+        F.json_object_keys("text").isNotNull() & F.try_parse_json("text").isNotNull()
+    )
     has_image = reduce(lambda a, b: a | b, _per_table(lambda s: F.coalesce(env(s, "after"), env(s, "before")).isNotNull()))
     op = F.coalesce(*_per_table(lambda s: env(s, "op")))
     return parsed.select(

@@ -11,10 +11,13 @@ the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changelake.commits import hadoop_path
 from changelake.functions.time import ts_to_micros
 from changelake.plans.concurrent import run_all
 from changelake.plans.marts import build_marts, user_summary
@@ -29,7 +32,7 @@ MART_SCHEMAS = {
     "lifetime_value double, first_order_at timestamp_ntz, last_order_at timestamp_ntz, is_repeat_customer boolean",
 }
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": "",
-                "lineSep": "\n"}
+                "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_text(df: DataFrame) -> DataFrame:
@@ -40,10 +43,9 @@ def csv_text(df: DataFrame) -> DataFrame:
         if isinstance(f.dataType, T.BooleanType):
             c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
         elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-            whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-            c = F.when(F.pmod(ts_to_micros(c), F.lit(1_000_000)) == 0, whole).otherwise(
-                F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-            )
+            # The cast keeps the wall clock in every session time zone, but drops closing zeros.
+            text = c.cast("string")
+            c = F.when(F.pmod(ts_to_micros(c), F.lit(1_000_000)) == 0, text).otherwise(F.rpad(text, 26, "0"))
         elif isinstance(f.dataType, T.DoubleType):
             # Money with two decimals: plain decimal text, never scientific notation.
             c = c.cast("decimal(38,2)").cast("string")
@@ -53,24 +55,27 @@ def csv_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def _replace(spark: SparkSession, source, target) -> None:
+    """Rename the file `source` to `target`, taking the place of an earlier export in one step."""
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    options[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), conf)
+    files.rename(source, target, options)
 
 
 def write_single_csv(df: DataFrame, target: str, scratch: str) -> None:
     """Write `df` as exactly one CSV file at `target` (via a part file in the new folder `scratch`)."""
     spark = df.sparkSession
     csv_text(df).coalesce(1).write.options(**_CSV_OPTIONS).csv(scratch)
-    fs, folder = _hadoop_fs(spark, scratch)
+    fs, folder = hadoop_path(spark, scratch)
     parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {scratch}, found {len(parts)}")
-    _, dest = _hadoop_fs(spark, target)
+    _, dest = hadoop_path(spark, target)
     fs.mkdirs(dest.getParent())
-    if not fs.rename(parts[0], dest):
-        raise RuntimeError(f"could not move the export to {target}")
+    _replace(spark, parts[0], fs.makeQualified(dest))
     fs.delete(folder, True)  # the scratch folder made above, in this run
 
 
@@ -94,7 +99,7 @@ def export_marts(marts: dict[str, DataFrame], folder: str) -> DataFrame:
         def run() -> tuple[str, str, str]:
             columns = spark.createDataFrame([], MART_SCHEMAS[name]).columns
             target = f"{folder}/{name}.csv"
-            write_single_csv(marts[name].select(*columns), target, f"{folder}/_scratch-{name}")
+            write_single_csv(marts[name].select(*columns), target, f"{folder}/_scratch-{name}-{uuid.uuid4().hex[:8]}")
             return f"{name}.csv", target, ",".join(columns)
 
         return run

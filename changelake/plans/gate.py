@@ -100,7 +100,8 @@ def quality_gate(spark: SparkSession, base_dir: str, gate_ts: dt.datetime = GATE
 
 
 def batch_run(data: StateSource, wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, folder: str,
-              latency_log: DataFrame | None = None, raise_on_failure: bool = False) -> DataFrame:
+              latency_log: DataFrame | None = None, raise_on_failure: bool = False,
+              check_log: str | None = None) -> DataFrame:
     """One scheduled run: ingest, build and test, export (only after a clean build), gate.
 
     `data` supplies the staged tables the models are built from (usually the
@@ -108,7 +109,8 @@ def batch_run(data: StateSource, wh: Warehouse, objects: DataFrame, run_ts: dt.d
     order. A failing stage is logged and does not stop the gate, which always
     runs; its failure is reported as the gate stage's status. With
     `raise_on_failure`, a run with any failed stage raises `BatchRunFailed`
-    after all stages ran.
+    after all stages ran. `check_log` names one log for all runs; by default each
+    run has its own.
     """
     spark = data.spark
     stages = []
@@ -136,7 +138,7 @@ def batch_run(data: StateSource, wh: Warehouse, objects: DataFrame, run_ts: dt.d
         stages.append(("export", "skipped"))
     latencies = wh.latency_log() if latency_log is None else latency_log.unionByName(wh.latency_log())
     try:
-        run_quality_gate(latencies, build.test_results if build else None, f"{folder}/check_log", run_ts)
+        run_quality_gate(latencies, build.test_results if build else None, check_log or f"{folder}/check_log", run_ts)
         stages.append(("quality_gate", "success"))
     except QualityGateFailed:
         stages.append(("quality_gate", "failed"))

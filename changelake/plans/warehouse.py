@@ -7,11 +7,12 @@ Layout under the warehouse root::
     latency_log/load_id=<id>/     one latency row per table and load run
     loads/load_id=<id>/           one row per load: run time, highest __seq
     ledger/load_id=<id>/          lake files taken in by a load
+    commits/<id>                  an empty file per finished load
 
-The ledger is written last and is the commit point of a load: readers only see
-rows whose ``load_id`` has a ledger folder. The committed ids come from listing
-the ledger's folders (one per load), so reads prune uncommitted folders while
-planning and never scan the ledger for them. A load that dies half-way leaves rows under an uncommitted id that no
+The file in ``commits`` is created last, in one step, and is the commit point of a
+load: readers, the ledger's included, only see rows whose ``load_id`` has one. The
+ids come from listing that folder, so reads prune uncommitted folders while
+planning. A load that dies half-way leaves rows under an uncommitted id that no
 reader sees, and its files stay pending, so the next load takes them in again
 exactly once. Nothing is ever deleted or overwritten; every load writes new
 folders.
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changelake.commits import hadoop_path, publish, published
 from changelake.functions.time import ts_literal
 from changelake.specs import raw_log_schema, spec_for
 
@@ -86,9 +88,8 @@ class Warehouse:
         return self.spark.read.schema(full).parquet(self.path(rel))
 
     def _exists(self, rel: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(rel))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        fs, path = hadoop_path(self.spark, self.path(rel))
+        return fs.exists(path)
 
     def _append(self, df: DataFrame, rel: str, load_id: str) -> None:
         df.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(self.path(rel))
@@ -97,17 +98,11 @@ class Warehouse:
 
     def ledger(self) -> DataFrame:
         """Committed ledger entries: object_name, loaded_at, load_id."""
-        return self._read("ledger", T.StructType(LEDGER_SCHEMA.fields[:2]))
+        return self.committed(self._read("ledger", T.StructType(LEDGER_SCHEMA.fields[:2])))
 
     def committed_ids(self) -> list[str]:
-        """Ids of committed loads: the ledger's partition folders (one per load, so few)."""
-        if not self._exists("ledger"):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path("ledger"))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-        return sorted(n.split("=", 1)[1] for n in names if n.startswith("load_id="))
+        """Ids of finished loads."""
+        return published(self.spark, self.path("commits"))
 
     def committed(self, df: DataFrame) -> DataFrame:
         """Rows of `df` written by committed loads (a partition filter, pruned while planning)."""
@@ -116,9 +111,11 @@ class Warehouse:
     def seed_ledger(self, entries: DataFrame, load_id: str = "0-seed") -> None:
         """Record files loaded before this warehouse existed (object_name, loaded_at)."""
         self._append(entries.select("object_name", F.col("loaded_at").cast("timestamp_ntz")), "ledger", load_id)
+        publish(self.spark, self.path("commits"), load_id)
 
     def commit(self, object_names: DataFrame, loaded_at: dt.datetime, load_id: str) -> None:
         self._append(object_names.select("object_name", ts_literal(loaded_at).alias("loaded_at")), "ledger", load_id)
+        publish(self.spark, self.path("commits"), load_id)
 
     # -- tables ---------------------------------------------------------------------------------
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,24 +10,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table `name` stored as `<base_dir>/<name>.parquet` (a file or a folder)."""
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
-
-
-_SPREAD: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition `df` on `keys` when its scan yields fewer partitions than the cluster has cores.
-
-    Large inputs arrive split into many partitions and pass unchanged. A small or
-    unsplittable file (one Parquet row group) would otherwise put all of its
-    rows in one task; hashing on a key keeps the placement deterministic.
-    """
-    if df.isStreaming:
-        return df
-    known = _SPREAD.get(df)
-    if known is not None:
-        return known
-    target = df.sparkSession.sparkContext.defaultParallelism
-    result = df if df.rdd.getNumPartitions() >= target else df.repartition(target, *keys)
-    _SPREAD[df] = result  # one planning pass per source, however many tables read it
-    return result

@@ -1,7 +1,8 @@
 """Landing broker messages in the lake as JSON-lines files, as a restartable stream.
 
 Messages whose topic matches ``^shop\\.`` and that carry a value are written as
-their UTF-8 text, one line each, under ``<lake>/table_name=<t>/dt=<flush date>/``.
+their UTF-8 text, one line each, under ``<lake>/raw/<table>/dt=<flush date>/``,
+where the scheduled load looks for them.
 Redelivered copies (same topic, partition, offset) are dropped by the stream's
 deduplication state. Each micro-batch is one flush: its lines are sorted by
 partition and offset, written to a new scratch folder, and moved into place
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from changelake.sources.broker import MESSAGE_ID, SHOP_TOPIC_PATTERN
 
 FLUSH_INTERVAL = "10 seconds"
+# Lines are hashed to this many files per flush, so a replayed batch gives every file the same lines again.
+FILES = 32
 
 
 def _fs(spark: SparkSession, path: str):
@@ -56,7 +59,7 @@ def land_batch(batch: DataFrame, batch_id: int, lake_dir: str) -> None:
     scratch = f"{lake_dir}/_scratch/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     (
         routed.withColumn("dt", F.lit(flush_day))
-        .repartitionByRange(*order)
+        .repartition(FILES, "table_name", "partition")
         .sortWithinPartitions(*order)
         .select("value", "table_name", "dt")
         .write.partitionBy("table_name", "dt")
@@ -80,7 +83,7 @@ def _move_parts(spark: SparkSession, scratch: str, lake_dir: str, prefix: str) -
             continue
         dt_dir = path.getParent()
         table_dir = dt_dir.getParent()
-        dest_dir = _fs(spark, f"{lake_dir}/{table_dir.getName()}/{dt_dir.getName()}")[1]
+        dest_dir = _fs(spark, f"{lake_dir}/raw/{table_dir.getName().split('=', 1)[1]}/{dt_dir.getName()}")[1]
         fs.mkdirs(dest_dir)
         part_no = name.split("-")[1]
         dest = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dest_dir, f"{prefix}-{part_no}.jsonl")
@@ -107,9 +110,6 @@ def stop_landing(query) -> None:
 
 def landed_lines(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every landed line: table_name, dt, line."""
-    return (
-        spark.read.option("lineSep", "\n")
-        .option("basePath", lake_dir)
-        .text(f"{lake_dir}/table_name=*/dt=*/*.jsonl")
-        .select("table_name", "dt", F.col("value").alias("line"))
-    )
+    place = lambda part: F.regexp_extract("_metadata.file_path", r"/raw/([^/]+)/dt=([^/]+)/[^/]*$", part)
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(f"{lake_dir}/raw")
+    return files.select(place(1).alias("table_name"), place(2).cast("date").alias("dt"), F.col("value").alias("line"))

@@ -18,9 +18,12 @@ versioned state folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changelake.commits import publish, published
 from changelake.functions.time import micros_to_ts
 
 from changelake.operators.decode import broker_candidates, parse_candidates
@@ -82,49 +85,42 @@ def orphan_report(messages: DataFrame, batch_seconds: int = BATCH_SECONDS) -> Da
 def watch_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Update the orphan state with one micro-batch of broker messages and append its report row.
 
-    State lives in versioned folders: ``orders/v=<id>`` (order ids seen so far)
-    and ``open/v=<id>`` (lines still waiting for their order); each batch reads
-    the previous versions and writes new ones, never touching what it reads. A
-    replayed batch whose report exists is skipped.
+    Each attempt at a batch writes folders of its own (the order ids and open lines
+    it adds, its report row) and is published last. A batch that died before that
+    starts afresh; one that was published is skipped.
     """
     spark = batch.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def path(rel):
-        p = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{rel}")
-        return p, p.getFileSystem(conf)
-
-    report_path, fs = path(f"report/v={batch_id:012d}")
-    if fs.exists(report_path):
+    done = {int(name.split("-")[0]): name for name in published(spark, f"{out_dir}/done")}
+    if batch_id in done:
         return
+    attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    earlier = [done[i] for i in sorted(done) if i < batch_id]
     records = parse_candidates(broker_candidates(batch, tables=("orders", "order_items"))).where("is_record")
-    orders_now = records.where(F.col("table_name") == "orders").select(F.col("row_key").alias("order_id"))
+    orders_now = records.where(F.col("table_name") == "orders").select(F.col("row_key").alias("order_id")).distinct()
     lines_now = records.where(F.col("table_name") == "order_items").select(
         F.col("row_key").alias("order_item_id"), F.col("image_order_items.order_id").alias("order_id")
     ).where(F.col("order_id").isNotNull())
 
-    def previous(kind, schema):
-        versions = [st.getPath().getName() for st in fs.listStatus(path(kind)[0])] if fs.exists(path(kind)[0]) else []
-        done = sorted(v for v in versions if v.startswith("v=") and int(v[2:]) < batch_id)
-        if not done:
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(f"{out_dir}/{kind}/{done[-1]}")
+    def state(kind: str, schema: str, attempts: list[str]) -> DataFrame:
+        folders = [f"{out_dir}/{kind}/{name}" for name in attempts]
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-    seen = previous("orders", "order_id bigint").unionByName(orders_now).distinct()
-    open_before = previous("open", "order_item_id bigint, order_id bigint")
+    known = state("orders", "order_id bigint", earlier)
+    orders_now.join(known, "order_id", "left_anti").write.parquet(f"{out_dir}/orders/{attempt}")
+    seen = state("orders", "order_id bigint", [*earlier, attempt])
+    open_before = state("open", "order_item_id bigint, order_id bigint", earlier[-1:])
     new_lines = lines_now.distinct().join(open_before.select("order_item_id"), "order_item_id", "left_anti")
     new_orphans = new_lines.join(seen, "order_id", "left_anti")
     cleared = open_before.join(seen, "order_id", "left_semi")
     still_open = open_before.join(seen, "order_id", "left_anti").unionByName(new_orphans)
-    seen.write.parquet(f"{out_dir}/orders/v={batch_id:012d}")
-    still_open.write.parquet(f"{out_dir}/open/v={batch_id:012d}")
-    opened = spark.read.parquet(f"{out_dir}/open/v={batch_id:012d}")
+    still_open.write.parquet(f"{out_dir}/open/{attempt}")
+    opened = state("open", "order_item_id bigint, order_id bigint", [attempt])
     report = new_orphans.agg(F.count(F.lit(1)).alias("new_orphans")).crossJoin(
         cleared.agg(F.count(F.lit(1)).alias("cleared"))
     ).crossJoin(opened.agg(F.count(F.lit(1)).alias("open_after")))
     report.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "new_orphans", "cleared", "open_after") \
-        .write.parquet(f"{out_dir}/report/v={batch_id:012d}")
+        .write.parquet(f"{out_dir}/report/{attempt}")
+    publish(spark, f"{out_dir}/done", attempt)
 
 
 def start_orphan_watch(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
@@ -139,4 +135,4 @@ def start_orphan_watch(messages: DataFrame, out_dir: str, checkpoint: str, trigg
 
 def watch_report(spark, out_dir: str) -> DataFrame:
     """batch_id, new_orphans, cleared, open_after for every finished micro-batch."""
-    return spark.read.parquet(f"{out_dir}/report").drop("v")
+    return spark.read.parquet(*[f"{out_dir}/report/{name}" for name in published(spark, f"{out_dir}/done")])

@@ -3,13 +3,14 @@
 New lake files form the micro-batches of a file stream with a five-minute
 processing-time trigger; Spark runs one micro-batch at a time, so two runs
 never overlap. Each batch is one scheduled run (ingest, build and test, export,
-gate) with its own run time and output folder. A trigger with no new files
+gate) with its own run time and output folder (a new one when a batch is replayed); all runs share one check log. A trigger with no new files
 runs nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from typing import Callable
 
 from changelake.plans.gate import batch_run
@@ -30,7 +31,8 @@ def start_schedule(wh: Warehouse, lake_dir: str, runs_dir: str, checkpoint: str,
     spark = wh.spark
 
     def run(objects, batch_id):
-        stages = batch_run(WarehouseData(wh), wh, objects, clock(), f"{runs_dir}/run-{batch_id:012d}")
+        stages = batch_run(WarehouseData(wh), wh, objects, clock(), f"{runs_dir}/run-{batch_id:012d}-{uuid.uuid4().hex[:8]}",
+                           check_log=f"{runs_dir}/check_log")
         if on_run is not None:
             on_run(batch_id, stages.collect())
 
