@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from changelake.llm.words import Words, mix, ragged, words_of
 
 SPACE = "▁"  # how pieces write a space
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 _WIDE = 128  # longer chunks are merged one by one
 _PIECE_BITS = 20
 _PIECE = (1 << _PIECE_BITS) - 1
