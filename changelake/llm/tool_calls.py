@@ -2,8 +2,8 @@
 
 Only DataFrame functions are used. Calls and results meet in a hash join on
 conversation and identifier. A call whose arguments mention `${other}` needs the
-result of the call `other`; levels are peeled off this graph by joins, a round for
-each level, so no conversation is ever gathered in one place.
+result of the call `other`; levels come from joining chains of needs to chains twice
+as long, so no conversation is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -27,26 +27,36 @@ JSON_TYPES = {
 
 
 def _levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
-    """The level of each call: 0 without needs, else one above the highest call it needs; none inside a cycle.
+    """The level of each call: 0 without needs, else one above the highest call it needs; none on or above a cycle.
 
-    `needs` (conv, call_id, needed) holds only needs of calls that exist.
+    `needs` (conv, call_id, needed) holds only needs of calls that exist. The level is
+    the length of the longest chain of needs. Chains of 1, 2, 4, ... needs are joined
+    from their halves, then each call's length is put together from the longest down.
     """
     keys = ["conv", "call_id"]
-    waiting, level, done = stored(needs, "call-needs"), 0, calls.select(*keys).distinct()
-    later = waiting.select(*keys).distinct()
-    levels = done.join(later, keys, "left_anti").withColumn("level", F.lit(0))
-    left = waiting.count()
-    while left:
-        blocked = waiting.select("conv", F.col("call_id").alias("needed")).distinct()
-        still = stored(waiting.join(blocked, ["conv", "needed"], "left_semi"), "call-needs")
-        now = still.count()
-        if now == left:
-            break  # only cycles and what hangs on them are left
-        level += 1
-        freed = waiting.select(*keys).distinct().join(still.select(*keys).distinct(), keys, "left_anti")
-        levels = levels.union(freed.withColumn("level", F.lit(level)))
-        waiting, left = still, now
-    return levels
+    sizes = calls.groupBy("conv").agg(F.count_distinct("call_id").alias("calls"))
+    longest = sizes.agg(F.max("calls")).first()[0] or 0
+    chains = [stored(needs.select(*keys, F.col("needed").alias("end")), "call-chains")]
+    while not chains[-1].isEmpty() and 1 << (len(chains) - 1) < longest:
+        more = chains[-1].select("conv", F.col("call_id").alias("end"), F.col("end").alias("far"))
+        chains.append(stored(chains[-1].join(more, ["conv", "end"]).select(*keys, F.col("far").alias("end")).distinct(), "call-chains"))
+    # A chain with as many needs as there are calls passes some call twice.
+    endless = chains.pop().select(*keys).distinct() if 1 << (len(chains) - 1) >= longest else None
+    levels = calls.select(*keys, F.col("call_id").alias("end"), F.lit(0).alias("level")).distinct()
+    for k in reversed(range(len(chains))):
+        more = chains[k].select("conv", F.col("call_id").alias("end"), F.col("end").alias("far"))
+        reached = levels.join(more, ["conv", "end"], "left")
+        # Only ends that reach on count, if there are any.
+        best = reached.groupBy(*keys).agg(F.max(F.col("far").isNotNull()).alias("further"))
+        on = reached.join(best, keys).where(~F.col("further") | F.col("far").isNotNull())
+        levels = stored(
+            on.select(
+                *keys, F.coalesce("far", "end").alias("end"), (F.col("level") + F.when(F.col("further"), 1 << k).otherwise(0)).alias("level")
+            ).distinct(),
+            "call-levels",
+        )
+    levels = levels.select(*keys, "level").distinct()
+    return levels if endless is None else levels.join(endless, keys, "left_anti")
 
 
 def _faults(arguments: Column, schema: Column) -> Column:
