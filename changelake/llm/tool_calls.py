@@ -45,16 +45,11 @@ def _levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
     levels = calls.select(*keys, F.col("call_id").alias("end"), F.lit(0).alias("level")).distinct()
     for k in reversed(range(len(chains))):
         more = chains[k].select("conv", F.col("call_id").alias("end"), F.col("end").alias("far"))
-        reached = levels.join(more, ["conv", "end"], "left")
-        # Only ends that reach on count, if there are any.
-        best = reached.groupBy(*keys).agg(F.max(F.col("far").isNotNull()).alias("further"))
-        on = reached.join(best, keys).where(~F.col("further") | F.col("far").isNotNull())
-        levels = stored(
-            on.select(
-                *keys, F.coalesce("far", "end").alias("end"), (F.col("level") + F.when(F.col("further"), 1 << k).otherwise(0)).alias("level")
-            ).distinct(),
-            "call-levels",
+        onward = levels.join(more, ["conv", "end"]).select(
+            *keys, F.col("far").alias("end"), (F.col("level") + (1 << k)).alias("level")
         )
+        onward = stored(onward.distinct(), "call-levels")
+        levels = stored(levels.join(onward.select(*keys).distinct(), keys, "left_anti").select(*onward.columns).union(onward), "call-levels")
     levels = levels.select(*keys, "level").distinct()
     return levels if endless is None else levels.join(endless, keys, "left_anti")
 
