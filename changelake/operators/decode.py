@@ -108,8 +108,12 @@ def arrival_key() -> Column:
     )
 
 
-def parse_candidates(candidates: DataFrame, specs: tuple[TableSpec, ...] = SHOP_TABLES) -> DataFrame:
-    """Parse every candidate; adds op, ts_ms, is_record, reason, row_key and one image column per table."""
+def parse_candidates(candidates: DataFrame, specs: tuple[TableSpec, ...] = SHOP_TABLES,
+                     both_images: bool = False) -> DataFrame:
+    """Parse every candidate; adds op, ts_ms, is_record, reason, row_key and one image column per table.
+
+    `both_images` also adds `before_<table>` and `after_<table>`, the old and the new row as sent.
+    """
 
     def _per_table(expr_for) -> list[Column]:
         return [expr_for(spec) for spec in specs]
@@ -154,14 +158,16 @@ def parse_candidates(candidates: DataFrame, specs: tuple[TableSpec, ...] = SHOP_
             *_per_table(lambda s: F.coalesce(env(s, "after"), env(s, "before")).getField(s.key))
         ).alias("row_key"),
         *images.values(),
+        *[env(s, side).alias(f"{side}_{s.name}") for s in specs for side in ("before", "after") if both_images],
     )
 
 
 def decoded_records(objects: DataFrame | None, messages: DataFrame | None,
-                    tables: tuple[str, ...] = TABLE_NAMES, dedupe: bool = True) -> DataFrame:
+                    tables: tuple[str, ...] = TABLE_NAMES, dedupe: bool = True,
+                    both_images: bool = False) -> DataFrame:
     """Records (parsed candidates that carry a row image) of `tables` with their images."""
     candidates = change_candidates(objects, messages, tables, dedupe)
-    return parse_candidates(candidates, tuple(spec_for(t) for t in tables)).where("is_record")
+    return parse_candidates(candidates, tuple(spec_for(t) for t in tables), both_images).where("is_record")
 
 
 def cdc_decode(objects: DataFrame | None, messages: DataFrame | None) -> DataFrame:

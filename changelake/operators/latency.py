@@ -104,3 +104,30 @@ def latency_sla(latency_log: DataFrame, limit_seconds: float = 600.0) -> DataFra
         "breached_tables",
         "worst_latency_seconds",
     )
+
+
+def latency_incidents(latency_log: DataFrame, limit_seconds: float = 600.0) -> DataFrame:
+    """Unbroken series of load runs with a latency strictly above the limit, and the run that cleared each.
+
+    The series are found over one row per scheduled run (about 100,000 a year), not over changes.
+    """
+    breach = F.coalesce(F.col("max_latency_seconds") > F.lit(limit_seconds), F.lit(False))
+    runs = latency_log.groupBy("run_ts").agg(
+        F.max(breach).alias("_breach"),
+        F.collect_set(F.when(breach, F.col("table_name"))).alias("_tables"),
+        F.max(F.when(breach, F.col("max_latency_seconds"))).alias("_worst"),
+    )
+    in_time = Window.orderBy("run_ts")
+    series = runs.select(
+        "*",
+        F.count_if(~F.col("_breach")).over(in_time).alias("_series"),
+        F.lead("run_ts").over(in_time).alias("_next"),
+    )
+    return series.where("_breach").groupBy("_series").agg(
+        F.min("run_ts").alias("started_at"),
+        F.max_by("_next", "run_ts").alias("cleared_at"),
+        F.count(F.lit(1)).alias("run_count"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_tables")))).alias("breached_tables"),
+        F.max("_worst").alias("worst_latency_seconds"),
+        (F.count(F.lit(1)) > 1).alias("lasting"),
+    ).drop("_series")

@@ -50,3 +50,8 @@ def approx_latency_p95(spark: SparkSession, base_dir: str, run_ts: dt.datetime =
 def latency_sla(spark: SparkSession, base_dir: str, limit_seconds: float = 600.0) -> DataFrame:
     """The newest logged load run judged against the latency limit."""
     return latency.latency_sla(ShopData(spark, base_dir).table("latency_log"), limit_seconds)
+
+
+def latency_incidents(spark: SparkSession, base_dir: str, limit_seconds: float = 600.0) -> DataFrame:
+    """Logged load runs over the latency limit, grouped into incidents."""
+    return latency.latency_incidents(ShopData(spark, base_dir).table("latency_log"), limit_seconds)

@@ -526,3 +526,101 @@ LATE_CHANGE_REPORT = _with(
     WHERE d.origin = 'broker' AND d.ts_ms IS NOT NULL
     GROUP BY 1, 2""",
 )
+
+ORDER_LIFECYCLE = _with(STATE_CTE, """SELECT s.order_id, s.status, s.created_at,
+    c.paid_at, c.shipped_at, c.delivered_at, c.cancelled_at,
+    (epoch_us(c.delivered_at) - epoch_us(s.created_at)) / 3600000000.0 AS hours_to_delivery
+FROM stg_orders s LEFT JOIN (
+    SELECT order_id,
+           make_timestamp(1000 * min(__ts_ms) FILTER (status = 'PAID')) AS paid_at,
+           make_timestamp(1000 * min(__ts_ms) FILTER (status = 'SHIPPED')) AS shipped_at,
+           make_timestamp(1000 * min(__ts_ms) FILTER (status = 'DELIVERED')) AS delivered_at,
+           make_timestamp(1000 * min(__ts_ms) FILTER (status = 'CANCELLED')) AS cancelled_at
+    FROM raw_orders WHERE NOT __deleted GROUP BY order_id) c USING (order_id)""")
+
+PRODUCT_HISTORY = _with(STATE_CTE, """SELECT product_id, sku, name, category, price,
+    make_timestamp(1000 * __ts_ms) AS valid_from, make_timestamp(1000 * until) AS valid_to, until IS NULL AS is_current
+FROM (
+    SELECT *, lead(__ts_ms) OVER (PARTITION BY product_id ORDER BY __ts_ms NULLS FIRST) AS until
+    FROM (
+        SELECT *, lag(item) OVER w AS old_item, coalesce(NOT lag(__deleted) OVER w, false) AS running
+        FROM (SELECT *, {'s': sku, 'n': name, 'c': category, 'p': price} AS item FROM raw_products
+              QUALIFY row_number() OVER (PARTITION BY product_id, __ts_ms ORDER BY __seq DESC) = 1)
+        WINDOW w AS (PARTITION BY product_id ORDER BY __ts_ms NULLS FIRST))
+    WHERE CASE WHEN __deleted THEN running ELSE NOT running OR item IS DISTINCT FROM old_item END)
+WHERE NOT __deleted""")
+
+
+def _order_image(side: str) -> str:
+    return f"""SELECT {_TYPED['orders']}, ts_ms FROM (
+        SELECT json_extract(obj, '$.{side}') AS image, CAST(json_extract(obj, '$.ts_ms') AS BIGINT) AS ts_ms
+        FROM classified
+        WHERE table_name = 'orders' AND image IS NOT NULL AND json_type(obj, '$.{side}') = 'OBJECT')"""
+
+
+LOST_CHANGES = _with(DECODED_CTE, f"""SELECT b.order_id, b.user_id, b.status, b.total_amount, b.created_at, b.updated_at,
+    min(b.ts_ms) AS replaced_ts_ms
+FROM ({_order_image('before')}) b
+WHERE NOT EXISTS (SELECT 1 FROM ({_order_image('after')}) a
+    WHERE a.order_id IS NOT DISTINCT FROM b.order_id AND a.user_id IS NOT DISTINCT FROM b.user_id
+      AND a.status IS NOT DISTINCT FROM b.status AND a.total_amount IS NOT DISTINCT FROM b.total_amount
+      AND a.created_at IS NOT DISTINCT FROM b.created_at AND a.updated_at IS NOT DISTINCT FROM b.updated_at)
+GROUP BY ALL""")
+
+CUSTOMER_COHORTS = _with(STATE_CTE, """SELECT cohort_week, week_number,
+    max(count(DISTINCT user_id)) OVER (PARTITION BY cohort_week) AS cohort_size,
+    count(DISTINCT user_id) AS active_users, count(*) AS order_count,
+    CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+    count(DISTINCT user_id) / max(count(DISTINCT user_id)) OVER (PARTITION BY cohort_week) AS retention
+FROM (SELECT *, CAST(date_diff('day', cohort_week, CAST(date_trunc('week', created_at) AS DATE)) // 7 AS INTEGER) AS week_number
+      FROM (SELECT *, CAST(date_trunc('week', min(created_at) OVER (PARTITION BY user_id)) AS DATE) AS cohort_week
+            FROM stg_orders WHERE user_id IS NOT NULL AND created_at IS NOT NULL))
+GROUP BY cohort_week, week_number""")
+
+BOUGHT_TOGETHER = _with(STATE_CTE, """SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+    any_value(a.n) AS orders_a, any_value(b.n) AS orders_b,
+    count(*) * any_value(a.total)::DOUBLE / (any_value(a.n) * any_value(b.n)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2""".replace("baskets", """(SELECT *, count(*) OVER (PARTITION BY product_id) AS n,
+        (SELECT count(DISTINCT order_id) FROM stg_order_items WHERE product_id IS NOT NULL) AS total
+    FROM (SELECT DISTINCT order_id, product_id FROM stg_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL))"""))
+
+LAKE_BROKER_OVERLAP = _with(DECODED_CTE, """SELECT t.table_name, count(o.text) AS changes,
+    CAST(coalesce(sum(lake), 0) AS BIGINT) AS lake_records, CAST(coalesce(sum(broker), 0) AS BIGINT) AS broker_records,
+    min(first) AS first_arrival, max(last) AS last_arrival
+FROM (SELECT unnest(['users', 'products', 'inventory', 'orders', 'order_items']) AS table_name) t
+LEFT JOIN (
+    SELECT c.table_name, c.text, count(*) FILTER (origin = 'lake') AS lake, count(*) FILTER (origin = 'broker') AS broker,
+           min(m.at) AS first, max(m.at) AS last
+    FROM classified c LEFT JOIN (
+        SELECT DISTINCT topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS at FROM cdc_messages) m
+      ON m.topic = 'shop.public.' || c.table_name AND m."partition" = c."partition" AND m."offset" = c."offset"
+    WHERE c.image IS NOT NULL GROUP BY 1, 2 HAVING lake > 0 AND broker > 0) o USING (table_name)
+GROUP BY 1""")
+
+_SOURCE_COLUMNS = ", ".join(f"('{t}', '{c.strip()}')" for t in _ALL for c in _COLS[t].split(","))
+SCHEMA_DRIFT = _with(DECODED_CTE, f"""SELECT table_name, field_name, s.c IS NOT NULL AS in_schema,
+    coalesce(n, 0) AS record_count, coalesce(total, 0) - coalesce(n, 0) AS missing_count, coalesce(nulls, 0) AS null_count,
+    coalesce(types, []) AS json_types, first_ts_ms, last_ts_ms
+FROM (SELECT table_name, field_name, count(*) AS n, count(*) FILTER (kind = 'NULL') AS nulls,
+             list_sort(list_distinct(list(CASE WHEN kind IN ('ARRAY', 'BOOLEAN', 'OBJECT') THEN lower(kind)
+                 WHEN kind = 'VARCHAR' THEN 'string' WHEN kind <> 'NULL' THEN 'number' END))) AS types,
+             min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
+      FROM (SELECT table_name, ts_ms, field_name, json_type(json_extract(image, '$."' || field_name || '"')) AS kind
+            FROM (SELECT table_name, ts_ms, image, unnest(json_keys(image)) AS field_name FROM decoded))
+      GROUP BY 1, 2) f
+FULL JOIN (SELECT t AS table_name, c AS field_name, c FROM (VALUES {_SOURCE_COLUMNS}) v(t, c)) s USING (table_name, field_name)
+LEFT JOIN (SELECT table_name, count(*) AS total FROM decoded GROUP BY 1) USING (table_name)""")
+
+LATENCY_INCIDENTS = """
+WITH runs AS (
+    SELECT *, lead(run_ts) OVER (ORDER BY run_ts) AS next_run, count(*) FILTER (NOT breach) OVER (ORDER BY run_ts) AS series
+    FROM (SELECT run_ts, bool_or(max_latency_seconds > 600) AS breach FROM latency_log GROUP BY run_ts)
+)
+SELECT min(run_ts) AS started_at,
+       CASE WHEN bool_or(next_run IS NULL) THEN NULL ELSE max(next_run) END AS cleared_at,
+       count(DISTINCT run_ts) AS run_count, list_sort(list(DISTINCT table_name)) AS breached_tables,
+       max(max_latency_seconds) AS worst_latency_seconds, count(DISTINCT run_ts) > 1 AS lasting
+FROM runs JOIN latency_log USING (run_ts)
+WHERE breach AND max_latency_seconds > 600
+GROUP BY series"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import Row
 
-from changelake.plans import capture, changes, ingest, latency, marts, quality, streams
+from changelake.plans import capture, changes, ingest, insights, latency, marts, quality, streams
 from changelake.plans import reference_sql as sql
 from changelake.plans.shop import ShopData
 
@@ -54,6 +54,14 @@ CASES = {
     "stream_latest_state": (streams.stream_latest_state, sql.STREAM_LATEST_STATE),
     "redelivery_stats": (changes.redelivery_stats, sql.REDELIVERY_STATS),
     "late_change_report": (changes.late_change_report, sql.LATE_CHANGE_REPORT),
+    "order_lifecycle": (insights.order_lifecycle, sql.ORDER_LIFECYCLE),
+    "product_history": (insights.product_history, sql.PRODUCT_HISTORY),
+    "lost_changes": (insights.lost_changes, sql.LOST_CHANGES),
+    "customer_cohorts": (insights.customer_cohorts, sql.CUSTOMER_COHORTS),
+    "bought_together": (insights.bought_together, sql.BOUGHT_TOGETHER),
+    "lake_broker_overlap": (insights.lake_broker_overlap, sql.LAKE_BROKER_OVERLAP),
+    "schema_drift": (insights.schema_drift, sql.SCHEMA_DRIFT),
+    "latency_incidents": (latency.latency_incidents, sql.LATENCY_INCIDENTS),
 }
 
 
