@@ -16,17 +16,12 @@ from changelake.specs import TABLE_NAMES
 
 
 def redelivery_stats(messages: DataFrame) -> DataFrame:
-    """Per topic and partition: messages received, distinct message ids, redelivered copies,
-    and the largest arrival gap in seconds between copies of one message."""
-    per_id = messages.groupBy(*MESSAGE_ID).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        (F.max(F.unix_micros("timestamp")) - F.min(F.unix_micros("timestamp"))).alias("_gap_us"),
-    )
+    """Per topic and partition: messages received, distinct message ids and redelivered copies."""
+    per_id = messages.groupBy(*MESSAGE_ID).agg(F.count(F.lit(1)).alias("_copies"))
     return per_id.groupBy("topic", "partition").agg(
-        F.sum("_copies").cast("bigint").alias("messages"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_messages"),
-        (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("redelivered"),
-        (F.max("_gap_us") / F.lit(1_000_000.0)).cast("double").alias("max_copy_gap_seconds"),
+        F.sum("_copies").alias("messages"),
+        F.count(F.lit(1)).alias("distinct_messages"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("redelivered"),
     )
 
 

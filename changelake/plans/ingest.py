@@ -27,14 +27,18 @@ from changelake.specs import SHOP_TABLES, TABLE_NAMES
 from changelake.workspace import checkpoint_dir, new_work_dir
 
 
-def load_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, load_id: str | None = None) -> DataFrame:
+def load_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, load_id: str | None = None,
+               rebuild: bool = False) -> DataFrame:
     """Load the lake objects in `objects` (already known to be new) as one committed load.
 
+    With `rebuild` the load replaces everything loaded before, and logs no latency: its changes are old.
+
     Returns table_name, files_loaded, events_loaded, lines_rejected for every
     table with at least one loaded file.
     """
     spark = wh.spark
     load_id = load_id or new_load_id(run_ts)
+    generation = wh.generation() + rebuild
     files = shop_objects(objects).select("object_name", "table_name")
     base = wh.max_seq().select(F.coalesce(F.col("max_seq") + 1, F.lit(0)).alias("b")).first()["b"]
     # Candidates are parsed once and sequenced together (bad lines only leave gaps in __seq);
@@ -50,13 +54,14 @@ def load_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, load_id:
     writes["quarantine"] = lambda: wh.append_quarantine(
         bad.select(*POSITION_COLUMNS, "reason", F.col("text").alias("raw_text")), load_id
     )
-    writes["latency"] = lambda: wh.append_latency(
-        latency.latency_stats(latency.event_latency(records, run_ts), run_ts), load_id
-    )
+    if not rebuild:
+        writes["latency"] = lambda: wh.append_latency(
+            latency.latency_stats(latency.event_latency(records, run_ts), run_ts), load_id
+        )
     run_all(writes)
     wh.record_load(run_ts, records.agg(F.max("__seq").alias("max_seq")), load_id)
     # The commit comes only after every write above has finished.
-    wh.commit(files.select("object_name"), run_ts, load_id)
+    wh.commit(files.select("object_name"), run_ts, load_id, generation)
 
     per_file = files.groupBy("table_name").agg(F.count(F.lit(1)).alias("files_loaded"))
     per_table = candidates.groupBy("table_name").agg(
@@ -86,12 +91,12 @@ def ingest_new_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime) ->
 
 
 def replay_lake(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Rebuild the raw logs from the whole lake into the (fresh) warehouse `wh`.
+    """Rebuild the raw logs of `wh` from the whole lake, in place of everything loaded before.
 
     Returns one row per shop table: table_name, files_loaded (objects under
     raw/<table>/), events_loaded (lake records of the table).
     """
-    summary = load_files(wh, objects, run_ts)
+    summary = load_files(wh, objects, run_ts, rebuild=True)
     tables = wh.spark.createDataFrame([(t,) for t in TABLE_NAMES], "table_name string")
     return tables.join(summary, "table_name", "left").select(
         "table_name",

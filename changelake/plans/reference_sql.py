@@ -503,12 +503,11 @@ STREAM_LATEST_STATE = _with(
 
 REDELIVERY_STATS = """
 WITH per_id AS (
-    SELECT topic, "partition", "offset", count(*) AS copies,
-           epoch_us(max("timestamp")) - epoch_us(min("timestamp")) AS gap_us
+    SELECT topic, "partition", "offset", count(*) AS copies
     FROM cdc_messages GROUP BY topic, "partition", "offset"
 )
 SELECT topic, "partition", CAST(sum(copies) AS BIGINT) AS messages, CAST(count(*) AS BIGINT) AS distinct_messages,
-       CAST(sum(copies) - count(*) AS BIGINT) AS redelivered, max(gap_us) / 1000000.0 AS max_copy_gap_seconds
+       CAST(sum(copies) - count(*) AS BIGINT) AS redelivered
 FROM per_id GROUP BY topic, "partition"
 """
 LATE_CHANGE_REPORT = _with(

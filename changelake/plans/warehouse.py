@@ -7,7 +7,11 @@ Layout under the warehouse root::
     latency_log/load_id=<id>/     one latency row per table and load run
     loads/load_id=<id>/           one row per load: run time, highest __seq
     ledger/load_id=<id>/          lake files taken in by a load
-    commits/<id>                  an empty file per finished load
+    commits/<generation>~<id>     an empty file per finished load
+    builds/<version>/marts/<mart> the marts of one build
+    marts/<version>               an empty file per finished build; the last one is current
+    run_status/                   stage outcomes per scheduled run
+    check_log/                    two quality checks per scheduled run
 
 The file in ``commits`` is created last, in one step, and is the commit point of a
 load: readers, the ledger's included, only see rows whose ``load_id`` has one. The
@@ -16,6 +20,11 @@ planning. A load that dies half-way leaves rows under an uncommitted id that no
 reader sees, and its files stay pending, so the next load takes them in again
 exactly once. Nothing is ever deleted or overwritten; every load writes new
 folders.
+
+Rebuilding the logs from the whole lake starts a new generation: the rebuild's commit
+puts all earlier loads out of use in the same step. A load that began before and
+commits after it counts for the old generation, so its files stay pending and are
+loaded once more.
 """
 
 from __future__ import annotations
@@ -100,9 +109,24 @@ class Warehouse:
         """Committed ledger entries: object_name, loaded_at, load_id."""
         return self.committed(self._read("ledger", T.StructType(LEDGER_SCHEMA.fields[:2])))
 
+    def _commits(self) -> list[tuple[int, str]]:
+        """Generation and id of every finished load."""
+        marks = [mark.split("~", 1) for mark in published(self.spark, self.path("commits"))]
+        return [(int(generation), load_id) for generation, load_id in marks]
+
+    def generation(self) -> int:
+        """How often the logs were rebuilt from the whole lake."""
+        return max((generation for generation, _ in self._commits()), default=0)
+
     def committed_ids(self) -> list[str]:
-        """Ids of finished loads."""
-        return published(self.spark, self.path("commits"))
+        """Ids of the finished loads that make up the current logs."""
+        commits = self._commits()
+        newest = max((generation for generation, _ in commits), default=0)
+        return [load_id for generation, load_id in commits if generation == newest]
+
+    def _publish(self, load_id: str, generation: int | None) -> None:
+        generation = self.generation() if generation is None else generation
+        publish(self.spark, self.path("commits"), f"{generation:06d}~{load_id}")
 
     def committed(self, df: DataFrame) -> DataFrame:
         """Rows of `df` written by committed loads (a partition filter, pruned while planning)."""
@@ -111,11 +135,12 @@ class Warehouse:
     def seed_ledger(self, entries: DataFrame, load_id: str = "0-seed") -> None:
         """Record files loaded before this warehouse existed (object_name, loaded_at)."""
         self._append(entries.select("object_name", F.col("loaded_at").cast("timestamp_ntz")), "ledger", load_id)
-        publish(self.spark, self.path("commits"), load_id)
+        self._publish(load_id, None)
 
-    def commit(self, object_names: DataFrame, loaded_at: dt.datetime, load_id: str) -> None:
+    def commit(self, object_names: DataFrame, loaded_at: dt.datetime, load_id: str, generation: int | None = None) -> None:
+        """List the loaded files and make the load visible, in the current generation unless another is given."""
         self._append(object_names.select("object_name", ts_literal(loaded_at).alias("loaded_at")), "ledger", load_id)
-        publish(self.spark, self.path("commits"), load_id)
+        self._publish(load_id, generation)
 
     # -- tables ---------------------------------------------------------------------------------
 
@@ -126,7 +151,9 @@ class Warehouse:
         return rows.select(*raw_log_schema(spec).fieldNames())
 
     def latency_log(self) -> DataFrame:
-        return self.committed(self._read("latency_log", LATENCY_SCHEMA)).select(*LATENCY_SCHEMA.fieldNames())
+        """Latencies of every finished load, also of those before a rebuild."""
+        rows = self._read("latency_log", LATENCY_SCHEMA)
+        return rows.where(F.col("load_id").isin([i for _, i in self._commits()])).select(*LATENCY_SCHEMA.fieldNames())
 
     def quarantine(self) -> DataFrame:
         return self.committed(self._read("quarantine", QUARANTINE_SCHEMA)).select(*QUARANTINE_SCHEMA.fieldNames())
@@ -149,3 +176,16 @@ class Warehouse:
 
     def append_quarantine(self, rows: DataFrame, load_id: str) -> None:
         self._append(rows.select(*QUARANTINE_SCHEMA.fieldNames()), "quarantine", load_id)
+
+    # -- marts ------------------------------------------------------------------------------------
+
+    def publish_marts(self, version: str) -> None:
+        """Make the marts under `builds/<version>` the current ones, unless a later version is."""
+        publish(self.spark, self.path("marts"), version)
+
+    def mart(self, name: str) -> DataFrame:
+        """The current version of mart `name`."""
+        versions = published(self.spark, self.path("marts"))
+        if not versions:
+            raise FileNotFoundError(f"no marts were built under {self.root}")
+        return self.spark.read.parquet(self.path("builds", versions[-1], "marts", name))

@@ -29,8 +29,7 @@ from changelake.specs import TableSpec
 def newest_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """Streaming aggregation: per key, the winning change so far (deletes included)."""
     # Redelivered copies are identical, so they need no cross-batch dedup state here.
-    records = parse_candidates(broker_candidates(messages, dedupe=False)).where("is_record")
-    records = records.where(F.col("table_name") == spec.name)
+    records = parse_candidates(broker_candidates(messages, dedupe=False, tables=(spec.name,)), (spec,)).where("is_record")
     ranked = F.struct(
         F.col("ts_ms").alias("ts_ms"),
         F.col("offset").alias("offset"),

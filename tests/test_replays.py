@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from changelake.operators.decode import bad_change_lines
 from changelake.plans.export import MART_SCHEMAS, export_marts, read_mart_csv
+from changelake.plans.gate import run_series
+from changelake.plans.ingest import ingest_new_files
 from changelake.plans.warehouse import Warehouse
 from changelake.streaming import orphans
 from changelake.streaming.landing import land_batch, landed_lines
@@ -65,3 +67,25 @@ def test_orphan_watch_survives_a_batch_that_died_before_its_end(spark, scratch,
         orphans.watch_batch(batch, batch_id, scratch)
     report = {r["batch_id"]: (r["new_orphans"], r["cleared"], r["open_after"]) for r in orphans.watch_report(spark, scratch).collect()}
     assert report == {0: (1, 0, 1), 1: (0, 1, 0)}
+
+
+def test_a_repeated_run_and_a_rebuild_leave_each_record_once(spark, scratch):
+    line = json.dumps({"after": {"order_id": 1, "total_amount": 2.5}, "op": "c", "ts_ms": 1776297600000})  # made up
+    objects = spark.createDataFrame(
+        [("raw/orders/dt=2026-04-15/1.jsonl", line, NOW - dt.timedelta(hours=1)),
+         ("raw/orders/dt=2026-04-16/2.jsonl", "{broken", NOW + dt.timedelta(hours=1))],
+        "object_name string, content string, uploaded_at timestamp_ntz")
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    steps = run_series(wh, objects, (NOW, NOW), scratch).collect()
+    found = [(r["files_loaded"], r["events_loaded"], r["log_rows"], r["mart_orders"], r["check_rows"]) for r in steps]
+    assert found == [(1, 1, 1, 1, 2), (0, 0, 1, 1, 2), (2, 1, 1, 1, 2)]
+    assert wh.quarantine().count() == 1
+    assert ingest_new_files(wh, objects, NOW).isEmpty()
+
+
+def test_a_load_that_a_rebuild_overtook_is_loaded_again(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    names = spark.createDataFrame([("raw/orders/a",)], "object_name string")
+    wh.commit(names, NOW, "rebuild", generation=1)
+    wh.commit(names.select(F.lit("raw/orders/b").alias("object_name")), NOW, "overtaken", generation=0)
+    assert [r["object_name"] for r in wh.ledger().collect()] == ["raw/orders/a"]
