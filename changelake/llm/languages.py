@@ -1,6 +1,6 @@
 """Language of every word and document by a linear-chain conditional random field.
 
-A word's features are its first and last bytes (affixes), the three-byte groups
+A word's features are its first and last bytes (affixes), all three-byte groups
 inside it and the word itself (the lexicon), without punctuation around it, A-Z as
 a-z. Learned weights score each language for each word; learned transitions tie
 neighbouring words together. Forward-backward gives every word's probabilities,
@@ -23,36 +23,58 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.llm.tables import unit_hash
-from changelake.llm.words import Words, mix, words_of
+from changelake.llm.words import Words, mix, ragged, words_of
 
 PER_LANGUAGE, LONGEST, LANGUAGES = 300, 8_000, 64
 UNKNOWN = "und"
 _BITS = 17
-_AFFIX, _GROUPS = 4, 8
+_AFFIX = 4
 _IS_LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of every word (0: none), and whether it has letters."""
+@dataclass
+class Features:
+    """Feature numbers of words: a fixed number of columns (0: none), and all three-byte groups word after word."""
+
+    columns: np.ndarray
+    groups: np.ndarray
+    counts: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Features:
+        """The features of the chosen words."""
+        starts, counts = np.cumsum(self.counts) - self.counts, self.counts[chosen]
+        return Features(self.columns[chosen], self.groups[ragged(starts[chosen], counts)], counts)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The summed weights of every word's features."""
+        out = weights[self.columns].sum(axis=1)
+        if len(self.groups):
+            has = self.counts > 0
+            out[has] += np.add.reduceat(weights[self.groups], (np.cumsum(self.counts) - self.counts)[has], axis=0)
+        return out.astype(np.float64)
+
+
+def _features(words: Words) -> tuple[Features, np.ndarray]:
+    """The features of every word, and whether it has letters."""
     letters = np.flatnonzero(_IS_LETTER[words.data])
     first, after = np.searchsorted(letters, words.starts), np.searchsorted(letters, words.ends)
     lettered = after > first
-    found = np.zeros((len(words.starts), 2 * _AFFIX + _GROUPS + 1), dtype=np.int32)
+    found = np.zeros((len(words.starts), 2 * _AFFIX + 1), dtype=np.int32)
     start, end = letters[first[lettered]], letters[after[lettered] - 1] + 1
     rows = np.flatnonzero(lettered)
 
-    def put(column: int, kind: int, has: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-        hashes = mix(words.span(a[has], b[has]), seed=kind)
-        found[rows[has], column] = 1 + (hashes >> np.uint64(64 - _BITS)).astype(np.int32)
+    def number(kind: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return 1 + (mix(words.span(a, b), seed=kind) >> np.uint64(64 - _BITS)).astype(np.int32)
 
     for n in range(1, _AFFIX + 1):
         has = end - start >= n
-        put(n - 1, n, has, start, start + n)
-        put(_AFFIX + n - 1, 10 + n, has, end - n, end)
-    for j in range(_GROUPS):
-        put(2 * _AFFIX + j, 20, end - start >= j + 3, start + j, start + j + 3)
-    put(2 * _AFFIX + _GROUPS, 21, np.ones(len(start), dtype=bool), start, end)
-    return found, lettered
+        found[rows[has], n - 1] = number(n, start[has], start[has] + n)
+        found[rows[has], _AFFIX + n - 1] = number(10 + n, end[has] - n, end[has])
+    found[rows, 2 * _AFFIX] = number(21, start, end)
+    counts = np.zeros(len(found), dtype=np.int64)
+    counts[rows] = np.maximum(0, end - start - 2)
+    places = ragged(start, counts[rows])
+    return Features(found, number(20, places, places + 3), counts), lettered
 
 
 def _running(steps: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -114,8 +136,7 @@ class LanguageModel:
         """Probabilities of every word's labels, and which words have letters."""
         found, lettered = _features(words)
         starts = np.unique(words.bounds[:-1][np.diff(words.bounds) > 0])
-        scores = self.weights[found].sum(axis=1).astype(np.float64)
-        return forward_backward(scores, self.switches, starts)[0], lettered
+        return forward_backward(found.scores(self.weights), self.switches, starts)[0], lettered
 
 
 def fit(texts: list[str], langs: list[str], rounds: int = 6, seed: int = 0) -> LanguageModel:
@@ -126,24 +147,24 @@ def fit(texts: list[str], langs: list[str], rounds: int = 6, seed: int = 0) -> L
     for words in words_of(pa.array(texts, pa.string()), lower=True):
         found, lettered = _features(words)
         rows = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds)) + words.first_row
-        features.append(found[lettered])
+        features.append(found.take(np.flatnonzero(lettered)))
         gold.append(label_of[rows[lettered]])
-    x, y = np.concatenate(features), np.concatenate(gold)
+    x = Features(*[np.concatenate([getattr(f, part) for f in features]) for part in ("columns", "groups", "counts")])
+    y = np.concatenate(gold)
     weights = np.zeros((2 + (1 << _BITS), len(labels)), dtype=np.float32)
     switches = np.zeros((len(labels), len(labels)))
     steps, switch_steps = np.full_like(weights, 1e-3), np.full_like(switches, 1e-3)
     random = np.random.default_rng(seed)
     for _ in range(rounds):
-        cuts = np.cumsum(random.integers(4, 40, size=len(x) // 4 + 1))
-        runs = np.split(np.arange(len(x)), cuts[cuts < len(x)])
+        cuts = np.cumsum(random.integers(4, 40, size=len(y) // 4 + 1))
+        runs = np.split(np.arange(len(y)), cuts[cuts < len(y)])
         order = np.concatenate([runs[i] for i in random.permutation(len(runs))])
         for batch in np.array_split(order, -(-len(order) // 4096)):
-            found, truth = x[batch], y[batch]
-            chance, pairs = forward_backward(weights[found].sum(axis=1).astype(np.float64), switches, np.array([0]))
+            found, truth = x.take(batch), y[batch]
+            chance, pairs = forward_backward(found.scores(weights), switches, np.array([0]))
             error = (np.eye(len(labels))[truth] - chance).astype(np.float32)
-            used, where = np.unique(found, return_inverse=True)
-            where = where.reshape(-1)
-            spread = np.repeat(error, found.shape[1], axis=0)
+            used, where = np.unique(np.concatenate([found.columns.reshape(-1), found.groups]), return_inverse=True)
+            spread = np.concatenate([np.repeat(error, found.columns.shape[1], axis=0), np.repeat(error, found.counts, axis=0)])
             slope = np.stack([np.bincount(where, spread[:, j], len(used)) for j in range(len(labels))], axis=1)
             steps[used] += slope**2
             weights[used] += 0.3 * slope / np.sqrt(steps[used])

@@ -137,6 +137,17 @@ def test_languages_on_held_out_and_mixed_texts(spark):
     assert {r["lang"] for r in label_languages(table, None).collect()} == {"und"}
 
 
+def test_languages_are_told_by_the_middle_of_long_words(spark):
+    rng = random.Random(2)
+    some = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    # Made-up languages without spaces, alike at both ends of a sentence.
+    text = lambda k: some("的是了在", 8) + some({"aa": "山水火木", "bb": "東西南北"}[k], 20) + some("的是了在", 4)
+    rows = [(i, text(k), k) for i in range(100) for k in ("aa", "bb")]
+    model = learn_languages(spark.createDataFrame(rows, "n int, text string, lang string"))
+    asked = spark.createDataFrame([(k, text(k)) for _ in range(20) for k in ("aa", "bb")], "doc_id string, text string")
+    assert all(r["lang"] == r["doc_id"] for r in label_languages(asked, model).collect())
+
+
 @pytest.fixture(scope="module")
 def model():
     return (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
