@@ -6,9 +6,10 @@ a-z. Learned weights score each language for each word; learned transitions tie
 neighbouring words together. Forward-backward gives every word's probabilities,
 so a text that switches languages is labelled word by word.
 
-The model is fitted on a bounded sample: about PER_LANGUAGE documents of up to
-LONGEST bytes for each of the LANGUAGES most frequent labels. Their words are cut
-into short runs and shuffled, so that the transitions learn switches.
+The model is fitted on a bounded sample: about PER_LANGUAGE different texts of each
+label, or all if there are fewer. Of long texts it takes an excerpt from a random
+place. Their words are cut into short runs and shuffled, so that the transitions
+learn switches.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ from pyspark.sql import types as T
 from changelake.llm.tables import unit_hash
 from changelake.llm.words import Words, mix, ragged, words_of
 
-PER_LANGUAGE, LONGEST, LANGUAGES = 300, 8_000, 64
+PER_LANGUAGE, LONGEST = 300, 8_000
+# Characters in the whole sample; with many labels, excerpts get shorter.
+SAMPLE = 40_000_000
 UNKNOWN = "und"
 _BITS = 17
 _AFFIX = 4
+_FEW = 16
 _IS_LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 
 
@@ -77,25 +81,33 @@ def _features(words: Words) -> tuple[Features, np.ndarray]:
     return Features(found, number(20, places, places + 3), counts), lettered
 
 
-def _running(steps: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """first @ steps[0] @ ... @ steps[t] for every t, each scaled to a sum of 1.
+def _messages(weight: np.ndarray, switches: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+    """What the words before each word say about its label; nothing where `fresh`, as a sequence begins there.
 
-    The chain is cut into about sqrt(n) parts that advance side by side.
+    The chain is cut into about sqrt(n) parts that advance side by side. What a part
+    makes of each label it may begin with is a matrix, so with many labels one part is cheaper.
     """
-    n, size = len(steps), steps.shape[1]
-    long = int(np.ceil(np.sqrt(n)))
+    n, size = weight.shape
+    long = int(np.ceil(np.sqrt(n))) if size <= _FEW else n
     parts = -(-n // long)
-    padded = np.concatenate([steps, np.tile(np.eye(size), (parts * long - n, 1, 1))]).reshape(parts, long, size, size)
-    product, done = np.tile(np.eye(size), (parts, 1, 1)), np.empty_like(padded)
+    padded = np.concatenate([weight, np.ones((parts * long - n, size))]).reshape(parts, long, size)
+    fresh = np.append(fresh, np.zeros(parts * long - n, dtype=bool)).reshape(parts, long)
+    begin = np.full((parts, size), 1 / size)
+    if parts > 1:
+        product = np.tile(np.eye(size), (parts, 1, 1))
+        for t in range(long):
+            ahead = np.where(fresh[:, t, None, None], product.sum(axis=2, keepdims=True), product @ switches)
+            product = ahead * padded[:, t, None]
+            product /= product.sum(axis=(1, 2), keepdims=True)
+        for i in range(1, parts):
+            begin[i] = begin[i - 1] @ product[i - 1]
+            begin[i] /= begin[i].sum()
+    out = np.empty_like(padded)
     for t in range(long):
-        product = product @ padded[:, t]
-        product /= product.sum(axis=(1, 2), keepdims=True)
-        done[:, t] = product
-    out = np.empty((parts, long, size))
-    for i in range(parts):
-        out[i] = first @ done[i]
-        out[i] /= out[i].sum(axis=1, keepdims=True)
-        first = out[i, -1]
+        ahead = np.where(fresh[:, t, None], 1.0, begin @ switches)
+        out[:, t] = ahead / ahead.sum(axis=1, keepdims=True)
+        begin = out[:, t] * padded[:, t]
+        begin /= begin.sum(axis=1, keepdims=True)
     return out.reshape(-1, size)[:n]
 
 
@@ -108,20 +120,17 @@ def forward_backward(scores: np.ndarray, switches: np.ndarray, starts: np.ndarra
     size = scores.shape[1]
     if not len(scores):
         return scores, np.zeros((size, size))
-    weight = np.exp(scores - scores.max(axis=1, keepdims=True))
-    steps = np.exp(switches)[None] * weight[:, None, :]
-    steps[starts] = weight[starts][:, None, :]
-    ahead = _running(steps, np.full(size, 1 / size))
-    back = np.ones((len(scores), size))
-    if len(scores) > 1:
-        back[:-1] = _running(steps[:0:-1].transpose(0, 2, 1), np.ones(size))[::-1]
+    weight, change = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(switches)
+    fresh = np.zeros(len(scores), dtype=bool)
+    fresh[starts] = fresh[0] = True
+    ahead = _messages(weight, change, fresh) * weight
+    back = _messages(weight[::-1], change.T, np.append(fresh[1:], True)[::-1])[::-1]
     chance = ahead * back
     chance /= chance.sum(axis=1, keepdims=True)
-    pairs = ahead[:-1, :, None] * steps[1:] * back[1:, None, :]
-    pairs /= pairs.sum(axis=(1, 2), keepdims=True)
-    inside = np.ones(len(pairs), dtype=bool)
-    inside[starts[starts > 0] - 1] = False
-    return chance, pairs[inside].sum(axis=0)
+    inside = np.flatnonzero(~fresh)
+    before, after = ahead[inside - 1], (weight * back)[inside]
+    before = before / ((before @ change) * after).sum(axis=1, keepdims=True)
+    return chance, change * (before.T @ after)
 
 
 @dataclass
@@ -179,15 +188,23 @@ def fit(texts: list[str], langs: list[str], rounds: int = 6, seed: int = 0) -> L
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", seed: int = 0) -> LanguageModel | None:
     """Fit a model on a bounded sample of `labelled`; None if no row has a text and a label."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        F.col("lang").isNotNull() & (F.octet_length("text") <= LONGEST) & F.col("text").rlike(r"\p{L}")
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    drawn = unit_hash(F.lit(seed), "text")
+    counts = rows.select("lang", drawn.alias("drawn")).distinct().groupBy("lang").count().collect()
     if not counts:
         return None
     share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], PER_LANGUAGE / r["count"])])
-    sample = rows.where(unit_hash(F.lit(seed), "text") < share[F.col("lang")]).distinct().limit(2 * PER_LANGUAGE * len(counts))
+    longest = max(1, min(LONGEST, SAMPLE // (PER_LANGUAGE * len(counts))))
+    # Excerpts begin with a letter, the first one after a random place or else the first of the text.
+    room = F.greatest(F.lit(0), F.char_length("text") - longest)
+    place = (1 + F.floor(unit_hash(F.lit(seed + 1), "text") * (room + 1))).cast("int")
+    begin = rf"(?s)\p{{L}}.{{0,{longest - 1}}}"
+    later = F.regexp_extract(F.substring("text", place, F.char_length("text")), begin, 0)
+    excerpt = F.when(room == 0, F.col("text")).when(later != "", later).otherwise(F.regexp_extract("text", begin, 0))
+    sample = rows.where(drawn < share[F.col("lang")]).select(excerpt.alias("text"), "lang").distinct()
     found = sample.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
-    return fit(found["text"].to_pylist(), found["lang"].to_pylist()) if found.num_rows else None
+    return fit(found["text"].to_pylist(), found["lang"].to_pylist())
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32()), ("lang", pa.string())]))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.llm.exact_duplicates import drop_duplicates, duplicate_report
-from changelake.llm.languages import label_languages, learn_languages
+from changelake.llm.languages import forward_backward, label_languages, learn_languages
 from changelake.llm.mixing import fit_budget, mix_sources, source_targets, take_mix
 from changelake.llm.near_duplicates import near_duplicates
 from changelake.llm.passages import repeated_passages
@@ -148,6 +148,35 @@ def test_languages_are_told_by_the_middle_of_long_words(spark):
     assert all(r["lang"] == r["doc_id"] for r in label_languages(asked, model).collect())
 
 
+def test_every_label_is_learned(spark):
+    rng = random.Random(3)
+    text = lambda k, n: " ".join(f"{k}{rng.choice('aeiou')}{rng.choice('lmnrst')}" for _ in range(n))  # made-up languages
+    kinds = [f"{a}{b}" for a in "bcdfghjkpq" for b in "vwxyzkt"]
+    rows = [(text(k, 20), k) for k in kinds for _ in range(5)]
+    rows += [("7 " * 9000 + text("long", 3000), "long") for _ in range(3)]  # only long texts
+    rows += [(text("copy", 20), "copy")] * 2000  # one text many times
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(model.labels) == {*kinds, "long", "copy"}
+    asked = spark.createDataFrame([(k, text(k, 20)) for k in model.labels], "doc_id string, text string")
+    assert all(r["lang"] == r["doc_id"] for r in label_languages(asked, model).collect())
+
+
+def test_label_chances_equal_enumeration():
+    random = np.random.default_rng(5)
+    for size, n in ((2, 7), (17, 3)):  # few labels advance in parts, many in one
+        scores, switches = random.normal(size=(n, size)), random.normal(size=(size, size))
+        wanted, pairs, total = np.zeros((n, size)), np.zeros((size, size)), 0.0
+        for path in np.ndindex(*[size] * n):
+            inner = [t for t in range(1, n) if t != 2]  # a sequence begins at 0 and 2
+            chance = np.exp(sum(scores[t, y] for t, y in enumerate(path)) + sum(switches[path[t - 1], path[t]] for t in inner))
+            total += chance
+            wanted[range(n), path] += chance
+            for t in inner:
+                pairs[path[t - 1], path[t]] += chance
+        found = forward_backward(scores, switches, np.array([0, 2]))
+        assert np.allclose(found[0], wanted / total) and np.allclose(found[1], pairs / total)
+
+
 @pytest.fixture(scope="module")
 def model():
     return (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
