@@ -3,10 +3,10 @@
 A text is cut before every run of spaces; no piece reaches over such a cut, so
 equal chunks are segmented once per slice of text. Chunks of a slice are merged
 side by side: in every step each takes the best candidate off its agenda of
-adjacent pairs. With dropout, a hash of the seed, the chunk, the step and the
-merge decides whether the candidate is skipped instead, so a segmentation can be
-repeated exactly. Every occurrence of a chunk in a text picks one of `variants`
-segmentations by another hash.
+adjacent pairs. With dropout, a hash of the seed, the text, the place in it, the step
+and the merge decides for every occurrence whether the candidate is skipped instead,
+so a segmentation can be repeated exactly. Occurrences of a chunk share the work for
+as long as they skip the same merges.
 """
 
 from __future__ import annotations
@@ -128,10 +128,16 @@ def _skips(keys: np.ndarray, step: int, made: np.ndarray, dropout: float) -> np.
     return drawn < np.uint64(int(dropout * (1 << 53)))
 
 
-def _merge_side_by_side(pieces: Pieces, table: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
-    """Merge every row of `table` (filled up with -1) until its agenda is empty."""
-    done = np.full_like(table, -1)
-    rows = np.arange(len(table))
+def _merge_side_by_side(
+    pieces: Pieces, table: np.ndarray, row: np.ndarray, keys: np.ndarray, dropout: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge every row of `table` (filled up with -1) until its agenda is empty.
+
+    `row` and `keys` are the row and the key of every occurrence. A row is split when only
+    some of its occurrences skip a merge. Returns the merged rows and every occurrence's row in them.
+    """
+    done, ended = [table[:0]], 0
+    ends, who = np.zeros(len(row), dtype=np.int64), np.arange(len(row))
     agenda = np.full(table.shape, _NONE)
     if table.shape[1] > 1:
         full = table[:, 1:] >= 0
@@ -142,11 +148,26 @@ def _merge_side_by_side(pieces: Pieces, table: np.ndarray, keys: np.ndarray, dro
         made = agenda[np.arange(len(table)), at]
         open_ = made != _NONE
         if not open_.all():
-            done[rows[~open_]] = table[~open_]
-            table, agenda, keys, rows, at, made = (x[open_] for x in (table, agenda, keys, rows, at, made))
+            going = open_[row]
+            ends[who[~going]] = ended + (np.cumsum(~open_) - 1)[row[~going]]
+            done.append(table[~open_])
+            ended += len(done[-1])
+            who, keys, row = who[going], keys[going], (np.cumsum(open_) - 1)[row[going]]
+            table, agenda, at, made = (x[open_] for x in (table, agenda, at, made))
             if not len(table):
                 break
-        skipped = _skips(keys, step, made, dropout)
+        skipped = np.zeros(len(table), dtype=bool)
+        if dropout:
+            skips = _skips(keys, step, made[row], dropout)
+            skipped[row[skips]] = True
+            taking = np.zeros(len(table), dtype=bool)
+            taking[row[~skips]] = True
+            split = np.flatnonzero(skipped & taking)
+            moved_to = np.arange(len(table))
+            moved_to[split] = len(table) + np.arange(len(split))
+            row = np.where(skips, moved_to[row], row)
+            table, agenda, at, made = (np.concatenate([x, x[split]]) for x in (table, agenda, at, made))
+            skipped = np.append(skipped & ~taking, np.ones(len(split), dtype=bool))
         agenda[np.flatnonzero(skipped), at[skipped]] = _NONE
         taken, spot = np.flatnonzero(~skipped), at[~skipped]
         later = np.minimum(columns + (columns > spot[:, None]), table.shape[1] - 1)
@@ -162,7 +183,7 @@ def _merge_side_by_side(pieces: Pieces, table: np.ndarray, keys: np.ndarray, dro
             new = np.where((b >= 0) & (right > left), pieces.merged(a, np.maximum(b, 0)), _NONE)
             agenda[taken[there], left[there]] = new[there]
         step += 1
-    return done
+    return np.concatenate(done), ends
 
 
 def _merge_alone(pieces: Pieces, symbols: np.ndarray, key: np.ndarray, dropout: float) -> np.ndarray:
@@ -203,33 +224,42 @@ def _merge_alone(pieces: Pieces, symbols: np.ndarray, key: np.ndarray, dropout:
 
 
 def segment(
-    pieces: Pieces, symbols: np.ndarray, counts: np.ndarray, keys: np.ndarray, dropout: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the chunks given by `symbols` and `counts`; returns their pieces and how many each has."""
-    starts = np.cumsum(counts) - counts
-    parts: list[np.ndarray] = []
-    lengths = np.zeros(len(counts), dtype=np.int64)
+    pieces: Pieces, symbols: np.ndarray, counts: np.ndarray, which: np.ndarray, keys: np.ndarray, dropout: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge the chunks given by `symbols` and `counts`, for occurrences with the chunks `which` and keys of their own.
+
+    Returns pieces, and where in them those of every occurrence start and how many they are.
+    """
+    firsts = np.cumsum(counts) - counts
+    parts, size = [symbols[:0]], 0
+    starts, lengths = np.zeros((2, len(which)), dtype=np.int64)
     order = np.argsort(counts, kind="stable")
-    narrow = order[: np.searchsorted(counts[order], _WIDE, side="right")]
-    at = 0
-    while at < len(narrow):
-        width = max(1, int(counts[narrow[min(at + 8191, len(narrow) - 1)]]))
-        some = narrow[at : at + 8192]
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    # Occurrences in the order of their chunks.
+    sorted_, uses = np.argsort(rank[which], kind="stable"), np.bincount(rank[which], minlength=len(order))
+    until = np.concatenate([[0], np.cumsum(uses)])
+    narrow = int(np.searchsorted(counts[order], _WIDE, side="right"))
+    for at in range(0, narrow, 8192):
+        some = order[at : min(at + 8192, narrow)]
+        width = max(1, int(counts[some[-1]]))
         table = np.full((len(some), width), -1, dtype=np.int64)
         inner = np.arange(width)[None] < counts[some][:, None]
-        table[inner] = symbols[ragged(starts[some], counts[some])]
-        done = _merge_side_by_side(pieces, table, keys[some], dropout)
-        lengths[some] = (done >= 0).sum(axis=1)
+        table[inner] = symbols[ragged(firsts[some], counts[some])]
+        those = sorted_[until[at] : until[at + len(some)]]
+        done, row = _merge_side_by_side(pieces, table, rank[which[those]] - at, keys[those], dropout)
+        held = (done >= 0).sum(axis=1)
+        starts[those], lengths[those] = size + (np.cumsum(held) - held)[row], held[row]
         parts.append(done[done >= 0])
-        at += 8192
-    for i in order[len(narrow) :]:
-        parts.append(_merge_alone(pieces, symbols[starts[i] : starts[i] + counts[i]], keys[i : i + 1], dropout))
-        lengths[i] = len(parts[-1])
-    flat = np.concatenate(parts) if parts else symbols[:0]
-    # Parts are in the order of their chunks' lengths; bring them back into the given order.
-    placed = np.empty(len(order), dtype=np.int64)
-    placed[order] = np.cumsum(lengths[order]) - lengths[order]
-    return flat[ragged(placed, lengths)], lengths
+        size += len(parts[-1])
+    for at in range(narrow, len(order)):
+        chunk = symbols[firsts[order[at]] : firsts[order[at]] + counts[order[at]]]
+        those = sorted_[until[at] : until[at + 1]]
+        for some in those[:, None] if dropout else [those]:
+            parts.append(_merge_alone(pieces, chunk, keys[some[:1]], dropout))
+            starts[some], lengths[some] = size, len(parts[-1])
+            size += len(parts[-1])
+    return np.concatenate(parts), starts, lengths
 
 
 def decode(pieces: Pieces, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -244,23 +274,18 @@ def decode(pieces: Pieces, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def encode(
-    pieces: Pieces, texts: pa.Array, dropout: float = 0.0, seed: int = 0, variants: int = 4
+    pieces: Pieces, texts: pa.Array, dropout: float = 0.0, seed: int = 0
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Encode texts slice by slice: first row, pieces of its rows, and the rows' offsets in them."""
     for words in chunks_of(texts):
-        keys = words.hashes
-        if dropout:
-            # An occurrence's variant depends on its text and place, not on the rows around it.
-            text = np.diff(np.concatenate([keys[:0], [np.uint64(0)], np.cumsum(keys)])[words.bounds])
-            filled = np.diff(words.bounds)
-            place = np.arange(len(keys)) - np.repeat(words.bounds[:-1], filled)
-            pick = mix(np.repeat(text, filled) + place.astype(np.uint64), seed=seed) % np.uint64(variants)
-            keys = mix(keys + pick, seed=seed + 1)
-        unique, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        found, lengths = segment(pieces, *pieces.symbols(words, first), unique, dropout)
-        starts = np.cumsum(lengths) - lengths
-        ids = found[ragged(starts[which], lengths[which])]
-        yield words.first_row, ids, np.concatenate([[0], np.cumsum(lengths[which])])[words.bounds]
+        # An occurrence's key depends on its text and place, not on the rows around it.
+        text = np.diff(np.concatenate([[np.uint64(0)], np.cumsum(words.hashes)])[words.bounds])
+        filled = np.diff(words.bounds)
+        place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], filled)
+        keys = mix(np.repeat(text, filled) + place.astype(np.uint64), seed=seed)
+        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        found, starts, lengths = segment(pieces, *pieces.symbols(words, first), which, keys, dropout)
+        yield words.first_row, found[ragged(starts, lengths)], np.concatenate([[0], np.cumsum(lengths)])[words.bounds]
 
 
 def _encode_rows(batches: Iterator[pa.RecordBatch], pieces: Pieces, **how) -> Iterator[pa.RecordBatch]:
@@ -286,7 +311,6 @@ def encode_documents(
     text_col: str = "text",
     dropout: float = 0.1,
     seed: int = 0,
-    variants: int = 4,
 ) -> DataFrame:
     """The pieces of every whole text, with merges skipped at a rate of `dropout`.
 
@@ -296,6 +320,6 @@ def encode_documents(
     and seed always give the same pieces; without dropout they are the library's own.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    work = partial(_encode_rows, pieces=Pieces(model), dropout=dropout, seed=seed, variants=variants)
+    work = partial(_encode_rows, pieces=Pieces(model), dropout=dropout, seed=seed)
     schema = f"id {source.schema['id'].dataType.simpleString()}, pieces array<int>, lossless boolean"
     return source.mapInArrow(lambda batches: work(batches), schema).withColumnRenamed("id", id_col)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from changelake.llm.languages import forward_backward, label_languages, learn_la
 from changelake.llm.mixing import fit_budget, mix_sources, source_targets, take_mix
 from changelake.llm.near_duplicates import near_duplicates
 from changelake.llm.passages import repeated_passages
-from changelake.llm.pieces import Pieces, encode_documents
+from changelake.llm.pieces import Pieces, encode, encode_documents
 from changelake.llm.sharding import balanced_shards
 from changelake.llm.token_counts import count_tokens, rank_scores
 
@@ -196,6 +197,15 @@ def test_pieces_decode_losslessly_and_equal_the_library_without_dropout(spark, d
     assert encode_documents(table, model, dropout=0.2).where("not lossless").count() == 0
 
 
+def test_merges_are_skipped_for_every_occurrence(model):
+    pieces = Pieces(model)
+    _, ids, _ = next(encode(pieces, pa.array([" ".join(["a"] * 20_000)]), dropout=0.1))
+    assert abs(len(ids) / 20_000 - 1.1) < 0.01  # one merge each
+    _, ids, offsets = next(encode(pieces, pa.array([f"{'x' * i} international" for i in range(2000)]), dropout=0.1))
+    ends = [tuple(ids[b - 3 : b]) for b in offsets[1:]]
+    assert len(set(ends)) > 10
+
+
 def test_token_counts_equal_the_library(docs, texts, model):
     from tokenizers import Tokenizer, models
 
