@@ -37,9 +37,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; documents without an id stay."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Keep the first document of each group of near duplicates; documents without an id stay.
+
+    An id may occur again with another text, so rows are told apart by both.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(docs.select(key.alias("key"), "text"), id_col="key").select("key", "component_id")
+    members = stored(groups.join(docs.select(key.alias("key"), "doc_id"), "key"), "near-copies")
+    firsts = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    copies = members.select("key").join(firsts, "key", "left_anti")
+    return docs.join(copies.withColumnRenamed("key", "_copy"), key == F.col("_copy"), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from changelake.llm.passages import repeated_passages
 from changelake.llm.pieces import Pieces, encode, encode_documents
 from changelake.llm.sharding import balanced_shards
 from changelake.llm.token_counts import count_tokens, rank_scores
+from corpus_pipeline import drop_near_copies
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, id string, shard string, row string"
 
@@ -71,6 +72,13 @@ def test_near_duplicates_equal_brute_force(docs, texts, width):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_near_copies_are_dropped_by_row(spark, texts):
+    near = texts[0] + " end"
+    rows = [(1, texts[0]), (2, near), (2, texts[1]), (3, texts[2]), (None, near), (4, None)]  # id 2 has two texts
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter(r for r in rows if r != (2, near))
+
+
 def test_exact_duplicates_equal_brute_force(docs, texts):
     groups = defaultdict(list)
     for i, t in texts.items():
