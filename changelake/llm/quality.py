@@ -91,12 +91,13 @@ def learn_quality(
     calibrate the scores; below that, every labelled text is used. Null labels, ids
     and texts teach nothing. None if either class has no text.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where("good in (0, 1)")
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where("good in (0, 1)").distinct()
     sizes = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
     if len(sizes) < 2:
         return None
     share = F.when(F.col("good") == 1, 2 * SAMPLE_TEXTS / sizes[1]).otherwise(2 * SAMPLE_TEXTS / sizes[0])
-    drawn = known.where(unit_hash(F.lit(seed), "id") < share).distinct()
+    # Distinct pairs drawn at these shares: 2 * SAMPLE_TEXTS of each class, give or take a few hundred.
+    drawn = F.broadcast(known.where(unit_hash(F.lit(seed), "id") < share))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
     builds = unit_hash(F.lit(seed + 1), "id") < 0.5
     sample = texts.join(drawn, "id").select("text", "good", builds.alias("builds"))
