@@ -81,7 +81,7 @@ def ingest_new_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime) ->
     With no new files nothing is written (no raw rows, no latency row) and the
     result is empty.
     """
-    new_objects = shop_objects(objects).drop("table_name").join(
+    new_objects = shop_objects(wh.lake(objects)).drop("table_name").join(
         wh.ledger().select("object_name"), "object_name", "left_anti"
     )
     if new_objects.isEmpty():
@@ -96,7 +96,7 @@ def replay_lake(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime) -> DataF
     Returns one row per shop table: table_name, files_loaded (objects under
     raw/<table>/), events_loaded (lake records of the table).
     """
-    summary = load_files(wh, objects, run_ts, rebuild=True)
+    summary = load_files(wh, wh.lake(objects), run_ts, rebuild=True)
     tables = wh.spark.createDataFrame([(t,) for t in TABLE_NAMES], "table_name string")
     return tables.join(summary, "table_name", "left").select(
         "table_name",

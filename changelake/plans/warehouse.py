@@ -6,6 +6,9 @@ Layout under the warehouse root::
     quarantine/load_id=<id>/      candidates that could not be loaded
     latency_log/load_id=<id>/     one latency row per table and load run
     loads/load_id=<id>/           one row per load: run time, highest __seq
+    lake_files/load_id=<id>/      lake files written in place of others
+    lake_replaced/load_id=<id>/   names of the lake files they replace
+    log_replaced/load_id=<id>/    loads whose rows of a table were written anew
     ledger/load_id=<id>/          lake files taken in by a load
     commits/<generation>~<id>     an empty file per finished load
     builds/<version>/marts/<mart> the marts of one build
@@ -60,6 +63,16 @@ LATENCY_SCHEMA = T.StructType(
 LOADS_SCHEMA = T.StructType(
     [T.StructField("run_ts", T.TimestampNTZType()), T.StructField("max_seq", T.LongType())]
 )
+LAKE_SCHEMA = T.StructType(
+    [
+        T.StructField("object_name", T.StringType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("uploaded_at", T.TimestampNTZType()),
+    ]
+)
+NAMES_SCHEMA = T.StructType(LAKE_SCHEMA.fields[:1])
+REPLACED_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("old_load_id", T.StringType())])
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -142,13 +155,56 @@ class Warehouse:
         self._append(object_names.select("object_name", ts_literal(loaded_at).alias("loaded_at")), "ledger", load_id)
         self._publish(load_id, generation)
 
+    # -- the lake -------------------------------------------------------------------------------
+
+    def lake(self, objects: DataFrame) -> DataFrame:
+        """`objects`, with the files that finished swaps wrote in place of those they replaced."""
+        if not self._exists("lake_replaced"):
+            return objects
+        swaps = F.col("load_id").isin([load_id for _, load_id in self._commits()])
+        files = self._read("lake_files", LAKE_SCHEMA).where(swaps)
+        replaced = self._read("lake_replaced", NAMES_SCHEMA).where(swaps).select("object_name")
+        columns = [c for c in objects.columns if c in LAKE_SCHEMA.fieldNames()]
+        both = objects.select(*columns).unionByName(files.select(*columns))
+        return both.join(replaced, "object_name", "left_anti").select(*columns)
+
+    def stage_lake_files(self, files: DataFrame, load_id: str) -> DataFrame:
+        """Write new lake files, which no reader sees before `swap_lake_files`, and return them."""
+        self._append(files.select(*LAKE_SCHEMA.fieldNames()), "lake_files", load_id)
+        return self._read("lake_files", LAKE_SCHEMA).where(F.col("load_id") == load_id)
+
+    def swap_lake_files(self, replaced: DataFrame, loaded: DataFrame, load_id: str) -> None:
+        """Put the staged files in the place of those named in `replaced`, in one step.
+
+        `loaded` (object_name, loaded_at) are the new files whose lines the logs already hold.
+        """
+        self._append(replaced.select("object_name"), "lake_replaced", load_id)
+        self._append(loaded.select("object_name", "loaded_at"), "ledger", load_id)
+        self._publish(load_id, None)
+
     # -- tables ---------------------------------------------------------------------------------
 
+    def load_ids(self, table: str) -> list[str]:
+        """Ids of the loads whose rows make up the log of `table`."""
+        committed = self.committed_ids()
+        if not self._exists("log_replaced"):
+            return committed
+        replaced = self.committed(self._read("log_replaced", REPLACED_SCHEMA)).where(F.col("table_name") == table)
+        old = {r["old_load_id"] for r in replaced.select("old_load_id").collect()}
+        return [load_id for load_id in committed if load_id not in old]
+
     def raw(self, table: str) -> DataFrame:
         """The committed typed change log of `table`."""
-        spec = spec_for(table)
-        rows = self.committed(self._read(f"raw/{table}", raw_log_schema(spec)))
-        return rows.select(*raw_log_schema(spec).fieldNames())
+        return self.raw_loads(table).select(*raw_log_schema(spec_for(table)).fieldNames())
+
+    def raw_loads(self, table: str) -> DataFrame:
+        """The log of `table` with the id of the load that wrote each row."""
+        return self._read(f"raw/{table}", raw_log_schema(spec_for(table))).where(F.col("load_id").isin(self.load_ids(table)))
+
+    def replace_loads(self, table: str, old_load_ids: list[str], load_id: str) -> None:
+        """With its commit, `load_id` takes the place of earlier loads in the log of `table`."""
+        old = self.spark.createDataFrame([(table, old) for old in old_load_ids], REPLACED_SCHEMA)
+        self._append(old, "log_replaced", load_id)
 
     def latency_log(self) -> DataFrame:
         """Latencies of every finished load, also of those before a rebuild."""

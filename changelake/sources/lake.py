@@ -15,6 +15,10 @@ from changelake.specs import TABLE_NAMES
 
 _PREFIX = r"^raw/([^/]+)/"
 
+# Values that hold line breaks themselves lie in files with this ending, with this text between them.
+BROKEN_LINES = ".jsonseq"
+VALUE_BREAK = "\n\x1e\n"
+
 
 def table_of_object(object_name: Column | str = "object_name") -> Column:
     """Shop table an object belongs to (exact `raw/<table>/` prefix), else null."""
@@ -27,13 +31,24 @@ def shop_objects(objects: DataFrame) -> DataFrame:
     return objects.withColumn("table_name", table_of_object()).where(F.col("table_name").isNotNull())
 
 
+def object_day(object_name: Column | str = "object_name") -> Column:
+    """Date of an object's `dt=` folder; null, not an error, for a name without a valid one."""
+    return F.try_to_date(F.regexp_extract(object_name, r"/dt=(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd")
+
+
+def content_lines() -> Column:
+    """The lines of an object's content, blank ones included."""
+    broken = F.col("object_name").endswith(BROKEN_LINES)
+    return F.when(broken, F.split("content", VALUE_BREAK, -1)).otherwise(F.split("content", "\n", -1))
+
+
 def object_lines(objects: DataFrame, *extra: str) -> DataFrame:
     """Every line of every object: table_name, object_name, line_no (from 1), raw line, plus `extra` columns."""
     return shop_objects(objects).select(
         "table_name",
         "object_name",
         *extra,
-        F.posexplode(F.split(F.col("content"), "\n", -1)).alias("pos", "raw_line"),
+        F.posexplode(content_lines()).alias("pos", "raw_line"),
     ).select(
         "table_name",
         "object_name",
@@ -53,8 +68,7 @@ def lake_scan(objects: DataFrame) -> DataFrame:
     return lines.select(
         "table_name",
         "object_name",
-        # Null, not an error, for a name without a valid dt= date.
-        F.try_to_date(F.regexp_extract("object_name", r"/dt=(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd").alias("dt"),
+        object_day().alias("dt"),
         "line_no",
         "line",
     )
