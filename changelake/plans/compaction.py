@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.text import strip_ws
-from changelake.plans.warehouse import Warehouse, new_load_id
+from changelake.plans.warehouse import Warehouse, new_load_id, replacement_name
 from changelake.sources.lake import BROKEN_LINES, VALUE_BREAK, content_lines, object_day, shop_objects
 from changelake.sources.tables import read_table
 from changelake.workspace import new_work_dir
@@ -58,18 +58,15 @@ def compact_lake(wh: Warehouse, objects: DataFrame, now: dt.datetime, max_file_b
         F.max("uploaded_at").alias("uploaded_at"),
     )
     values = F.flatten("files.lines")
-    ending = F.concat(F.lit(f"-{load_id[-8:]}"), F.when(F.col("broken"), BROKEN_LINES).otherwise(".jsonl"))
-    # A file merged before carries the mark of that merge, which the new one takes the place of.
-    name = F.regexp_replace(F.col("files")[0]["object_name"], r"(-[0-9a-f]{8})?(\.[^./]*)?$", "")
+    name = replacement_name(F.col("files")[0]["object_name"], load_id)
     content = F.when(F.col("broken"), F.array_join(values, VALUE_BREAK)).otherwise(F.array_join(values, "\n"))
-    files = merged.select(F.concat(name, ending).alias("object_name"), content.alias("content"), "uploaded_at")
+    files = merged.select(name.alias("object_name"), content.alias("content"), "uploaded_at")
     staged = wh.stage_lake_files(files.withColumn("size_bytes", F.octet_length("content").cast("bigint")), load_id)
 
     firsts = plan.where("loaded and lines > 0").groupBy(*GROUP, "part", "broken").agg(
         F.min("object_name").alias("first"), F.max("loaded_at").alias("loaded_at")
     )
-    first = F.regexp_replace("first", r"(-[0-9a-f]{8})?(\.[^./]*)?$", "")
-    loaded = firsts.select(F.concat(first, ending).alias("object_name"), "loaded_at")
+    loaded = firsts.select(replacement_name(F.col("first"), load_id).alias("object_name"), "loaded_at")
     if wh.committed_ids() != loads:
         raise RuntimeError("a load finished while the lake was merged; merge again")
     wh.swap_lake_files(plan, loaded.join(staged.select("object_name"), "object_name", "left_semi"), load_id)

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from changelake.operators import latency
 from changelake.operators.decode import POSITION_COLUMNS, change_candidates, parse_candidates
+from changelake.operators.erasure import erase_rows
 from changelake.operators.rawlog import raw_log
 from changelake.operators.sequence import with_rising_seq
 from changelake.plans.concurrent import run_all
 from changelake.plans.warehouse import Warehouse, new_load_id
 from changelake.sources.lake import shop_objects
 from changelake.sources.tables import read_table
-from changelake.specs import SHOP_TABLES, TABLE_NAMES
+from changelake.specs import SHOP_TABLES, TABLE_NAMES, USERS
 from changelake.workspace import checkpoint_dir, new_work_dir
 
 
@@ -49,8 +50,13 @@ def load_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, load_id:
     candidates = candidates.checkpoint(eager=True)
     records = candidates.where("is_record")
     bad = candidates.where(~F.col("is_record"))
-    writes = {spec.name: (lambda spec=spec: wh.append_raw(spec.name, raw_log(records, spec), load_id))
-              for spec in SHOP_TABLES}
+    erased = wh.erased_users()
+
+    def rows(spec):
+        log = raw_log(records, spec)
+        return erase_rows(log, erased, arriving=True) if spec == USERS and erased is not None else log
+
+    writes = {spec.name: (lambda spec=spec: wh.append_raw(spec.name, rows(spec), load_id)) for spec in SHOP_TABLES}
     writes["quarantine"] = lambda: wh.append_quarantine(
         bad.select(*POSITION_COLUMNS, "reason", F.col("text").alias("raw_text")), load_id
     )

@@ -9,6 +9,7 @@ Layout under the warehouse root::
     lake_files/load_id=<id>/      lake files written in place of others
     lake_replaced/load_id=<id>/   names of the lake files they replace
     log_replaced/load_id=<id>/    loads whose rows of a table were written anew
+    erased_users/load_id=<id>/    deleted accounts whose personal values must not come back
     ledger/load_id=<id>/          lake files taken in by a load
     commits/<generation>~<id>     an empty file per finished load
     builds/<version>/marts/<mart> the marts of one build
@@ -35,12 +36,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.commits import hadoop_path, publish, published
 from changelake.functions.time import ts_literal
+from changelake.sources.lake import BROKEN_LINES
 from changelake.specs import raw_log_schema, spec_for
 
 LEDGER_SCHEMA = T.StructType(
@@ -87,11 +89,20 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+ERASED_SCHEMA = T.StructType([T.StructField("erased_id", T.LongType()), T.StructField("until_ms", T.LongType())])
+
+
 def new_load_id(run_ts: dt.datetime) -> str:
     """A unique id that sorts by run time."""
     return f"{run_ts:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def replacement_name(name: Column, load_id: str) -> Column:
+    """A new name for a lake file that is written anew by `load_id`; it sorts where `name` does."""
+    bare = F.regexp_replace(name, r"(-[0-9a-f]{8})?(\.[^./]*)?$", "")  # without the mark of an earlier rewrite
+    return F.concat(bare, F.lit(f"-{load_id[-8:]}"), F.when(name.endswith(BROKEN_LINES), BROKEN_LINES).otherwise(".jsonl"))
+
+
 class Warehouse:
     """The warehouse folder at `root` (any Hadoop-supported URI)."""
 
@@ -182,6 +193,19 @@ class Warehouse:
         self._append(loaded.select("object_name", "loaded_at"), "ledger", load_id)
         self._publish(load_id, None)
 
+    # -- erased accounts --------------------------------------------------------------------------
+
+    def remember_erased(self, erased: DataFrame, load_id: str) -> None:
+        """Keep the accounts in `erased` for changes that arrive later."""
+        self._append(erased.select(*ERASED_SCHEMA.fieldNames()), "erased_users", load_id)
+
+    def erased_users(self) -> DataFrame | None:
+        """Every erased account with its last delete, also of loads before a rebuild; None if nobody ever was."""
+        if not self._exists("erased_users"):
+            return None
+        rows = self._read("erased_users", ERASED_SCHEMA).where(F.col("load_id").isin([i for _, i in self._commits()]))
+        return rows.groupBy("erased_id").agg(F.max("until_ms").alias("until_ms"))
+
     # -- tables ---------------------------------------------------------------------------------
 
     def load_ids(self, table: str) -> list[str]:
@@ -240,8 +264,8 @@ class Warehouse:
         publish(self.spark, self.path("marts"), version)
 
     def mart(self, name: str) -> DataFrame:
-        """The current version of mart `name`."""
-        versions = published(self.spark, self.path("marts"))
-        if not versions:
-            raise FileNotFoundError(f"no marts were built under {self.root}")
-        return self.spark.read.parquet(self.path("builds", versions[-1], "marts", name))
+        """The current version of mart `name`: the one of the last build that made it."""
+        for version in reversed(published(self.spark, self.path("marts"))):
+            if self._exists(f"builds/{version}/marts/{name}"):
+                return self.spark.read.parquet(self.path("builds", version, "marts", name))
+        raise FileNotFoundError(f"{name} was not built under {self.root}")
