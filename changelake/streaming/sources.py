@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.commits import hadoop_path
+
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table (a folder of files, or one file) as a stream of its files.
@@ -29,12 +31,20 @@ def lake_file_stream(spark: SparkSession, lake_dir: str, max_files_per_trigger:
 
     Each file is read whole (one row per file); object_name is the path below `lake_dir`.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(lake_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return _objects(spark, reader, lake_dir)
+
+
+def lake_files(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """All lake files that are under `lake_dir` now, as objects: object_name, content."""
+    return _objects(spark, spark.read, lake_dir)
+
+
+def _objects(spark: SparkSession, reader, lake_dir: str) -> DataFrame:
+    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    fs, path = hadoop_path(spark, lake_dir)
     root = fs.makeQualified(path).toUri().getPath().rstrip("/") + "/"
     files = reader.load(lake_dir).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
     # Object name: the file's path below the lake folder (scheme and authority removed first).

@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from changelake.plans.ingest import ingest_new_files, load_files
@@ -173,16 +175,46 @@ def test_schedule_runs_the_batch_over_new_lake_files(spark, scratch):
     assert sorted(r.order_id for r in wh.raw("orders").collect()) == [1, 2]
 
 
-def test_landing_replay_after_a_crash_keeps_each_line_once(spark, scratch):
-    # The stream drops redelivered copies before a batch reaches land_batch.
-    msgs = _order_stream_messages(spark).dropDuplicates(["topic", "partition", "offset"])
+@pytest.mark.parametrize("dies_in", ["publish", "finish_landing"])
+def test_landing_after_a_crash_or_with_a_new_checkpoint_keeps_each_line_once(spark, scratch, monkeypatch, dies_in):
+    msgs = _order_stream_messages(spark)
     lake = f"{scratch}/lake"
-    landing.land_batch(msgs, 7, lake)
-    # Simulate a crash after the files were moved but before the batch was marked landed.
-    os.remove(f"{lake}/_landed/batch-{7:012d}")
-    landing.land_batch(msgs, 7, lake)
-    lines = [(r.table_name, r.line) for r in landing.landed_lines(spark, lake).collect()]
-    assert len(lines) == len(set(lines)) == msgs.where("topic LIKE 'shop.%' AND value IS NOT NULL").count()
+    first, rest = msgs.where("offset < 2"), msgs.where("offset >= 2")
+    landing.land_batch(first, lake)
+    calls = []
+    real = getattr(landing, dies_in)
+
+    def dies(*args):
+        calls.append(args)
+        if dies_in == "publish" or len(calls) == 2:  # the second move follows the mark
+            raise OSError("made-up crash")
+        return real(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(landing, dies_in, dies)
+        with pytest.raises(OSError):
+            landing.land_batch(rest, lake)
+    # The batch is replayed; then a stream without memory reads everything from the start.
+    landing.land_batch(rest, lake)
+    landing.land_batch(msgs, lake)
+    lines = sorted((r.table_name, r.line) for r in landing.landed_lines(spark, lake).collect())
+    wanted = msgs.where("topic LIKE 'shop.%' AND value IS NOT NULL").dropDuplicates(["topic", "partition", "offset"])
+    assert lines == sorted((r.topic.split(".")[-1], r.value.decode()) for r in wanted.collect())
+
+
+def test_landed_offsets_are_kept_as_ranges(spark):
+    offsets = lambda *found: spark.createDataFrame([("t", 0, o) for o in found], "topic string, partition int, offset bigint")
+    held = spark.createDataFrame([], landing.RANGES)
+    for batch, new, ranges in [
+        ([5, 6, 7, 7, 9], [5, 6, 7, 9], [(5, 7), (9, 9)]),
+        ([8, 7, 6, 250_000], [8, 250_000], [(5, 9), (250_000, 250_000)]),
+        ([*range(99_990, 100_010), 9, 10], [10, *range(99_990, 100_010)], [(5, 10), (99_990, 100_009), (250_000, 250_000)]),
+        ([99_989, 99_999, 100_000, 100_010], [99_989, 100_010], [(5, 10), (99_989, 100_010), (250_000, 250_000)]),
+    ]:
+        found = landing.not_landed(offsets(*batch), held)
+        assert sorted(r["offset"] for r in found.collect()) == new
+        held = spark.createDataFrame(landing.with_offsets(held, found).collect(), landing.RANGES)
+        assert sorted((r["first"], r["last"]) for r in held.collect()) == ranges
 
 
 def test_orphan_watch_reports_lines_waiting_for_their_order(spark, scratch):

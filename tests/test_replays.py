@@ -26,10 +26,11 @@ def _messages(spark, *rows):
 
 def test_only_one_strict_json_object_counts_as_a_record(spark):
     good = '{"after": {"order_id": 1}, "op": "c"}'
-    lines = [good, good + " trailing", good.replace('"', "'"), good + good, good + "," + good]  # made-up faults
+    lines = [good, good + " trailing", good.replace('"', "'"), good + good, good + "," + good, good + " ] trailing",
+             good + "],[1"]  # made-up faults
     objects = spark.createDataFrame([("raw/orders/dt=2026-04-16/1.jsonl", "\n".join(lines))], "object_name string, content string")
     bad = {(r["line_no"], r["reason"]) for r in bad_change_lines(objects, None).collect()}
-    assert bad == {(n, "not_json") for n in (2, 3, 4, 5)}
+    assert bad == {(n, "not_json") for n in (2, 3, 4, 5, 6, 7)}
 
 
 def test_second_export_replaces_the_first_and_keeps_outer_spaces(spark, scratch):
@@ -51,7 +52,7 @@ def test_a_half_written_ledger_counts_for_nothing(spark, scratch):
 
 
 def test_landed_files_lie_where_the_load_looks(spark, scratch):
-    land_batch(_messages(spark, ("orders", 1, {"order_id": 1}), ("users", 2, {"user_id": 2})), 0, scratch)
+    land_batch(_messages(spark, ("orders", 1, {"order_id": 1}), ("users", 2, {"user_id": 2})), scratch)
     assert sorted(r["table_name"] for r in landed_lines(spark, scratch).collect()) == ["orders", "users"]
     files = spark.read.option("recursiveFileLookup", "true").text(scratch + "/raw").select("_metadata.file_path")
     assert all("/raw/orders/dt=2026-04-16/" in r[0] or "/raw/users/dt=2026-04-16/" in r[0] for r in files.collect())
