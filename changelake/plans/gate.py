@@ -118,7 +118,7 @@ def quality_gate(spark: SparkSession, base_dir: str, gate_ts: dt.datetime = GATE
 def batch_run(data: StateSource, wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, folder: str,
               latency_log: DataFrame | None = None, raise_on_failure: bool = False,
               check_log: str | None = None) -> DataFrame:
-    """One scheduled run: ingest, build and test, export (only after a clean build), gate.
+    """One scheduled run: ingest, build and test (only after a complete load), export (only after a clean build), gate.
 
     `data` supplies the staged tables the models are built from (usually the
     warehouse's own logs, `WarehouseData(wh)`). Returns stage, status in stage
@@ -138,10 +138,13 @@ def batch_run(data: StateSource, wh: Warehouse, objects: DataFrame, run_ts: dt.d
         stages.append(("ingest", "failed"))
     build = None
     try:
-        version = new_load_id(run_ts)
-        build = build_models(data, wh.path("builds", version))
-        wh.publish_marts(version)
-        stages.append(("build_and_test", "success" if build.ok else "failed"))
+        if stages[0][1] == "success":
+            version = new_load_id(run_ts)
+            build = build_models(data, wh.path("builds", version))
+            wh.publish_marts(version)
+            stages.append(("build_and_test", "success" if build.ok else "failed"))
+        else:  # models of half a load would not fit together; the last ones stay current
+            stages.append(("build_and_test", "skipped"))
     except Exception:
         log.exception("build stage failed")
         stages.append(("build_and_test", "failed"))

@@ -11,6 +11,8 @@ the clock.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +23,15 @@ from changelake.operators.erasure import erase_rows
 from changelake.operators.rawlog import raw_log
 from changelake.operators.sequence import with_rising_seq
 from changelake.plans.concurrent import run_all
-from changelake.plans.warehouse import Warehouse, new_load_id
-from changelake.sources.lake import shop_objects
+from changelake.functions.time import ts_literal
+from changelake.plans.warehouse import Warehouse, load_prefix, new_load_id
+from changelake.sources.lake import shop_objects, table_of_object
 from changelake.sources.tables import read_table
 from changelake.specs import SHOP_TABLES, TABLE_NAMES, USERS
 from changelake.workspace import checkpoint_dir, new_work_dir
 
+log = logging.getLogger(__name__)
+
 
 def load_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, load_id: str | None = None,
                rebuild: bool = False) -> DataFrame:
@@ -81,19 +86,77 @@ def load_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, load_id:
     )
 
 
+class LoadFailed(RuntimeError):
+    """Some tables' new files could not be loaded; `tables` names them. All others were."""
+
+    def __init__(self, tables: list[str]):
+        super().__init__(f"could not load: {', '.join(tables)}")
+        self.tables = tables
+
+
+def pending_names(wh: Warehouse, lake: DataFrame) -> DataFrame:
+    """Names and tables of the shop tables' files that no load has taken in, found without reading any file's content."""
+    names = shop_objects(lake.select("object_name"))
+    return names.join(wh.ledger().select("object_name"), "object_name", "left_anti")
+
+
 def ingest_new_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """One scheduled load: take in only the lake files the ledger does not list.
 
-    With no new files nothing is written (no raw rows, no latency row) and the
-    result is empty.
+    With no new files nothing is written (no raw rows, no latency row) and the result is
+    empty. If the load fails, every table is loaded on its own, so that one table's unreadable files don't
+    hold up the others; then `LoadFailed` is raised. What failed stays pending for the next load.
     """
-    new_objects = shop_objects(wh.lake(objects)).drop("table_name").join(
-        wh.ledger().select("object_name"), "object_name", "left_anti"
-    )
-    if new_objects.isEmpty():
+    lake, folder = wh.lake(objects), new_work_dir(wh.spark, "pending")
+    # Stored names have a known size: if they are few, Spark sends them to the files instead of shuffling contents.
+    pending_names(wh, lake).write.mode("overwrite").parquet(folder)
+    pending = wh.spark.read.parquet(folder)
+    tables = sorted(r["table_name"] for r in pending.select("table_name").distinct().collect())
+    if not tables:
         return wh.spark.createDataFrame([], "table_name string, files_loaded bigint, events_loaded bigint, "
                                             "lines_rejected bigint")
-    return load_files(wh, new_objects, run_ts)
+    files_of = lambda names: lake.join(names.select("object_name"), "object_name", "left_semi")
+    try:
+        return load_files(wh, files_of(pending), run_ts)
+    except Exception:
+        log.exception("load failed; loading every table on its own")
+    failed = []
+    for table in tables:
+        try:
+            load_files(wh, files_of(pending.where(F.col("table_name") == table)).where(table_of_object() == table), run_ts)
+        except Exception:
+            log.exception("could not load %s", table)
+            failed.append(table)
+    if failed:
+        raise LoadFailed(failed)
+    return load_report(wh, objects, run_ts).where("files_loaded > 0").select(
+        "table_name", "files_loaded", "events_loaded", "lines_rejected"
+    )
+
+
+def load_report(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """What the run at `run_ts` found and loaded, one row for each shop table.
+
+    Returns run_ts, table_name, files_pending (in the lake and not loaded before the run), files_loaded,
+    events_loaded, lines_rejected, log_rows (all rows of the table's log) and max_latency_seconds
+    (null without any measured change).
+    """
+    spark, run = wh.spark, F.col("load_id").startswith(load_prefix(run_ts))
+    ledger = wh.ledger().select("object_name", run.alias("now"))
+    files = shop_objects(wh.lake(objects).select("object_name")).join(ledger, "object_name", "left").groupBy("table_name").agg(
+        F.count_if(F.coalesce("now", F.lit(True))).alias("files_pending"), F.count_if("now").alias("files_loaded")
+    )
+    rows = reduce(DataFrame.unionByName, [
+        wh.raw_loads(name).agg(F.count_if(run).alias("events_loaded"), F.count(F.lit(1)).alias("log_rows"))
+        .withColumn("table_name", F.lit(name)) for name in TABLE_NAMES
+    ])
+    rejected = wh.quarantine(run_ts).groupBy("table_name").agg(F.count(F.lit(1)).alias("lines_rejected"))
+    latencies = wh.latency_log().where(F.col("run_ts") == ts_literal(run_ts)).select("table_name", "max_latency_seconds")
+    count = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+    return rows.join(files, "table_name", "left").join(rejected, "table_name", "left").join(latencies, "table_name", "left").select(
+        ts_literal(run_ts).alias("run_ts"), "table_name", *map(count, ("files_pending", "files_loaded", "events_loaded")),
+        count("lines_rejected"), "log_rows", "max_latency_seconds",
+    )
 
 
 def replay_lake(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime) -> DataFrame:

@@ -92,9 +92,14 @@ QUARANTINE_SCHEMA = T.StructType(
 ERASED_SCHEMA = T.StructType([T.StructField("erased_id", T.LongType()), T.StructField("until_ms", T.LongType())])
 
 
+def load_prefix(run_ts: dt.datetime) -> str:
+    """What the ids of all loads of one run begin with."""
+    return f"{run_ts:%Y%m%dT%H%M%S%f}-"
+
+
 def new_load_id(run_ts: dt.datetime) -> str:
     """A unique id that sorts by run time."""
-    return f"{run_ts:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return load_prefix(run_ts) + uuid.uuid4().hex[:8]
 
 
 def replacement_name(name: Column, load_id: str) -> Column:
@@ -235,8 +240,12 @@ class Warehouse:
         rows = self._read("latency_log", LATENCY_SCHEMA)
         return rows.where(F.col("load_id").isin([i for _, i in self._commits()])).select(*LATENCY_SCHEMA.fieldNames())
 
-    def quarantine(self) -> DataFrame:
-        return self.committed(self._read("quarantine", QUARANTINE_SCHEMA)).select(*QUARANTINE_SCHEMA.fieldNames())
+    def quarantine(self, run_ts: dt.datetime | None = None) -> DataFrame:
+        """Lines that could not be loaded: all, or those of one run."""
+        rows = self.committed(self._read("quarantine", QUARANTINE_SCHEMA))
+        if run_ts is not None:
+            rows = rows.where(F.col("load_id").startswith(load_prefix(run_ts)))
+        return rows.select(*QUARANTINE_SCHEMA.fieldNames())
 
     def max_seq(self) -> DataFrame:
         """One row, one column `max_seq`: the largest committed __seq (null if none), from the loads table."""

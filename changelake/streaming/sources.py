@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.commits import hadoop_path
@@ -37,17 +37,38 @@ def lake_file_stream(spark: SparkSession, lake_dir: str, max_files_per_trigger:
     return _objects(spark, reader, lake_dir)
 
 
-def lake_files(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """All lake files that are under `lake_dir` now, as objects: object_name, content."""
-    return _objects(spark, spark.read, lake_dir)
+def lake_files(spark: SparkSession, lake_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Lake files that are under `lake_dir` now, as objects: object_name, content. `names` limits what is read."""
+    if names is not None and not names:
+        return spark.createDataFrame([], "object_name string, content string")
+    return _objects(spark, spark.read, lake_dir, names)
 
 
-def _objects(spark: SparkSession, reader, lake_dir: str) -> DataFrame:
-    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+def lake_file_names(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Names of all lake files under `lake_dir`; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(lake_dir)
+    return files.select(_name_below(spark, lake_dir, "path").alias("object_name"))
+
+
+def stream_id(spark: SparkSession) -> str:
+    """Id of the stream whose micro-batch is running: it lasts as long as the stream's checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+def _root(spark: SparkSession, lake_dir: str) -> str:
     fs, path = hadoop_path(spark, lake_dir)
-    root = fs.makeQualified(path).toUri().getPath().rstrip("/") + "/"
-    files = reader.load(lake_dir).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
-    # Object name: the file's path below the lake folder (scheme and authority removed first).
-    local = F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
-    name = F.when(local.startswith(root), local.substr(F.lit(len(root) + 1), F.length(local)))
-    return files.select(name.alias("object_name"), "content")
+    return fs.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+
+
+def _name_below(spark: SparkSession, lake_dir: str, path: str) -> Column:
+    """Object name: the file's path below the lake folder (scheme and authority removed first)."""
+    root = _root(spark, lake_dir)
+    local = F.regexp_replace(F.col(path), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    return F.when(local.startswith(root), local.substr(F.lit(len(root) + 1), F.length(local)))
+
+
+def _objects(spark: SparkSession, reader, lake_dir: str, names: list[str] | None = None) -> DataFrame:
+    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    files = reader.load([f"{lake_dir}/{name}" for name in names] if names else lake_dir)
+    paths = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    return paths.select(_name_below(spark, lake_dir, "path").alias("object_name"), "content")
