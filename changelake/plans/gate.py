@@ -21,7 +21,8 @@ from changelake.plans.export import export_marts
 from changelake.plans.ingest import ingest_new_files, replay_lake
 from changelake.plans.models import build_models
 from changelake.plans.quality import models as models_by_name
-from changelake.plans.shop import ShopData, StateSource, WarehouseData
+from changelake.plans.shop import ShopData, StateSource
+from changelake.plans.table_state import StoredTables
 from changelake.plans.warehouse import Warehouse, new_load_id
 from changelake.sources.tables import read_table
 from changelake.specs import TABLE_NAMES
@@ -121,7 +122,7 @@ def batch_run(data: StateSource, wh: Warehouse, objects: DataFrame, run_ts: dt.d
     """One scheduled run: ingest, build and test (only after a complete load), export (only after a clean build), gate.
 
     `data` supplies the staged tables the models are built from (usually the
-    warehouse's own logs, `WarehouseData(wh)`). Returns stage, status in stage
+    warehouse's own, `StoredTables(wh)`). Returns stage, status in stage
     order. A failing stage is logged and does not stop the gate, which always
     runs; its failure is reported as the gate stage's status. With
     `raise_on_failure`, a run with any failed stage raises `BatchRunFailed`
@@ -140,6 +141,7 @@ def batch_run(data: StateSource, wh: Warehouse, objects: DataFrame, run_ts: dt.d
     try:
         if stages[0][1] == "success":
             version = new_load_id(run_ts)
+            data.refresh(version)
             build = build_models(data, wh.path("builds", version))
             wh.publish_marts(version)
             stages.append(("build_and_test", "success" if build.ok else "failed"))
@@ -198,7 +200,7 @@ def run_series(wh: Warehouse, objects: DataFrame, run_times: tuple[dt.datetime,
             files, rows, status = 0, 0, None
         else:
             arrived = objects.where(F.col("uploaded_at") < ts_literal(run_ts))
-            batch_run(WarehouseData(wh), wh, arrived, run_ts, f"{folder}/step-{step}")
+            batch_run(StoredTables(wh), wh, arrived, run_ts, f"{folder}/step-{step}")
             status = latency.latency_sla(wh.latency_log()).first()["status"]
         files_now, rows_now = held()
         orders = wh.mart("fct_daily_sales").agg(F.sum("order_count")).first()[0]

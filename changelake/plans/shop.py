@@ -27,11 +27,11 @@ from changelake.operators.state import live, staged
 from changelake.sources.tables import read_table
 from changelake.operators.sequence import with_rising_seq
 from changelake.specs import SHOP_TABLES, TABLE_NAMES, spec_for
+from changelake.workspace import checkpoint_dir
 
 # A table's records get __seq values in [rank << 56, (rank + 1) << 56); the ids inside a
 # table use 33 bits for the row and leave 23 bits for up to 8 million range partitions.
 TABLE_SEQ_BITS = 56
-from changelake.workspace import checkpoint_dir
 
 
 class StateSource:
@@ -75,6 +75,9 @@ class StateSource:
         names = names or [s.name for s in SHOP_TABLES]
         run_all({n: (lambda n=n: self._state(kind, n)) for n in names})
 
+    def refresh(self, version: str) -> None:
+        """Take in new loads before build `version` reads the tables; sources that always read the log have nothing to do."""
+
     def all_staged(self) -> dict[str, DataFrame]:
         return {s.name: self.staged(s.name) for s in SHOP_TABLES}
 

@@ -14,6 +14,7 @@ Layout under the warehouse root::
     commits/<generation>~<id>     an empty file per finished load
     builds/<version>/marts/<mart> the marts of one build
     marts/<version>               an empty file per finished build; the last one is current
+    exported/<version>            an empty file per build whose marts were exported
     run_status/                   stage outcomes per scheduled run
     check_log/                    two quality checks per scheduled run
 
@@ -121,11 +122,12 @@ class Warehouse:
     def _read(self, rel: str, schema: T.StructType) -> DataFrame:
         """A partitioned table, or an empty one with the same columns when nothing was written yet."""
         full = T.StructType(list(schema.fields) + [T.StructField("load_id", T.StringType())])
-        if not self._exists(rel):
+        if not self.has(rel):
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path(rel))
 
-    def _exists(self, rel: str) -> bool:
+    def has(self, rel: str) -> bool:
+        """Whether there is anything at `rel` in the warehouse folder."""
         fs, path = hadoop_path(self.spark, self.path(rel))
         return fs.exists(path)
 
@@ -175,7 +177,7 @@ class Warehouse:
 
     def lake(self, objects: DataFrame) -> DataFrame:
         """`objects`, with the files that finished swaps wrote in place of those they replaced."""
-        if not self._exists("lake_replaced"):
+        if not self.has("lake_replaced"):
             return objects
         swaps = F.col("load_id").isin([load_id for _, load_id in self._commits()])
         files = self._read("lake_files", LAKE_SCHEMA).where(swaps)
@@ -206,7 +208,7 @@ class Warehouse:
 
     def erased_users(self) -> DataFrame | None:
         """Every erased account with its last delete, also of loads before a rebuild; None if nobody ever was."""
-        if not self._exists("erased_users"):
+        if not self.has("erased_users"):
             return None
         rows = self._read("erased_users", ERASED_SCHEMA).where(F.col("load_id").isin([i for _, i in self._commits()]))
         return rows.groupBy("erased_id").agg(F.max("until_ms").alias("until_ms"))
@@ -216,7 +218,7 @@ class Warehouse:
     def load_ids(self, table: str) -> list[str]:
         """Ids of the loads whose rows make up the log of `table`."""
         committed = self.committed_ids()
-        if not self._exists("log_replaced"):
+        if not self.has("log_replaced"):
             return committed
         replaced = self.committed(self._read("log_replaced", REPLACED_SCHEMA)).where(F.col("table_name") == table)
         old = {r["old_load_id"] for r in replaced.select("old_load_id").collect()}
@@ -272,9 +274,13 @@ class Warehouse:
         """Make the marts under `builds/<version>` the current ones, unless a later version is."""
         publish(self.spark, self.path("marts"), version)
 
+    def mark_exported(self, version: str) -> None:
+        """Note that the exported files show the marts of `version`."""
+        publish(self.spark, self.path("exported"), version)
+
     def mart(self, name: str) -> DataFrame:
         """The current version of mart `name`: the one of the last build that made it."""
         for version in reversed(published(self.spark, self.path("marts"))):
-            if self._exists(f"builds/{version}/marts/{name}"):
+            if self.has(f"builds/{version}/marts/{name}"):
                 return self.spark.read.parquet(self.path("builds", version, "marts", name))
         raise FileNotFoundError(f"{name} was not built under {self.root}")

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from changelake.commits import publish, published
 from changelake.plans.gate import batch_run
 from changelake.plans.ingest import pending_names
-from changelake.plans.shop import WarehouseData
+from changelake.plans.table_state import StoredTables
 from changelake.plans.warehouse import Warehouse
 from changelake.streaming.sources import lake_file_names, lake_file_stream, lake_files, stream_id
 
@@ -49,7 +49,7 @@ def start_schedule(wh: Warehouse, lake_dir: str, runs_dir: str, checkpoint: str,
         # The lake is listed without reading it; then only the pending files are read.
         pending = pending_names(wh, lake_file_names(spark, lake_dir))
         objects = lake_files(spark, lake_dir, [r["object_name"] for r in pending.collect()])
-        stages = batch_run(WarehouseData(wh), wh, objects, run_ts, runs_dir, check_log=f"{runs_dir}/check_log")
+        stages = batch_run(StoredTables(wh), wh, objects, run_ts, runs_dir, check_log=f"{runs_dir}/check_log")
         if on_run is not None:
             on_run(batch_id, stages.collect())
 
