@@ -623,3 +623,43 @@ SELECT min(run_ts) AS started_at,
 FROM runs JOIN latency_log USING (run_ts)
 WHERE breach AND max_latency_seconds > 600
 GROUP BY series"""
+
+LAKE_COMPACTION = _with(DECODED_CTE, """SELECT table_name, try_cast(regexp_extract(o.object_name, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS dt,
+       o.object_name IN (SELECT object_name FROM ingest_ledger) AS loaded,
+       count(DISTINCT o.object_name) AS files_merged,
+       CAST(count(*) FILTER (text <> '') AS BIGINT) AS line_count,
+       CAST(sum(strlen(text)) AS BIGINT) AS text_bytes
+FROM lake_lines o GROUP BY ALL HAVING line_count > 0""")
+
+LAND_AND_LOAD = _with(DECODED_CTE, f"""SELECT table_name, coalesce(lines_landed, 0) AS lines_landed,
+       coalesce(events_loaded, 0) AS events_loaded, coalesce(lines_rejected, 0) AS lines_rejected
+FROM (SELECT unnest{_TABLES.replace("(", "([").replace(")", "])")} AS table_name)
+FULL JOIN (SELECT string_split(topic, '.')[-1] AS table_name, count(*) AS lines_landed
+           FROM (SELECT DISTINCT topic, "partition", "offset" FROM cdc_messages WHERE topic LIKE 'shop.%' AND value IS NOT NULL)
+           GROUP BY 1) USING (table_name)
+LEFT JOIN (SELECT table_name, count(image) AS events_loaded, count(*) - count(image) AS lines_rejected
+           FROM classified GROUP BY 1) USING (table_name)""")
+
+
+def _marts_of(files: str, mart: str) -> str:
+    """A mart over the lake files that `files` selects, without broker messages."""
+    steps = MARTS_CTE.replace("FROM lake_objects", "FROM chosen_files").replace("FROM cdc_messages", "FROM no_messages")
+    return f"""(WITH chosen_files AS (SELECT * FROM lake_objects WHERE {files}),
+    no_messages AS (SELECT * FROM cdc_messages WHERE false), {steps} SELECT * FROM {mart})"""
+
+
+def _mart_change(mart: str, key: str, amount: str) -> str:
+    old, new = (_marts_of(files, mart) for files in ("object_name IN (SELECT object_name FROM ingest_ledger)", "true"))
+    total = f"CAST(coalesce(sum(CAST({{}}.m.{amount} AS DECIMAL(18,2))), 0) AS DOUBLE)"
+    return f"""SELECT '{mart}' AS mart_name, count(o.m) AS rows_before, count(n.m) AS rows_after,
+       count(*) FILTER (o.m IS NULL) AS rows_added, count(*) FILTER (n.m IS NULL) AS rows_removed,
+       count(*) FILTER (o.m IS NOT NULL AND n.m IS NOT NULL AND o.m IS DISTINCT FROM n.m) AS rows_changed,
+       {total.format("o")} AS revenue_before, {total.format("n")} AS revenue_after
+FROM (SELECT m FROM {old} m) o FULL JOIN (SELECT m FROM {new} m) n ON o.m.{key} IS NOT DISTINCT FROM n.m.{key}"""
+
+
+MART_REFRESH = "\nUNION ALL\n".join([
+    _mart_change("fct_daily_sales", "order_date", "revenue"),
+    _mart_change("fct_product_sales", "product_id", "revenue"),
+    _mart_change("mart_user_purchase_summary", "user_id", "lifetime_value"),
+])

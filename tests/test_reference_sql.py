@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import Row
 
-from changelake.plans import capture, changes, ingest, insights, latency, marts, quality, streams
+from changelake.plans import capture, changes, compaction, ingest, insights, latency, marts, quality, streams, table_state
 from changelake.plans import reference_sql as sql
 from changelake.plans.shop import ShopData
 
@@ -52,6 +52,9 @@ CASES = {
     "stream_landing": (streams.stream_landing, sql.STREAM_LANDING),
     "stream_raw_append": (streams.stream_raw_append, sql.STREAM_RAW_APPEND),
     "stream_latest_state": (streams.stream_latest_state, sql.STREAM_LATEST_STATE),
+    "lake_compaction": (compaction.lake_compaction, sql.LAKE_COMPACTION),
+    "land_and_load": (streams.land_and_load, sql.LAND_AND_LOAD),
+    "mart_refresh": (table_state.mart_refresh, sql.MART_REFRESH),
     "redelivery_stats": (changes.redelivery_stats, sql.REDELIVERY_STATS),
     "late_change_report": (changes.late_change_report, sql.LATE_CHANGE_REPORT),
     "order_lifecycle": (insights.order_lifecycle, sql.ORDER_LIFECYCLE),
