@@ -39,25 +39,30 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
 
 
 def _knapsack(lengths: np.ndarray, spare: np.ndarray, budget: int) -> np.ndarray:
-    """How many of each length to take, at most `spare`, for the largest sum up to `budget`."""
-    by = np.full(budget + 1, -1, dtype=np.int64)  # the length that first reached each sum
-    copies = np.zeros(budget + 1, dtype=np.int64)
-    reached = np.zeros(budget + 1, dtype=bool)
+    """How many of each length to take, at most `spare`, for the sum next to `budget`; of two equally near, the smaller.
+
+    Taking nothing misses it by `budget`, so no sum beyond twice of it can be nearer.
+    """
+    limit = min(2 * budget, int(lengths @ spare))
+    by = np.full(limit + 1, -1, dtype=np.int64)  # the length that first reached each sum
+    copies = np.zeros(limit + 1, dtype=np.int64)
+    reached = np.zeros(limit + 1, dtype=bool)
     reached[0] = True
     for i, length in enumerate(lengths):
-        if reached[budget]:
+        if budget <= limit and reached[budget]:
             break
         front = np.flatnonzero(reached)
         for n in range(1, int(spare[i]) + 1):
             front = front + length
-            front = front[front <= budget]
+            front = front[front <= limit]
             front = front[~reached[front]]
             if not len(front):
                 break
             by[front], copies[front] = i, n
             reached[front] = True
     taken = np.zeros(len(lengths), dtype=np.int64)
-    rest = int(np.flatnonzero(reached)[-1])
+    sums = np.flatnonzero(reached)
+    rest = int(sums[np.argmin(np.abs(sums - budget))])
     while rest:
         i, n = by[rest], copies[rest]
         taken[i] += n
@@ -70,7 +75,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, knapsack_wo
 
     All but about `knapsack_words` of the budget is shared out in proportion, so
     the selection looks like the source; the knapsack fills the rest exactly, or
-    to the nearest sum below that the documents can make.
+    to the nearest sum that the documents can make.
     """
     size = int(lengths @ counts)
     if budget >= size:
@@ -152,9 +157,25 @@ def mix_sources(
 
 
 def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` as often as `mix` (from `mix_sources` over the same rows) takes them."""
-    copies = mix.groupBy("id", "text_hash").agg(F.max("copies").alias("copies")).where("copies > 0")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    row = F.col("row")
-    same = row.getField(id_col).eqNullSafe(copies["id"]) & F.xxhash64(row.getField(text_col)).eqNullSafe(copies["text_hash"])
-    return rows.join(copies, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The rows of `docs` as often as `mix` (from `mix_sources` over the same rows) takes them.
+
+    Rows that share id and text share their copies as evenly as whole copies allow. Null ids and texts are values like others.
+    """
+    same = ["id", "text_hash"]
+    wanted = stored(mix.groupBy(*same).agg(F.sum("copies").alias("all"), F.count(F.lit(1)).alias("rows")).where("all > 0"), "wanted")
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col(f"`{id_col}`").alias("own_id"),
+        F.xxhash64(F.col(f"`{text_col}`")).alias("own_hash"),
+    )
+
+    def of(some: DataFrame) -> DataFrame:
+        return rows.join(some, F.col("own_id").eqNullSafe(F.col("id")) & F.col("own_hash").eqNullSafe(F.col("text_hash")))
+
+    # Only rows that occur again have to be told apart. They are few as a rule, and then found without a shuffle.
+    again = stored(wanted.where("rows > 1"), "wanted-again")
+    alike = stored(of(again).withColumn("own", F.monotonically_increasing_id()), "repeated-rows")
+    placed = place_in_group(alike.withColumn("order", unit_hash("own")), same, "order", ["own"])
+    share = F.floor(F.col("all") / F.col("rows")) + (F.col("place") < F.col("all") % F.col("rows")).cast("int")
+    taken = of(wanted.where("rows = 1")).select("row", F.col("all").alias("copies")).unionByName(placed.select("row", share.alias("copies")))
+    return taken.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("row.*")

@@ -46,16 +46,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     members = stored(groups.join(docs.select(key.alias("key"), "doc_id"), "key"), "near-copies")
     firsts = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
     copies = members.select("key").join(firsts, "key", "left_anti")
-    return docs.join(copies.withColumnRenamed("key", "_copy"), key == F.col("_copy"), "left_anti")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights."""
+    """Repeat or leave out documents so that the sources meet their weights.
+
+    A null source is a source of its own. Null texts have no words and are taken in whole passes only; repeated
+    rows are rows of their own.
+    """
     return take_mix(docs, mix_sources(docs))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every document, checked by decoding them."""
+    """The pieces of every document, checked by decoding them; null and empty texts have none, repeated rows stay."""
     return encode_documents(docs, piece_model())
 
 

@@ -75,8 +75,10 @@ def test_near_duplicates_equal_brute_force(docs, texts, width):
 def test_near_copies_are_dropped_by_row(spark, texts):
     near = texts[0] + " end"
     rows = [(1, texts[0]), (2, near), (2, texts[1]), (3, texts[2]), (None, near), (4, None)]  # id 2 has two texts
-    kept = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
-    assert Counter(map(tuple, kept)) == Counter(r for r in rows if r != (2, near))
+    table = spark.createDataFrame([(*r, 0, 0) for r in rows], "doc_id bigint, text string, _copy int, key int")
+    kept = drop_near_copies(spark, table, "")
+    assert kept.columns == table.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(r for r in rows if r != (2, near))
 
 
 def test_exact_duplicates_equal_brute_force(docs, texts):
@@ -98,6 +100,33 @@ def test_repeated_passages_are_found_and_clean_texts_left_alone(docs, texts):
     assert not {i for i, _ in spans} & {0, 1, 2, 3, 6, 7, 200, 301, 302, 303, 304, 306}
 
 
+def test_passages_with_edits_and_common_phrases_against_every_window(spark):
+    """Made up for the test: shared passages, some with a word put in or left out, among phrases that many texts use."""
+    rng = random.Random(9)
+    phrases = [_words(rng, 12) for _ in range(5)]
+    filler = lambda: " ".join(f"{_words(rng, 30)} {rng.choice(phrases)}" for _ in range(3)) + f" {_words(rng, 10)}"
+    texts, edited = {}, []
+    for i in range(0, 120, 2):
+        said = _words(rng, rng.randrange(60, 90)).split()
+        other = list(said)
+        if i % 3 == 1:
+            other.insert(len(said) // 2, "extra")
+        elif i % 3 == 2:
+            del other[len(said) // 2]
+        texts |= {i: f"{filler()} {' '.join(said)} {filler()}", i + 1: f"{filler()} {' '.join(other)} {filler()}"}
+        edited.append((i + 1, i))
+    table = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    found = {(r["doc_id"], r["first_id"]) for r in repeated_passages(table).collect()}
+    seen, exact = {}, set()
+    for i, text in texts.items():
+        words = text.split()
+        for j in range(len(words) - 49):
+            first = seen.setdefault(tuple(words[j : j + 50]), i)
+            exact |= {(i, first)} - {(i, i)}
+    assert exact <= found and len(exact) >= 20
+    assert found <= set(edited) and len(found) >= len(edited) - 1
+
+
 def test_shards_are_even_and_keep_copies_together(spark, docs):
     copies = spark.range(600).select(F.col("id").alias("doc_id"), F.concat(F.lit("t"), (F.col("id") / 3).cast("int")).alias("text"))
     for table, shards in ((copies, 7), (docs, 40)):
@@ -122,6 +151,31 @@ def test_mix_meets_its_targets(docs):
     assert take_mix(docs, mix).count() == sum(r["copies"] for r in rows)
 
 
+def test_repeated_rows_share_their_copies(spark):
+    long = "word " * 1000
+    rows = [(i, long, f"s{i}", 1) for i in range(3)] + [(7, "one two three", "t", i) for i in range(449)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, source string, copies int")
+    mix = mix_sources(table)
+    taken = take_mix(table, mix)
+    assert taken.columns == table.columns and taken.count() == mix.agg(F.sum("copies")).first()[0]
+    often = {r["n"] for r in taken.where("doc_id = 7").groupBy("copies").agg(F.count("*").alias("n")).collect()}
+    assert often <= {1, 2}
+
+
+def test_budgets_next_to_what_documents_can_make():
+    rng = random.Random(2)
+    for _ in range(60):
+        counts = Counter(rng.choice([3, 7, 20, 45]) for _ in range(rng.randrange(1, 9)))
+        lengths = np.array(sorted(counts))
+        rows = np.array([counts[n] for n in lengths])
+        budget = rng.randrange(int(lengths @ rows) + 1)
+        sums = {0}
+        for n in counts.elements():
+            sums |= {s + n for s in sums}
+        chosen = fit_budget(lengths, rows, budget)
+        assert (chosen <= rows).all() and abs(chosen @ lengths - budget) == min(abs(s - budget) for s in sums)
+
+
 def test_budgets_are_met_to_the_word():
     lengths, counts = np.array([3, 5, 50, 700]), np.array([40, 30, 20, 900])
     for budget in (0, 8, 1234, 400_001):
