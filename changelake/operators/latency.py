@@ -36,23 +36,21 @@ def exact_p95(values: DataFrame, group: str, value: str) -> DataFrame:
     """Exact p95 (value at `p95_position`) per `group`, without sorting whole groups in one task.
 
     A quantile sketch (rank error far below the band) brackets the target rank
-    between the values at fractions 0.95 - 0.001 and 0.95 + 0.001; values below
-    the bracket are only counted, and only the values inside it (about 0.2% of
-    the group) are sorted. Returns group, n, p95.
+    between the values at fractions 0.95 - 0.001 and 0.95 + 0.001. Equal values are counted before
+    they are shuffled, and so are all values below the bracket; running counts over the
+    distinct values inside it lead to the rank. Returns group, n, p95.
     """
     sketch = values.groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, [P95 - _BAND, min(1.0, P95 + _BAND)], _SKETCH_ACCURACY).alias("_q"),
     ).select(group, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
     # One row per group: small by construction.
-    tagged = values.join(F.broadcast(sketch), group)
-    below = tagged.groupBy(group).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
-    band = tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))).select(group, value)
-    ranked = band.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(value)) - 1)
-    target = sketch.join(below, group).select(group, "_n", (p95_position(F.col("_n")) - F.col("_below")).alias("_t"))
-    return ranked.join(F.broadcast(target), group).where(F.col("_r") == F.col("_t")).select(
-        group, F.col("_n").alias("n"), F.col(value).alias("p95")
-    )
+    near = values.join(F.broadcast(sketch), group).where(F.col(value) <= F.col("_hi"))
+    below_is_null = F.when(F.col(value) >= F.col("_lo"), F.col(value)).alias("_value")
+    counts = near.groupBy(group, "_n", below_is_null).agg(F.count(F.lit(1)).alias("_rows"))
+    reached = F.sum("_rows").over(Window.partitionBy(group).orderBy("_value"))
+    ranked = counts.withColumn("_reached", reached).where(F.col("_reached") > p95_position(F.col("_n")))
+    return ranked.groupBy(group, F.col("_n").alias("n")).agg(F.min("_value").alias("p95"))
 
 
 def latency_stats(latencies: DataFrame, run_ts: dt.datetime, group: str = "table_name") -> DataFrame:

@@ -59,6 +59,27 @@ def test_results(tests: dict[str, DataFrame]) -> DataFrame:
     return results.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
+def keyed_results(model: DataFrame, name: str, column: str) -> DataFrame:
+    """Results of a model's unique and not-null tests from one pass: its rows are counted by value."""
+    counts = model.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    missing = F.col("value").isNull()
+    both = counts.agg(
+        F.count_if(~missing & (F.col("n") > 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0).cast("bigint")).alias("not_null"),
+    )
+    rows = [F.struct(F.lit(f"{test}_{name}_{column}").alias("test_name"), F.col(test).alias("failures")) for test in ("unique", "not_null")]
+    return both.select(F.inline(F.array(*rows)))
+
+
+def suite_results(models: dict[str, DataFrame]) -> DataFrame:
+    """`test_results` of all data tests, reading every keyed model once for both of its tests."""
+    keyed = {f"{test}_{name}_{column}" for name, column in KEYED_MODELS for test in ("unique", "not_null")}
+    others = test_results({name: violations for name, violations in data_tests(models).items() if name not in keyed})
+    passes = [keyed_results(models[name], name, column) for name, column in KEYED_MODELS]
+    counted = reduce(DataFrame.unionByName, passes)
+    return counted.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")).unionByName(others)
+
+
 def suite_summary(results: DataFrame) -> DataFrame:
     """One verdict row: ok, failed_tests (sorted), detail. No results at all is not ok.
 

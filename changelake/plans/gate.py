@@ -109,7 +109,7 @@ def quality_gate(spark: SparkSession, base_dir: str, gate_ts: dt.datetime = GATE
     """Gate over the stored latency log and this build's data tests; returns the logged rows."""
     data = ShopData(spark, base_dir, materialize=True)
     data.prepare("staged")
-    results = suite.test_results(suite.data_tests(models_by_name(data)))
+    results = suite.suite_results(models_by_name(data))
     try:
         return run_quality_gate(data.table("latency_log"), results, new_work_dir(spark, "check-log"), gate_ts)
     except QualityGateFailed as failure:

@@ -50,7 +50,7 @@ def data_test_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 21 data tests' failure counts and statuses."""
     data = ShopData(spark, base_dir, materialize=True)
     data.prepare("staged")
-    return suite.test_results(suite.data_tests(models(data)))
+    return suite.suite_results(models(data))
 
 
 def check_suite_summary(spark: SparkSession, base_dir: str) -> DataFrame:

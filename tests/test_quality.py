@@ -131,3 +131,19 @@ def test_exact_p95_when_the_sketch_is_approximate(spark):
         vals = sorted(float((i * 7919) % 50021) for i in range(parity, n, 2))
         m = len(vals)
         assert got[g] == (m, vals[min(m - 1, int(m * 0.95))])
+
+
+def test_equal_latencies_are_counted_before_any_sort(spark):
+    df = spark.range(100_000).selectExpr("id % 2 as g", "if(id % 2 = 0, 7.5, cast(id % 3 as double)) as v")
+    found = latency.exact_p95(df, "g", "v")
+    assert {r.g: (r.n, r.p95) for r in found.collect()} == {0: (50_000, 7.5), 1: (50_000, 2.0)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    sorted_rows = plan[plan.index("Window") :]
+    assert "HashAggregate(keys=[g" in sorted_rows  # the window reads counts, not values
+
+
+def test_one_pass_over_a_model_equals_its_two_tests(spark):
+    model = spark.createDataFrame([(1,), (1,), (2,), (3,), (3,), (3,), (None,), (None,)], "k int")
+    for rows in (model, model.where("k = 2"), model.limit(0)):
+        found = {r.test_name: r.failures for r in suite.keyed_results(rows, "m", "k").collect()}
+        assert found == {"unique_m_k": checks.check_unique(rows, "k").count(), "not_null_m_k": checks.check_not_null(rows, "k").count()}
