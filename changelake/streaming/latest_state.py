@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from changelake.operators.decode import broker_candidates, parse_candidates
 from changelake.operators.rawlog import typed_row
 from changelake.specs import TableSpec
+from changelake.streaming.sources import lasting_number
 
 
 def newest_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
@@ -62,7 +63,7 @@ def start_latest_state(messages: DataFrame, spec: TableSpec, out_dir: str, check
     return (
         newest_changes(messages, spec)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_changed(df, bid, out_dir))
+        .foreachBatch(lambda df, bid: write_changed(df, lasting_number(df.sparkSession, out_dir, bid), out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
@@ -97,7 +98,7 @@ def winners(spark: SparkSession, out_dir: str, spec: TableSpec) -> DataFrame:
     changed = parts[0]
     for p in parts[1:]:
         changed = changed.unionByName(p)
-    w = Window.partitionBy(spec.key).orderBy(F.col("batch").desc())
+    w = Window.partitionBy(spec.key).orderBy(F.desc("winner"), F.desc("batch"))
     return changed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(spec.key, "winner", "batch")
 
 

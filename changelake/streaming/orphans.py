@@ -27,6 +27,7 @@ from changelake.commits import publish, published
 from changelake.functions.time import micros_to_ts
 
 from changelake.operators.decode import broker_candidates, parse_candidates
+from changelake.streaming.sources import lasting_number
 
 BATCH_SECONDS = 300
 
@@ -126,7 +127,7 @@ def watch_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 def start_orphan_watch(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Start reporting, per micro-batch of a broker stream, order lines waiting for their order."""
     return (
-        messages.writeStream.foreachBatch(lambda df, bid: watch_batch(df, bid, out_dir))
+        messages.writeStream.foreachBatch(lambda df, bid: watch_batch(df, lasting_number(df.sparkSession, out_dir, bid), out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 minutes"}))
         .start()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.commits import hadoop_path
+from changelake.commits import hadoop_path, publish, published
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,6 +55,20 @@ def stream_id(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
 
 
+def lasting_number(spark: SparkSession, folder: str, batch_id: int) -> int:
+    """Number of the running micro-batch among those of all streams that ever wrote to `folder`.
+
+    A stream starts at batch 0 again when its checkpoint is replaced; its results must not be taken for those of the old
+    one. A batch that is replayed keeps its number.
+    """
+    batch, marks = f"~{stream_id(spark)}~{batch_id}", published(spark, f"{folder}/_numbers")
+    known = [int(mark.split("~")[0]) for mark in marks if mark.endswith(batch)]
+    if not known:
+        known = [len(marks)]
+        publish(spark, f"{folder}/_numbers", f"{len(marks):012d}{batch}")
+    return known[0]
+
+
 def _root(spark: SparkSession, lake_dir: str) -> str:
     fs, path = hadoop_path(spark, lake_dir)
     return fs.makeQualified(path).toUri().getPath().rstrip("/") + "/"

@@ -238,3 +238,21 @@ def test_orphan_watch_reports_lines_waiting_for_their_order(spark, scratch):
     report = [(r.batch_id, r.new_orphans, r.cleared, r.open_after)
               for r in orphans.watch_report(spark, f"{scratch}/watch").orderBy("batch_id").collect()]
     assert report == [(0, 2, 0, 2), (1, 1, 2, 1), (2, 0, 0, 1)]
+
+
+def test_state_and_orphans_go_on_after_a_new_checkpoint(spark, scratch):
+    from changelake.streaming import orphans
+
+    change = lambda o, image, table="orders": (f"shop.public.{table}", 0, o, envelope(image, ts_ms=o))
+    line = {"order_item_id": 1, "order_id": 2}
+    batches = [[change(1, order(1)), change(2, line, "order_items")], [change(3, order(1, status="PAID")), change(4, order(2))]]
+    for i, batch in enumerate(batches):
+        messages(spark, batch).write.parquet(f"{scratch}/in/run={i}")
+        stream = lambda: stream_table(spark, f"{scratch}/in/run={i}")
+        once = {"availableNow": True}
+        latest_state.start_latest_state(stream(), ORDERS, f"{scratch}/state", f"{scratch}/state-{i}", once).awaitTermination()
+        orphans.start_orphan_watch(stream(), f"{scratch}/orphans", f"{scratch}/orphans-{i}", once).awaitTermination()
+    state = latest_state.current_state(spark, f"{scratch}/state", ORDERS).collect()
+    assert sorted((r.order_id, r.status) for r in state) == [(1, "PAID"), (2, "CREATED")]
+    report = {r.batch_id: (r.new_orphans, r.cleared) for r in orphans.watch_report(spark, f"{scratch}/orphans").collect()}
+    assert report == {0: (1, 0), 1: (0, 1)}
