@@ -139,11 +139,11 @@ def parse_candidates(candidates: DataFrame, specs: tuple[TableSpec, ...] = SHOP_
         for spec in specs
     }
     corrupt = F.coalesce(*_per_table(lambda s: env(s, _CORRUPT)))
-    # As an element of an array, text after the object or a second object shows; with one more element
-    # behind it, so does text that closes the array itself. What the typed parser rejects may still
-    # be an object with a field of another type, but strict JSON.
+    # As an element of an array, text after the object or a second object shows. Text with a bracket may close
+    # the array itself; then one more element behind it is missing. What the typed parser rejects may
+    # still be an object with a field of another type, but strict JSON.
     elements = lambda end: F.json_array_length(F.concat(F.lit("["), "text", F.lit(end)))
-    alone = F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
+    alone = F.coalesce((elements("]") == 1) & (~F.contains("text", F.lit("]")) | (elements(",0]") == 2)), F.lit(False))
     is_object = alone & F.when(corrupt.isNull(), F.lit(True)).otherwise(
         F.json_object_keys("text").isNotNull() & F.try_parse_json("text").isNotNull()
     )
