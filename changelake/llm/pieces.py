@@ -11,10 +11,11 @@ as long as they skip the same merges.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from heapq import heapify, heappop, heappush
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from changelake.llm.words import Words, mix, ragged, words_of
+from changelake.llm.words import SEED_STEP, Words, mix, ragged, words_of
 
 SPACE = "▁"  # how pieces write a space
 _SLICE_BYTES = 1 << 20
 _WIDE = 128  # longer chunks are merged one by one
 _PIECE_BITS = 20
 _PIECE = (1 << _PIECE_BITS) - 1
+_PLACE_BITS = 40
+_PLACE = (1 << _PLACE_BITS) - 1
 _NONE = np.iinfo(np.int64).max
 
 
@@ -94,6 +97,13 @@ class Pieces:
         )
         return np.array([p for p, _ in found] + [_NONE]), np.array([i for _, i in found] + [_NONE])
 
+    @cached_property
+    def merge_of(self) -> dict[int, tuple[int, int, int]]:
+        """The same for look-ups one by one: rank * 2**40, piece made, and the merge's part in the draws of dropout."""
+        pairs, makes = (x[:-1] for x in self.merges)
+        parts = (makes >> _PIECE_BITS << _PLACE_BITS, makes & _PIECE, mix(makes.astype(np.uint64)))
+        return dict(zip(pairs.tolist(), zip(*(x.tolist() for x in parts))))
+
     @cached_property
     def spelled(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All pieces' bytes in one array, with each piece's start and length."""
@@ -122,10 +132,13 @@ class Pieces:
 
 
 def _skips(keys: np.ndarray, step: int, made: np.ndarray, dropout: float) -> np.ndarray:
-    if not dropout:
-        return np.zeros(len(keys), dtype=bool)
-    drawn = mix(keys + mix(made.astype(np.uint64), seed=step + 1)) >> np.uint64(11)
-    return drawn < np.uint64(int(dropout * (1 << 53)))
+    return mix(keys, seed=step + 1) + mix(made.astype(np.uint64)) < np.uint64(dropout * 2**64)
+
+
+def _draws(key: np.ndarray, size: int) -> Iterator[int]:
+    """What `_skips` draws in every step for one key, `size` steps at a time."""
+    for start in count(1, size):
+        yield from mix(key + np.arange(start, start + size, dtype=np.uint64) * SEED_STEP).tolist()
 
 
 def _merge_side_by_side(
@@ -188,38 +201,33 @@ def _merge_side_by_side(
 
 def _merge_alone(pieces: Pieces, symbols: np.ndarray, key: np.ndarray, dropout: float) -> np.ndarray:
     """The same merges for one long chunk, with a heap as its agenda."""
-    pairs, makes = pieces.merges
-    known = {}
-    here, after = symbols.tolist(), list(range(1, len(symbols) + 1))
+    known, limit = pieces.merge_of, int(dropout * 2**64)
+    here, after = [*symbols.tolist(), -1], list(range(1, len(symbols) + 1))
     before = list(range(-1, len(symbols) - 1))
-    agenda: list[tuple[int, int, int, int, int]] = []
-
-    def offer(left: int) -> None:
-        right = after[left] if left >= 0 else len(here)
-        if right < len(here):
-            pair = here[left] << 32 | here[right]
-            if pair not in known:
-                at = int(np.searchsorted(pairs, pair))
-                known[pair] = int(makes[at]) if pairs[at] == pair else None
-            if known[pair] is not None:
-                heapq.heappush(agenda, (known[pair] >> _PIECE_BITS, left, known[pair], here[left], here[right]))
-
-    for i in range(len(here)):
-        offer(i)
-    step = 0
+    # Merges by rank, then place. No two merges at a place have one rank, as what they make grows.
+    ranks = pieces.merged(symbols[:-1], symbols[1:])
+    able = np.flatnonzero(ranks != _NONE)
+    agenda = ((ranks[able] >> _PIECE_BITS << _PLACE_BITS) | able).tolist()
+    heapify(agenda)
+    draws = _draws(key, len(symbols))
     while agenda:
-        _, left, made, a, b = heapq.heappop(agenda)
+        first = heappop(agenda)
+        left = first & _PLACE
         right = after[left]
-        if here[left] != a or right >= len(here) or here[right] != b:
+        merge = known.get(here[left] << 32 | here[right]) if here[left] >= 0 and here[right] >= 0 else None
+        if merge is None or merge[0] != first - left:
             continue  # one of the two has been merged since
-        if not _skips(key, step, np.array([made]), dropout)[0]:
-            here[left], here[right] = made & _PIECE, -1
-            after[left] = after[right]
-            if after[left] < len(here):
-                before[after[left]] = left
-            offer(before[left])
-            offer(left)
-        step += 1
+        if limit and (next(draws) + merge[2]) % 2**64 < limit:
+            continue
+        made = merge[1]
+        here[left], here[right] = made, -1
+        after[left] = right = after[right]
+        if right < len(symbols):
+            before[right] = left
+            if merge := known.get(made << 32 | here[right]):
+                heappush(agenda, merge[0] | left)
+        if (left := before[left]) >= 0 and (merge := known.get(here[left] << 32 | made)):
+            heappush(agenda, merge[0] | left)
     return np.array([x for x in here if x >= 0], dtype=np.int64)
 
 
@@ -283,7 +291,7 @@ def encode(
         filled = np.diff(words.bounds)
         place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], filled)
         keys = mix(np.repeat(text, filled) + place.astype(np.uint64), seed=seed)
-        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        first, which = words.distinct()
         found, starts, lengths = segment(pieces, *pieces.symbols(words, first), which, keys, dropout)
         yield words.first_row, found[ragged(starts, lengths)], np.concatenate([[0], np.cumsum(lengths)])[words.bounds]
 

@@ -4,7 +4,8 @@ The distinct chunks of a slice of text are inserted in a trie, one character of
 all chunks at a time. A node is a prefix; its forward score is the best total
 score of pieces that spell it, taken over every piece that ends there. Chunks with a
 common prefix share its nodes, so its scores are computed once. The node where a
-chunk ends holds the chunk's token count.
+chunk ends holds the chunk's token count. Long chunks, as in text without spaces, are
+walked depth first instead: in sorted order, each goes on where it leaves the one before.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from changelake.llm.pieces import SPACE, Pieces, chunks_of
 from changelake.llm.words import Words, mix, ragged
 
 _UNKNOWN_COST = 10.0  # a character without a piece scores this much below the worst piece
+_WIDE = 128  # longer chunks are walked depth first
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,12 +52,50 @@ class Unigram:
         hashes = np.array(sorted(found), dtype=np.uint64)
         return hashes, np.array([found[int(h)] for h in hashes] + [-np.inf])
 
+    @cached_property
+    def endings(self) -> dict[str, float]:
+        """The same for text."""
+        found = {name[k:]: -np.inf for name in self.scores for k in range(1, len(name))}
+        return found | self.scores
+
     @cached_property
     def unknown(self) -> float:
         return min(self.scores.values(), default=0.0) - _UNKNOWN_COST
 
     def counts(self, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Tokens of the best segmentation of each chunk, given as code points."""
+        out, wide = np.zeros(len(lengths), dtype=np.int64), lengths > _WIDE
+        inner = np.repeat(wide, lengths)
+        out[~wide] = self._side_by_side(letters[~inner], lengths[~wide])
+        if wide.any():
+            out[wide] = self._depth_first(letters[inner], lengths[wide])
+        return out
+
+    def _depth_first(self, letters: np.ndarray, lengths: np.ndarray) -> list[int]:
+        endings, unknown = self.endings, self.unknown
+        chunks = np.split(letters, np.cumsum(lengths)[:-1])
+        texts = [chunk.astype("<u4").tobytes().decode("utf-32-le") for chunk in chunks]
+        out, last = [0] * len(texts), letters[:0]
+        best, tokens = [0.0], [0]  # by length of the prefix
+        for i in sorted(range(len(texts)), key=texts.__getitem__):
+            text, both = texts[i], min(len(last), len(chunks[i]))
+            apart = np.flatnonzero(last[:both] != chunks[i][:both])
+            shared = int(apart[0]) if len(apart) else both
+            del best[shared + 1 :], tokens[shared + 1 :]
+            for end in range(shared + 1, len(text) + 1):
+                score, count = best[-1] + unknown, tokens[-1] + len(text[end - 1].encode())
+                for start in range(end - 1, -1, -1):
+                    piece = endings.get(text[start:end])
+                    if piece is None:
+                        break
+                    if best[start] + piece > score:
+                        score, count = best[start] + piece, tokens[start] + 1
+                best.append(score)
+                tokens.append(count)
+            out[i], last = tokens[-1], chunks[i]
+        return out
+
+    def _side_by_side(self, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         hashes, scores = self.tails
         starts = np.cumsum(lengths) - lengths
         # The trie, level by level; node 0 is the root.
@@ -104,7 +144,7 @@ def _count_rows(batches: Iterator[pa.RecordBatch], unigram: Unigram) -> Iterator
     for batch in batches:
         ids, texts = batch.columns
         for words in chunks_of(texts):
-            _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            first, which = words.distinct()
             tokens = np.concatenate([[0], np.cumsum(unigram.counts(*_letters(words, first))[which])])[words.bounds]
             rows = len(words.bounds) - 1
             yield pa.RecordBatch.from_arrays(

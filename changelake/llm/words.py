@@ -17,21 +17,33 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_INVERSE = pow(_BASE, -1, 2**64)
+# Spans are hashed as polynomials modulo a prime, at two points.
+_PRIME = 2**31 - 1
+_POINTS = (0x2545F491, 0x5851F42D)
 SLICE_BYTES = 256 << 10
+SEED_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """A bijective 64-bit mixer (the splitmix64 finaliser) of x + seed."""
-    x = x + np.uint64(int(seed) * 0x9E3779B97F4A7C15 % 2**64)
+    x = x + np.uint64(int(seed) * int(SEED_STEP) % 2**64)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
+def _fold(x: np.ndarray) -> np.ndarray:
+    """A smaller number with the same remainder by the prime; below 2**32 if x is below 2**62."""
+    return (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+
+
+def _remainder(x: np.ndarray) -> np.ndarray:
+    x = _fold(_fold(_fold(x)))
+    return np.where(x == _PRIME, np.uint64(0), x)
+
+
 def _byte_codes(lower: bool) -> np.ndarray:
-    codes = mix(np.arange(256, dtype=np.uint64), seed=1)
+    codes = mix(np.arange(256, dtype=np.uint64), seed=1) % np.uint64(_PRIME)
     if lower:
         codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     return codes
@@ -41,21 +53,23 @@ _CODES = {lower: _byte_codes(lower) for lower in (False, True)}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n + 1, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    out = np.ones(1, dtype=np.uint64)
+    while len(out) <= n:
+        out = np.concatenate([out, _remainder(out * np.uint64(pow(base, len(out), _PRIME)))])
+    return out[: n + 1].astype(np.uint32)
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse, grown as longer slices arrive."""
+    """Powers of the two points and of their inverses, grown as longer slices arrive."""
 
-    up = _powers(_BASE, 1024)
-    down = _powers(_INVERSE, 1024)
+    up: list[np.ndarray] = [np.zeros(0, dtype=np.uint32)]
+    down: list[np.ndarray] = []
 
     @classmethod
-    def upto(cls, n: int) -> np.ndarray:
-        if len(cls.up) <= n:
-            cls.up, cls.down = _powers(_BASE, n), _powers(_INVERSE, n)
+    def upto(cls, n: int) -> list[np.ndarray]:
+        if len(cls.up[0]) <= n:
+            cls.up = [_powers(x, n) for x in _POINTS]
+            cls.down = [_powers(pow(x, -1, _PRIME), n) for x in _POINTS]
         return cls.up
 
 
@@ -69,11 +83,29 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
-    sums: np.ndarray
+    sums: list[np.ndarray]
 
     def span(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the byte spans starts[i] to ends[i]; equal bytes, equal hashes."""
-        return mix((self.sums[ends] - self.sums[starts]) * _Powers.down[starts])
+        high, low = (
+            _remainder(_fold(sums[ends] + np.uint64(_PRIME) - sums[starts]) * down[starts])
+            for sums, down in zip(self.sums, _Powers.down)
+        )
+        return mix(high << np.uint64(32) | low)
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """One word of each kind, and for every word which of them it equals, byte by byte."""
+        _, first, which = np.unique(self.hashes, return_index=True, return_inverse=True)
+        lengths = self.ends - self.starts
+        differs = lengths != lengths[first[which]]
+        again = np.flatnonzero(~differs & (first[which] != np.arange(len(which))))
+        places = ragged(self.starts[again], lengths[again])
+        shift = np.repeat(self.starts[first[which[again]]] - self.starts[again], lengths[again])
+        unlike = np.flatnonzero(self.data[places] != self.data[places + shift])
+        differs[again[np.searchsorted(np.cumsum(lengths[again]), unlike, side="right")]] = True
+        own = np.flatnonzero(differs)  # words that only share a hash
+        which[own] = len(first) + np.arange(len(own))
+        return np.concatenate([first, own]), which
 
     def text(self, i: int) -> str:
         """Word i as written."""
@@ -122,8 +154,9 @@ def word_spans(part: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def _hash_slice(part: np.ndarray, offsets: np.ndarray, first_row: int, lower: bool, cut: Callable) -> Words:
     starts, ends = cut(part, offsets)
     up = _Powers.upto(len(part))
-    sums = np.zeros(len(part) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[lower][part] * up[: len(part)], out=sums[1:])
+    codes, sums = _CODES[lower][part], [np.zeros(len(part) + 1, dtype=np.uint32) for _ in up]
+    for total, powers in zip(sums, up):
+        total[1:] = _remainder(np.cumsum(_fold(codes * powers[: len(part)])))
     words = Words(first_row, np.searchsorted(starts, offsets), starts[:0], starts, ends, part, sums)
     words.hashes = words.span(starts, ends)
     return words

@@ -17,9 +17,10 @@ from changelake.llm.languages import forward_backward, label_languages, learn_la
 from changelake.llm.mixing import fit_budget, mix_sources, source_targets, take_mix
 from changelake.llm.near_duplicates import near_duplicates
 from changelake.llm.passages import repeated_passages
-from changelake.llm.pieces import Pieces, encode, encode_documents
+from changelake.llm.pieces import Pieces, decode, encode, encode_documents
 from changelake.llm.sharding import balanced_shards
-from changelake.llm.token_counts import count_tokens, rank_scores
+from changelake.llm.token_counts import Unigram, count_tokens, rank_scores
+from changelake.llm.words import words_of
 from corpus_pipeline import drop_near_copies
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, id string, shard string, row string"
@@ -259,6 +260,30 @@ def test_pieces_decode_losslessly_and_equal_the_library_without_dropout(spark, d
     assert encode_documents(table, model, dropout=0.2).where("not lossless").count() == 0
 
 
+def test_text_without_spaces_and_words_that_fool_weak_hashes(model):
+    from tokenizers import Tokenizer, models
+
+    rng, swap, word = random.Random(6), str.maketrans("ab", "ba"), "a"
+    while len(word) < 1024:
+        word += word.translate(swap)
+    base = "".join(rng.choice("etaoinshrdlu") for _ in range(3000))
+    texts = [f"{word} {word.translate(swap)} {word}", base, base[:1500] + "zz", base[:1500], "山水" * 200]
+    pieces, found = Pieces(model), []
+    for _, ids, offsets in encode(pieces, pa.array(texts), dropout=0.1):
+        found += decode(pieces, ids, offsets).to_pylist()
+    assert found == texts
+    words = next(words_of(pa.array(texts[:1])))
+    assert words.hashes[0] == words.hashes[2] != words.hashes[1]
+    words.hashes[:] = 0  # even words with one hash are told apart
+    first, which = words.distinct()
+    assert [words.text(first[i]) for i in which] == texts[0].split()
+    scores = rank_scores(pieces)
+    known = Tokenizer(models.Unigram([("<unk>", 0.0), *scores.items()], unk_id=0))
+    letters = np.array([ord(c) for t in texts[1:4] for c in t])
+    counts = Unigram(scores).counts(letters, np.array([len(t) for t in texts[1:4]]))
+    assert counts.tolist() == [len(known.encode(t).ids) for t in texts[1:4]]
+
+
 def test_merges_are_skipped_for_every_occurrence(model):
     pieces = Pieces(model)
     _, ids, _ = next(encode(pieces, pa.array([" ".join(["a"] * 20_000)]), dropout=0.1))
