@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.llm.tables import stored
+from changelake.llm.tables import join_groups, stored
 
 SALTS = 32
+LARGE = 1000  # rows of one text that one task may take at the end
 
 
 def _digest(text: Column) -> Column:
@@ -36,22 +37,30 @@ def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "digest", _digest(F.col("text"))
     )
     # Most texts occur once. Only digests that occur again need their texts compared.
-    counts = (
+    counts = stored(
         texts.groupBy("digest", _salt("id").alias("salt"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("id"))
         .groupBy("digest")
-        .agg(F.sum("rows").alias("rows"))
+        .agg(F.sum("rows").alias("rows"), F.max("id").alias("id")),
+        "digests",
     )
-    single = texts.select("id", "digest").join(counts.where("rows = 1"), "digest")
-    shared = stored(texts.join(counts.where("rows > 1").select("digest"), "digest"), "shared-texts")
+    total = counts.agg(F.sum("rows")).first()[0] or 0
+    again = counts.where("rows > 1").select("digest", "rows")
+    shared = stored(join_groups(texts, again, "digest", "rows", total), "shared-texts")
     groups = (
         shared.groupBy("digest", "text", _salt("id").alias("salt"))
-        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("rows"))
+        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"), F.first("rows").alias("rows"))
         .groupBy("digest", "text")
-        .agg(F.max("keep_id").alias("keep_id"), F.sum("rows").alias("group_size"))
+        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.first("rows").alias("rows"))
     )
-    members = shared.join(groups, ["digest", "text"]).select("id", "keep_id", "group_size", "digest")
-    every = single.select("id", F.col("id").alias("keep_id"), F.col("rows").alias("group_size"), "digest").union(members)
+    # The members of a large group meet a copy of its result for every salt.
+    large = F.col("rows") > LARGE
+    salts = F.when(large, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    results = groups.select("digest", "text", "keep_id", "group_size", F.explode(salts).alias("part"))
+    parts = shared.select("id", "digest", "text", F.when(large, _salt("id")).otherwise(F.lit(0)).cast("int").alias("part"))
+    members = parts.join(results, ["digest", "text", "part"]).select("id", "keep_id", "group_size", "digest")
+    single = counts.where("rows = 1").select("id", F.col("id").alias("keep_id"), F.col("rows").alias("group_size"), "digest")
+    every = single.union(members)
     return every.select(
         F.col("id").alias(id_col),
         "keep_id",

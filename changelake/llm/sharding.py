@@ -3,7 +3,7 @@
 Documents with the same link value (here: equal texts) are neighbours. Each
 starts in a shard of its own choosing; in every round it asks to move to the
 shard where most of its neighbours are, and each shard lets in only as many as
-its quota leaves room for. Small groups are let in as a whole, groups that are
+its quota leaves room for. Who was refused asks for a shard with room next. Small groups are let in as a whole, groups that are
 large against a shard piece by piece. At the end, what a shard holds above its
 quota moves to shards below theirs, unlinked documents first and small groups as a
 whole, which evens out the counts and cuts few links.
@@ -16,17 +16,21 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.llm.tables import place_in_group, stored, unit_hash
+from changelake.llm.tables import join_groups, place_in_group, stored, unit_hash
 
 
 # Linked documents up to this many move together.
 WHOLE = 1000
 
 
+def _whole(quota: int) -> Column:
+    """Whether a group is small enough to move as a whole."""
+    return F.col("members") <= max(1, min(WHOLE, quota // 20))
+
+
 def _draw(seed: int, quota: int) -> Column:
-    """A random number for each row, the same for all rows of a group that is small enough to move as a whole."""
-    whole = F.col("members") <= max(1, min(WHOLE, quota // 20))
-    return F.when(whole, unit_hash(F.lit(seed), "link")).otherwise(unit_hash(F.lit(seed), "link", "id", "salt"))
+    """A random number for each row, the same for all rows of a group that moves as a whole."""
+    return F.when(_whole(quota), unit_hash(F.lit(seed), "link")).otherwise(unit_hash(F.lit(seed), "link", "id", "salt"))
 
 
 def _pick(values: list, index: Column) -> Column:
@@ -42,16 +46,25 @@ def _per_shard(df: DataFrame, column: str, shards: int) -> list[int]:
 
 def propagate(linked: DataFrame, shards: int, quota: int, rounds: int) -> DataFrame:
     """Move rows (id, link, members, shard, ...) towards the shards of rows with the same link, `quota` rows a shard."""
+    total, full = linked.count(), [False] * shards
     for n in range(rounds):
-        votes = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows"))
-        homes = votes.groupBy("link").agg(
-            F.max_by("shard", F.struct("rows", F.xxhash64("link", "shard").alias("tie"))).alias("home")
-        )
-        wishes = stored(linked.join(homes, "link"), "shard-wishes")
+        closed = _pick(full, F.col("shard"))
+        votes = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows"), F.first("members").alias("members"))
+        # A full shard gets votes only from groups that lie there as a whole.
+        votes = votes.withColumn("able", ~closed | (F.col("rows") == F.col("members")))
+        best = F.max(F.struct("able", "rows", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best")
+        homes = votes.groupBy("link").agg(best, F.first("members").alias("group_rows"))
+        free = [s for s in range(shards) if not full[s]] or list(range(shards))
+        other = _pick(free, F.pmod(F.xxhash64("link", F.lit(n)), F.lit(len(free))))
+        homes = homes.select("link", "group_rows", F.when(F.col("best.able"), F.col("best.shard")).otherwise(other).alias("home"))
+        # What a large group already has in a full shard stays there.
+        home = F.when(closed & ~_whole(quota), F.col("shard")).otherwise(F.col("home"))
+        wishes = stored(join_groups(linked, homes, "link", "group_rows", total).drop("group_rows").withColumn("home", home), "shard-wishes")
         # Those who ask to leave make room; if they are refused, the next round has less.
         staying = _per_shard(wishes.where("home = shard"), "shard", shards)
         asking = _per_shard(wishes.where("home != shard"), "home", shards)
         room = [max(0, quota - h) / a if a else 0.0 for h, a in zip(staying, asking)]
+        full = [h + a >= quota for h, a in zip(staying, asking)]
         moves = (F.col("home") != F.col("shard")) & (_draw(n, quota) < _pick(room, F.col("home")))
         linked = wishes.withColumn("shard", F.when(moves, F.col("home")).otherwise(F.col("shard"))).drop("home")
     return linked
@@ -80,10 +93,10 @@ def balanced_shards(
         ),
         "shard-rows",
     )
-    first = F.floor(unit_hash("id", "link") * shards).cast("int").alias("shard")
+    first = F.floor(unit_hash("id", "link") * shards).cast("int")
     groups = rows.groupBy("link").agg(F.count(F.lit(1)).alias("members"))
-    known = stored(rows.join(groups, "link").select("*", first), "linked-rows")
-    total = known.count()
+    total = rows.count()
+    known = stored(join_groups(rows, groups, "link", "members", total).withColumn("shard", first), "linked-rows")
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     linked = propagate(known.where("members > 1"), shards, total // shards, rounds)
     dealt = stored(

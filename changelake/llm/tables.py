@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from changelake.workspace import new_work_dir
 
 
+LARGE_GROUPS = 1000
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """`df` written to the shared work folder and read back, so that it is computed once and survives lost executors."""
     path = new_work_dir(df.sparkSession, purpose)
@@ -39,6 +42,18 @@ def place_in_group(df: DataFrame, group: list[str], order: str, ties: list[str],
     return _attach(numbered, starts, [*group, "_cell"]).withColumn(name, place).select(*df.columns, name)
 
 
+def join_groups(df: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """The rows of `df` with the columns of their group, for groups whose `size` adds up to `total` rows at most.
+
+    Rows of groups above a thousandth of the total stay where they are and meet their group
+    by broadcast; there can be no more than a thousand of these. `df` is read twice.
+    """
+    large = F.col(size) * LARGE_GROUPS > total
+    broad = F.broadcast(groups.where(large))
+    rest = df.join(broad.select(key), key, "left_anti").join(groups.where(~large), key)
+    return df.join(broad, key).unionByName(rest)
+
+
 def _attach(df: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
     """`df` with the columns of `values`, which has one row for each value of `keys`; null keys match null."""
     other = values.withColumnsRenamed({k: f"_of{k}" for k in keys})

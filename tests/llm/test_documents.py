@@ -139,6 +139,22 @@ def test_shards_are_even_and_keep_copies_together(spark, docs):
     assert cut < 40  # of 200 groups; dealt at random, nearly all would be cut
 
 
+def test_small_groups_stay_whole_beside_a_hot_one(spark):
+    """Made up: a third of all rows share one text and fill many shards; the other texts occur four times."""
+    table = spark.range(6000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 2000, "hot").otherwise(F.floor(F.col("id") / 4).cast("string")).alias("text")
+    )
+    rows = balanced_shards(table, shards=12).collect()
+    sizes, homes = Counter(r["shard"] for r in rows), defaultdict(set)
+    assert set(sizes.values()) == {500} and len({(r["shard"], r["slot"]) for r in rows}) == 6000
+    for r in rows:
+        homes[r["text_crc32"]].add(r["shard"])
+    assert sum(len(h) > 1 for h in homes.values()) < 20  # of 1001 texts
+    report = duplicate_report(table).groupBy("keep_id", "group_size").count().collect()
+    wanted = {(1999, 2000, 2000)} | {(i + 3, 4, 4) for i in range(2000, 6000, 4)}
+    assert {(r["keep_id"], r["group_size"], r["count"]) for r in report} == wanted
+
+
 def test_mix_meets_its_targets(docs):
     mix = mix_sources(docs)
     rows = mix.collect()
