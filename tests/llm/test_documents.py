@@ -73,6 +73,19 @@ def test_near_duplicates_equal_brute_force(docs, texts, width):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch):
+    """Made up: chains of drifting copies, whose ends are far from the group's first document."""
+    monkeypatch.setattr("changelake.llm.near_duplicates.BLOCK", 4)
+    rng, texts = random.Random(8), {}
+    for i in range(3):
+        words = _words(rng, 60).split()
+        for j in range(40):
+            texts[100 * i + j] = " ".join(words)
+            words[rng.randrange(60)] = f"new{j}"
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _near_components(texts, 5, 80)
+
+
 def test_near_copies_are_dropped_by_row(spark, texts):
     near = texts[0] + " end"
     rows = [(1, texts[0]), (2, near), (2, texts[1]), (3, texts[2]), (None, near), (4, None)]  # id 2 has two texts
