@@ -68,7 +68,8 @@ def _replace(spark: SparkSession, source, target) -> None:
 def write_single_csv(df: DataFrame, target: str, scratch: str) -> None:
     """Write `df` as exactly one CSV file at `target` (via a part file in the new folder `scratch`)."""
     spark = df.sparkSession
-    csv_text(df).coalesce(1).write.options(**_CSV_OPTIONS).csv(scratch)
+    # Repartitioned, not coalesced: the mart's joins and aggregates keep their own tasks, and the writer holds no more than rows in passing.
+    csv_text(df).repartition(1).write.options(**_CSV_OPTIONS).csv(scratch)
     fs, folder = hadoop_path(spark, scratch)
     parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:

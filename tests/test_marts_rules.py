@@ -3,11 +3,13 @@ import decimal
 import os
 
 import duckdb
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from changelake.operators import adjustments, capture, marts, reports, rules
 from changelake.operators.state import live
-from changelake.plans.export import export_marts, read_mart_csv
+from changelake.plans.export import export_marts, read_mart_csv, write_single_csv
 from changelake.plans import reference_sql as sql
 from changelake.specs import ORDERS
 
@@ -148,6 +150,16 @@ def test_csv_round_trip_with_korean_commas_quotes_and_booleans(spark, scratch):
     assert sorted(back.collect()) == sorted(mart.collect())
 
 
+def test_a_single_csv_file_leaves_the_work_before_it_to_many_tasks(spark, scratch):
+    def task(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()]})
+
+    write_single_csv(spark.range(0, 4, 1, 4).mapInArrow(task, "task bigint"), f"{scratch}/out.csv", f"{scratch}/part")
+    with open(f"{scratch}/out.csv", encoding="utf-8") as fh:
+        assert sorted(fh.read().split()) == ["0", "1", "2", "3", "task"]
+
+
 def test_others_bar_is_null_when_the_rest_has_no_revenue(spark):
     sales = spark.createDataFrame([(1, "a", "c", 5.0), (2, "b", "c", None), (3, "c", "c", None)],
                                   "product_id bigint, product_name string, category string, revenue double")
