@@ -28,7 +28,7 @@ from changelake.plans.warehouse import Warehouse, load_prefix, new_load_id
 from changelake.sources.lake import shop_objects, table_of_object
 from changelake.sources.tables import read_table
 from changelake.specs import SHOP_TABLES, TABLE_NAMES, USERS
-from changelake.workspace import checkpoint_dir, new_work_dir
+from changelake.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +47,13 @@ def load_files(wh: Warehouse, objects: DataFrame, run_ts: dt.datetime, load_id:
     generation = wh.generation() + rebuild
     files = shop_objects(objects).select("object_name", "table_name")
     base = wh.max_seq().select(F.coalesce(F.col("max_seq") + 1, F.lit(0)).alias("b")).first()["b"]
-    # Candidates are parsed once and sequenced together (bad lines only leave gaps in __seq);
-    # the checkpoint cuts the lineage so the five logs, the quarantine, the latency rows
-    # and the counts all read one copy.
-    checkpoint_dir(spark)
-    candidates = with_rising_seq(parse_candidates(change_candidates(objects, None)), "__seq", int(base))
-    candidates = candidates.checkpoint(eager=True)
+    # Lines are numbered together before they are parsed (bad lines only leave gaps in __seq): to find its ranges, the
+    # sort reads its input an extra time. The five logs, the quarantine, the latency rows and the counts
+    # then read the columns that they need from one stored copy, which lies sorted by table.
+    lines = with_rising_seq(change_candidates(objects, None), "__seq", int(base))
+    parsed, folder = parse_candidates(lines), new_work_dir(spark, "parsed-changes")
+    parsed.write.mode("overwrite").parquet(folder)
+    candidates = spark.read.schema(parsed.schema).parquet(folder)
     records = candidates.where("is_record")
     bad = candidates.where(~F.col("is_record"))
     erased = wh.erased_users()

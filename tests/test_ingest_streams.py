@@ -5,6 +5,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from changelake.plans import ingest
 from changelake.plans.ingest import ingest_new_files, load_files
 from changelake.plans.warehouse import Warehouse
 from changelake.specs import ORDERS
@@ -36,6 +37,16 @@ def test_rerun_loads_nothing_and_logs_no_latency(spark, scratch):
     assert stats["users"].max_latency_seconds == 0.0 and stats["orders"].event_count == 1
 
 
+def test_lines_are_numbered_before_they_are_parsed(spark, scratch, monkeypatch):
+    numbered = []
+    with_seq = ingest.with_rising_seq
+    monkeypatch.setattr(ingest, "with_rising_seq", lambda df, *rest: numbered.append(df.columns) or with_seq(df, *rest))
+    wh = Warehouse(spark, f"{scratch}/wh")
+    ingest_new_files(wh, _lake(spark), RUN)
+    assert len(numbered) == 1 and "text" in numbered[0] and "is_record" not in numbered[0]
+    assert [r.order_id for r in wh.raw("orders").orderBy("__seq").collect()] == [1, 2]
+
+
 def test_uncommitted_load_is_invisible_and_retried_once(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     lake = _lake(spark)
