@@ -19,6 +19,7 @@ from changelake.llm.near_duplicates import near_duplicates
 from changelake.llm.passages import repeated_passages
 from changelake.llm.pieces import Pieces, decode, encode, encode_documents
 from changelake.llm.sharding import balanced_shards
+from changelake.llm.tables import join_groups
 from changelake.llm.token_counts import Unigram, count_tokens, rank_scores
 from changelake.llm.words import words_of
 from corpus_pipeline import drop_near_copies
@@ -106,6 +107,14 @@ def test_exact_duplicates_equal_brute_force(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(groups) + 1
 
 
+def test_small_groups_are_joined_the_same_way_at_every_size(spark, capsys):
+    rows = spark.range(3000).select((F.col("id") % 1500).alias("key"))
+    groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
+    joined = join_groups(rows, groups, "key", "rows", 3000)
+    joined.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out and joined.count() == 3000
+
+
 def test_repeated_passages_are_found_and_clean_texts_left_alone(docs, texts):
     found = repeated_passages(docs).collect()
     spans = {(r["doc_id"], r["first_id"]): (r["start_word"], r["end_word"]) for r in found}
