@@ -18,7 +18,9 @@ WHITESPACE = (
 
 def strip_ws(col: Column | str) -> Column:
     """Trim white space on both ends, the way change lines are trimmed before parsing."""
-    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
+    text = F.col(col) if isinstance(col, str) else col
+    # Trimming looks at every character; most lines are JSON objects with nothing around them.
+    return F.when(text.startswith("{") & text.endswith("}"), text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def table_from_topic(topic: Column | str) -> Column:

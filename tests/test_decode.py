@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from changelake.functions.text import strip_ws
 from changelake.operators.decode import bad_change_lines, cdc_decode
 from changelake.operators.sequence import with_dense_seq
 from changelake.sources.broker import route_topics
@@ -27,6 +28,14 @@ def _lake(spark):
     )
 
 
+def test_only_text_with_something_around_an_object_is_trimmed(spark):
+    cases = {'{"a": " b "}': '{"a": " b "}', ' {"a": 1}\u3000': '{"a": 1}', '{"a": 1}\r': '{"a": 1}', "\x1c{": "{", "} ": "}", " ": "", "": ""}
+    rows = spark.createDataFrame([(t, w) for t, w in [*cases.items(), (None, None)]], "text string, wanted string")
+    assert all(r[0] == r[1] for r in rows.select(strip_ws("text"), "wanted").collect())
+    plan = rows.select(strip_ws("text").alias("t"))._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.index("startswith") < plan.index("trim")
+
+
 def test_lake_lines_numbered_counting_blank_lines(spark):
     rows = {(r.line_no, r.table_name) for r in lake_scan(_lake(spark)).collect()}
     assert rows == {(1, "orders"), (4, "orders"), (5, "orders"), (6, "orders"), (7, "orders"), (8, "orders")}
