@@ -150,6 +150,18 @@ def test_passages_with_edits_and_common_phrases_against_every_window(spark):
     assert found <= set(edited) and len(found) >= len(edited) - 1
 
 
+def test_passages_are_tied_when_earlier_documents_hold_only_parts_of_them(spark):
+    """Made up for the test: 50 words in two documents, and shorter parts of them in documents before these."""
+    rng, texts = random.Random(12), {}
+    around = lambda words: f"{_words(rng, 40)} {' '.join(words)} {_words(rng, 40)}"
+    for i in range(40):
+        said = _words(rng, 50).split()
+        parts = [said[:40], said[5:45], said[10:]]
+        texts |= {10 * i + j: around(part) for j, part in enumerate([*parts, said, said])}
+    found = repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id int, text string")).collect()
+    assert {(r["doc_id"], r["first_id"]) for r in found} == {(10 * i + 4, 10 * i + 3) for i in range(40)}
+
+
 def test_shards_are_even_and_keep_copies_together(spark, docs):
     copies = spark.range(600).select(F.col("id").alias("doc_id"), F.concat(F.lit("t"), (F.col("id") / 3).cast("int")).alias("text"))
     for table, shards in ((copies, 7), (docs, 40)):
