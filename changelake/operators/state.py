@@ -8,8 +8,9 @@ then greatest ``__seq`` (later arrival). Two delete policies:
 * ``"apply"``: rank every change, then drop keys whose newest change is a delete.
 
 ``row_number() = 1`` lets Spark plan a partial ``WindowGroupLimit`` before the
-shuffle, so each map task forwards one row per key; a hot key does not pile up
-in one reducer.
+shuffle, so each task forwards one row per key. That limit sorts all rows of its task,
+so changes are spread first: how much one task sorts does not depend on the size of the
+input's files. A hot key is spread over several tasks and does not pile up in one reducer.
 """
 
 from __future__ import annotations
@@ -20,10 +21,15 @@ from pyspark.sql import functions as F
 from changelake.specs import TableSpec
 
 
+# Over how many tasks the changes of one key are spread, at most.
+KEY_SPREAD = 16
+
+
 def newest_per_key(changes: DataFrame, key: str, ts: str = "__ts_ms", seq: str = "__seq") -> DataFrame:
     """The newest row per `key` (ts desc nulls last, then `seq` desc; `seq` may be any orderable column)."""
     w = Window.partitionBy(key).orderBy(F.col(ts).desc_nulls_last(), F.col(seq).desc())
-    return changes.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    spread = changes.repartition(F.col(key), F.pmod(F.xxhash64(seq), F.lit(KEY_SPREAD)))
+    return spread.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_state(raw: DataFrame, spec: TableSpec, deletes: str = "apply", seq: str = "__seq") -> DataFrame:

@@ -1,5 +1,5 @@
 from changelake.operators.rawlog import raw_log, sequenced_records
-from changelake.operators.state import live, staged
+from changelake.operators.state import live, newest_per_key, staged
 from changelake.specs import ORDERS
 from tests.helpers import envelope, objects, order
 
@@ -49,3 +49,13 @@ def test_null_change_time_ranks_lowest_and_repeats_change_nothing(spark):
     line = envelope(order(5, status="SHIPPED"), op="u", ts_ms=10)
     stg, _ = _state(spark, [line, envelope(order(5, status="PAID"), op="u", drop_ts=True), line])
     assert stg[5].status == "SHIPPED"
+
+
+def test_changes_are_spread_before_they_are_sorted(spark, capsys):
+    """One large input file must not become one large sort."""
+    log = spark.range(100).selectExpr("id % 3 as k", "id as __ts_ms", "id as __seq")
+    newest = newest_per_key(log, "k")
+    newest.explain()
+    plan = capsys.readouterr().out  # the first steps come last
+    assert plan.rindex("Exchange") > plan.rindex("Sort [")
+    assert sorted(r["__seq"] for r in newest.collect()) == [97, 98, 99]
